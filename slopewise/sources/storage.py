@@ -13,6 +13,10 @@ import hashlib
 import os
 import tempfile
 
+# Bumped when the layout of stored tables or stream checkpoints changes, so a
+# new version never resumes from state it cannot read.
+LAYOUT_VERSION = "v1"
+
 from pyspark.sql import SparkSession
 
 
@@ -42,7 +46,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     what lets a stopped backfill or stream resume where it left off.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(_strip_scheme_dir(checkpoint_root(spark)), "slopewise", job, digest)
+    return os.path.join(_strip_scheme_dir(checkpoint_root(spark)), "slopewise", LAYOUT_VERSION, job, digest)
 
 
 def _strip_scheme_dir(root: str) -> str:

@@ -104,4 +104,5 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigg
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    # A glob path lets the stream watch a single-file table as well as a folder.
+    return reader.parquet(os.path.join(tables_dir, f"{name}[.]parquet"))
