@@ -85,15 +85,38 @@ class TrendColumns:
     def y_double(self, m: str, k: int) -> Column:
         return self.as_double(m, self.y(m, k), 1)
 
-    def numerator(self, m: str, j: int) -> Column:
-        """N_j = sum of (W-1-2i) * y over window j."""
+    def numerator_expr(self, m: str, j: int) -> Column:
+        """N_j = sum of (W-1-2i) * y over window j, from the lag values."""
         lags = self.spec.window_lags(j)
         terms = [self.y(m, k) * F.lit(w) for k, w in zip(lags, position_weights(self.W)) if w != 0]
         return _add(terms) if terms else F.lit(0).cast("long")
 
-    def window_sum(self, m: str, j: int) -> Column:
+    def window_sum_expr(self, m: str, j: int) -> Column:
         return _add([self.y(m, k) for k in self.spec.window_lags(j)])
 
+    def _stat(self, kind: str, m: str, j: int) -> str:
+        return f"_{kind}{self.measures.index(m)}_{j}"
+
+    def with_window_stats(self, df: DataFrame) -> DataFrame:
+        """Add each window's numerator and sum as helper columns.
+
+        Every feature reuses these, so computing them once in an inner
+        projection keeps each expression small and evaluates each value once
+        per row; the features then read the helper columns.
+        """
+        stats = {}
+        for m in self.measures:
+            for j in range(self.K):
+                stats[self._stat("n", m, j)] = self.numerator_expr(m, j)
+                stats[self._stat("s", m, j)] = self.window_sum_expr(m, j)
+        return df.select("*", *[e.alias(n) for n, e in stats.items()])
+
+    def numerator(self, m: str, j: int) -> Column:
+        return F.col(self._stat("n", m, j))
+
+    def window_sum(self, m: str, j: int) -> Column:
+        return F.col(self._stat("s", m, j))
+
     # ---- velocity -------------------------------------------------------
 
     def velo_m(self, m: str, j: int) -> Column:
@@ -225,4 +248,4 @@ def trend_features(lags: DataFrame, keys: Sequence[str], measures: Sequence[str]
     """Keys, the tag, then velo_m, velo_b, accel_m, accel_b from a wide lag table."""
     cols = TrendColumns(spec, measures, measure_types(lags, measures))
     head = list(keys) + ([tag] if tag else [])
-    return lags.select(*[F.col(k) for k in head], *cols.features())
+    return cols.with_window_stats(lags).select(*[F.col(k) for k in head], *cols.features())

@@ -13,7 +13,7 @@ from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, USAGE_MEASURES
 
 def _array_features(lags: DataFrame, measures, spec) -> DataFrame:
     cols = TrendColumns(spec, measures, measure_types(lags, measures))
-    return lags.select(*ENTITY, "month_id", *cols.velocity_arrays("velo_m"), *cols.velocity_arrays("velo_b"),
+    return cols.with_window_stats(lags).select(*ENTITY, "month_id", *cols.velocity_arrays("velo_m"), *cols.velocity_arrays("velo_b"),
                        *cols.family("accel_m"), *cols.family("accel_b"))
 
 

@@ -68,7 +68,8 @@ def revenue_lags(
 def _trend(spark, tables_dir, spec, anchor=None, **kw):
     lags = revenue_lags(spark, tables_dir, spec, anchor, **kw)
     measures = [TOTAL] if kw.get("total") else list(kw.get("measures", REVENUE_MEASURES))
-    return lags, TrendColumns(spec, measures, measure_types(lags, measures))
+    cols = TrendColumns(spec, measures, measure_types(lags, measures))
+    return cols.with_window_stats(lags), cols
 
 
 def _head(extra=()):

@@ -131,7 +131,8 @@ def usage_trend_week_windows(spark: SparkSession, tables_dir: str, anchor=None,
     """Ninety days in twelve weekly windows; velocities as arrays by window."""
     lags = usage_lags(spark, tables_dir, spec.with_snapshots(1), anchor)
     cols = TrendColumns(spec, USAGE_MEASURES, measure_types(lags, USAGE_MEASURES))
-    return lags.select(*ENTITY, "month_id", *cols.velocity_arrays("velo_m"), *cols.velocity_arrays("velo_b"),
+    return cols.with_window_stats(lags).select(
+        *ENTITY, "month_id", *cols.velocity_arrays("velo_m"), *cols.velocity_arrays("velo_b"),
                        *cols.family("accel_m"), *cols.family("accel_b"))
 
 
