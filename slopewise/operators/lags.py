@@ -46,8 +46,28 @@ def fan_out(
     return P.assign_snapshots(narrowed, period, anchors, feature_range, mode)
 
 
+# Floating measures are summed in fixed point: exact and independent of the
+# order rows arrive in, so a sum does not change with the partitioning.
+FIXED_POINT = T.DecimalType(38, 9)
+
+
+def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
+    """Sum of the non-null values; NULL when there are none.
+
+    Floating values are added as ``decimal(38,9)`` and the total turned back
+    into a double once, so the result is the correctly rounded sum of the
+    values (each rounded to 9 decimals) whatever the order of addition.
+    NaN counts as missing.
+    """
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        finite = F.when(~F.isnan(c), c)
+        return F.sum(finite.cast(FIXED_POINT)).cast(T.DoubleType())
+    return F.sum(c)
+
+
 def lag_aggregates(
-    measures: Sequence[str], feature_range: int, how: str = "sum", presence: bool = False
+    measures: Sequence[str], feature_range: int, how: str = "sum", presence: bool = False,
+    types: dict[str, T.DataType] | None = None,
 ) -> list[Column]:
     """One conditional aggregate per measure and lag, oldest lag first.
 
@@ -60,7 +80,7 @@ def lag_aggregates(
         at_k = F.col("lag") == k
         for m in measures:
             if how == "sum":
-                agg = F.sum(F.when(at_k, F.col(m)))
+                agg = value_sum(F.when(at_k, F.col(m)), (types or {}).get(m))
             elif how == "max":
                 agg = F.max(F.when(at_k, F.col(m)))
             elif how == "min":
@@ -108,8 +128,9 @@ def lags_from_fanned(
 ) -> DataFrame:
     """The aggregation half of :func:`lag_table`, for rows that already carry
     ``snapshot`` and ``lag``."""
+    types = {m: fanned.schema[m].dataType for m in measures}
     grouped = fanned.groupBy(*keys, "snapshot").agg(
-        *lag_aggregates(measures, feature_range, how, presence)
+        *lag_aggregates(measures, feature_range, how, presence, types)
     )
     cols = [F.col(k) for k in keys]
     if tag:
@@ -160,7 +181,8 @@ def lag_long(
     """Long form: keys, ``month_id``, ``measure``, ``lag``, ``value``; one row
     per snapshot, entity, measure and lag at which the entity has a row."""
     fanned = fan_out(rows, period, anchors, feature_range, mode, date_column)
-    per_lag = fanned.groupBy(*keys, "snapshot", "lag").agg(*[F.sum(m).alias(m) for m in measures])
+    per_lag = fanned.groupBy(*keys, "snapshot", "lag").agg(
+        *[value_sum(F.col(m), fanned.schema[m].dataType).alias(m) for m in measures])
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
     return per_lag.select(
         *[F.col(k) for k in keys],

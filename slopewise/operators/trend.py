@@ -82,6 +82,21 @@ class TrendColumns:
             return num / F.lit(float(den)) if den != 1 else num
         return num.cast("double") / F.lit(float(den * 10**s))
 
+    def sum_of_squares(self, m: str, terms: list[Column], den: int) -> Column:
+        """Sum of (t / den)^2 over ``terms``.
+
+        For exact measures the squares are added as whole numbers in decimal
+        and divided once, so the result is correctly rounded; floating
+        measures square and add in double.
+        """
+        s = self.scale[m]
+        if s is None:
+            return _add([(t / F.lit(float(den))) * (t / F.lit(float(den))) for t in terms])
+        wide = T.DecimalType(38, 0)
+        total = _add([t.cast(wide) * t.cast(wide) for t in terms])
+        scale = F.lit(den * den * 10 ** (2 * s)).cast(wide)
+        return (total / scale).cast("double")
+
     def y_double(self, m: str, k: int) -> Column:
         return self.as_double(m, self.y(m, k), 1)
 
@@ -140,7 +155,7 @@ class TrendColumns:
         if kind == "xy":
             return self.as_double(m, _add([self.y(m, k) * F.lit(x) for k, x in zip(lags, xs)]), 1)
         if kind == "y2":
-            return _add([self.y_double(m, k) * self.y_double(m, k) for k in lags])
+            return self.sum_of_squares(m, [self.y(m, k) for k in lags], 1)
         raise ValueError(kind)
 
     # ---- acceleration ---------------------------------------------------
@@ -173,7 +188,7 @@ class TrendColumns:
         if kind == "xy":
             return self.as_double(m, _add([self.numerator(m, j) * F.lit(K - j) for j in range(K)]), cw)
         if kind == "y2":
-            return _add([self.velo_m(m, j) * self.velo_m(m, j) for j in range(K)])
+            return self.sum_of_squares(m, [self.numerator(m, j) for j in range(K)], cw)
         raise ValueError(kind)
 
     # ---- named column lists ---------------------------------------------

@@ -107,26 +107,26 @@ lagged AS (
 ),
 lags AS (
     SELECT analytic_id, register_date, snapshot, strftime(anchor, '%Y-%m-%d') AS month_id,
-        sum(CASE WHEN lag = 6 THEN data_mb END) AS data_mb_tm6,
-        sum(CASE WHEN lag = 6 THEN voice_min END) AS voice_min_tm6,
+        CAST(sum(CASE WHEN lag = 6 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm6,
+        CAST(sum(CASE WHEN lag = 6 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm6,
         sum(CASE WHEN lag = 6 THEN sms_cnt END) AS sms_cnt_tm6,
-        sum(CASE WHEN lag = 5 THEN data_mb END) AS data_mb_tm5,
-        sum(CASE WHEN lag = 5 THEN voice_min END) AS voice_min_tm5,
+        CAST(sum(CASE WHEN lag = 5 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm5,
+        CAST(sum(CASE WHEN lag = 5 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm5,
         sum(CASE WHEN lag = 5 THEN sms_cnt END) AS sms_cnt_tm5,
-        sum(CASE WHEN lag = 4 THEN data_mb END) AS data_mb_tm4,
-        sum(CASE WHEN lag = 4 THEN voice_min END) AS voice_min_tm4,
+        CAST(sum(CASE WHEN lag = 4 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm4,
+        CAST(sum(CASE WHEN lag = 4 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm4,
         sum(CASE WHEN lag = 4 THEN sms_cnt END) AS sms_cnt_tm4,
-        sum(CASE WHEN lag = 3 THEN data_mb END) AS data_mb_tm3,
-        sum(CASE WHEN lag = 3 THEN voice_min END) AS voice_min_tm3,
+        CAST(sum(CASE WHEN lag = 3 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm3,
+        CAST(sum(CASE WHEN lag = 3 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm3,
         sum(CASE WHEN lag = 3 THEN sms_cnt END) AS sms_cnt_tm3,
-        sum(CASE WHEN lag = 2 THEN data_mb END) AS data_mb_tm2,
-        sum(CASE WHEN lag = 2 THEN voice_min END) AS voice_min_tm2,
+        CAST(sum(CASE WHEN lag = 2 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm2,
+        CAST(sum(CASE WHEN lag = 2 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm2,
         sum(CASE WHEN lag = 2 THEN sms_cnt END) AS sms_cnt_tm2,
-        sum(CASE WHEN lag = 1 THEN data_mb END) AS data_mb_tm1,
-        sum(CASE WHEN lag = 1 THEN voice_min END) AS voice_min_tm1,
+        CAST(sum(CASE WHEN lag = 1 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm1,
+        CAST(sum(CASE WHEN lag = 1 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm1,
         sum(CASE WHEN lag = 1 THEN sms_cnt END) AS sms_cnt_tm1,
-        sum(CASE WHEN lag = 0 THEN data_mb END) AS data_mb_tm0,
-        sum(CASE WHEN lag = 0 THEN voice_min END) AS voice_min_tm0,
+        CAST(sum(CASE WHEN lag = 0 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm0,
+        CAST(sum(CASE WHEN lag = 0 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm0,
         sum(CASE WHEN lag = 0 THEN sms_cnt END) AS sms_cnt_tm0
     FROM lagged
     WHERE lag BETWEEN 0 AND 6

@@ -15,8 +15,6 @@ so the date filter reaches the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +74,3 @@ def restrict_instants(df: DataFrame, column: str, first_day: dt.date, last_day:
     return df.where((F.col(column) >= lo) & (F.col(column) < hi))
 
 
-def entity_day_values(rows: DataFrame, keys: Sequence[str], day: str, measures: Sequence[str]) -> DataFrame:
-    """Sum of the non-null values per entity and period; NULL when none."""
-    return rows.groupBy(*keys, day).agg(*[F.sum(m).alias(m) for m in measures])

@@ -108,7 +108,7 @@ def usage_day_pivot(spark: SparkSession, tables_dir: str, first_day="2024-06-24"
     usage = read_table(spark, tables_dir, "usage_daily")
     raw = usage.where((F.col("day_id") >= F.lit(span[0])) & (F.col("day_id") <= F.lit(span[-1])))
     rows = usage_rows(raw)
-    aggs = [F.sum(F.when(F.col("day_id") == F.lit(d), F.col(m))).alias(f"{m}_{d:%Y%m%d}")
+    aggs = [L.value_sum(F.when(F.col("day_id") == F.lit(d), F.col(m)), rows.schema[m].dataType).alias(f"{m}_{d:%Y%m%d}")
             for d in span for m in USAGE_MEASURES]
     return rows.groupBy(*ENTITY).agg(*aggs)
 
@@ -205,9 +205,10 @@ def late_usage_impact(spark: SparkSession, tables_dir: str, anchor=None, days: i
     )
     is_final = F.col("ingest_ts") == F.col("_final")
     is_asof = F.col("ingest_ts") == F.col("_asof")
+    types = {m: flagged.schema[m].dataType for m in USAGE_MEASURES}
     values = flagged.groupBy(*ENTITY, "day_id").agg(
-        *[F.sum(F.when(is_asof, F.col(m))).cast("double").alias(f"asof_{m}") for m in USAGE_MEASURES],
-        *[F.sum(F.when(is_final, F.col(m))).cast("double").alias(f"final_{m}") for m in USAGE_MEASURES],
+        *[L.value_sum(F.when(is_asof, F.col(m)), types[m]).cast("double").alias(f"asof_{m}") for m in USAGE_MEASURES],
+        *[L.value_sum(F.when(is_final, F.col(m)), types[m]).cast("double").alias(f"final_{m}") for m in USAGE_MEASURES],
     )
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"asof_{m}").alias("value_asof"),
                                F.col(f"final_{m}").alias("value_final")) for m in USAGE_MEASURES])

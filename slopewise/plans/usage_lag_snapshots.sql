@@ -21,275 +21,275 @@ lagged AS (
 ),
 lags AS (
     SELECT analytic_id, register_date, snapshot, strftime(anchor, '%Y-%m-%d') AS month_id,
-        sum(CASE WHEN lag = 89 THEN data_mb END) AS data_mb_tm89,
-        sum(CASE WHEN lag = 89 THEN voice_min END) AS voice_min_tm89,
+        CAST(sum(CASE WHEN lag = 89 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm89,
+        CAST(sum(CASE WHEN lag = 89 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm89,
         sum(CASE WHEN lag = 89 THEN sms_cnt END) AS sms_cnt_tm89,
-        sum(CASE WHEN lag = 88 THEN data_mb END) AS data_mb_tm88,
-        sum(CASE WHEN lag = 88 THEN voice_min END) AS voice_min_tm88,
+        CAST(sum(CASE WHEN lag = 88 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm88,
+        CAST(sum(CASE WHEN lag = 88 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm88,
         sum(CASE WHEN lag = 88 THEN sms_cnt END) AS sms_cnt_tm88,
-        sum(CASE WHEN lag = 87 THEN data_mb END) AS data_mb_tm87,
-        sum(CASE WHEN lag = 87 THEN voice_min END) AS voice_min_tm87,
+        CAST(sum(CASE WHEN lag = 87 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm87,
+        CAST(sum(CASE WHEN lag = 87 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm87,
         sum(CASE WHEN lag = 87 THEN sms_cnt END) AS sms_cnt_tm87,
-        sum(CASE WHEN lag = 86 THEN data_mb END) AS data_mb_tm86,
-        sum(CASE WHEN lag = 86 THEN voice_min END) AS voice_min_tm86,
+        CAST(sum(CASE WHEN lag = 86 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm86,
+        CAST(sum(CASE WHEN lag = 86 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm86,
         sum(CASE WHEN lag = 86 THEN sms_cnt END) AS sms_cnt_tm86,
-        sum(CASE WHEN lag = 85 THEN data_mb END) AS data_mb_tm85,
-        sum(CASE WHEN lag = 85 THEN voice_min END) AS voice_min_tm85,
+        CAST(sum(CASE WHEN lag = 85 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm85,
+        CAST(sum(CASE WHEN lag = 85 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm85,
         sum(CASE WHEN lag = 85 THEN sms_cnt END) AS sms_cnt_tm85,
-        sum(CASE WHEN lag = 84 THEN data_mb END) AS data_mb_tm84,
-        sum(CASE WHEN lag = 84 THEN voice_min END) AS voice_min_tm84,
+        CAST(sum(CASE WHEN lag = 84 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm84,
+        CAST(sum(CASE WHEN lag = 84 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm84,
         sum(CASE WHEN lag = 84 THEN sms_cnt END) AS sms_cnt_tm84,
-        sum(CASE WHEN lag = 83 THEN data_mb END) AS data_mb_tm83,
-        sum(CASE WHEN lag = 83 THEN voice_min END) AS voice_min_tm83,
+        CAST(sum(CASE WHEN lag = 83 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm83,
+        CAST(sum(CASE WHEN lag = 83 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm83,
         sum(CASE WHEN lag = 83 THEN sms_cnt END) AS sms_cnt_tm83,
-        sum(CASE WHEN lag = 82 THEN data_mb END) AS data_mb_tm82,
-        sum(CASE WHEN lag = 82 THEN voice_min END) AS voice_min_tm82,
+        CAST(sum(CASE WHEN lag = 82 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm82,
+        CAST(sum(CASE WHEN lag = 82 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm82,
         sum(CASE WHEN lag = 82 THEN sms_cnt END) AS sms_cnt_tm82,
-        sum(CASE WHEN lag = 81 THEN data_mb END) AS data_mb_tm81,
-        sum(CASE WHEN lag = 81 THEN voice_min END) AS voice_min_tm81,
+        CAST(sum(CASE WHEN lag = 81 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm81,
+        CAST(sum(CASE WHEN lag = 81 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm81,
         sum(CASE WHEN lag = 81 THEN sms_cnt END) AS sms_cnt_tm81,
-        sum(CASE WHEN lag = 80 THEN data_mb END) AS data_mb_tm80,
-        sum(CASE WHEN lag = 80 THEN voice_min END) AS voice_min_tm80,
+        CAST(sum(CASE WHEN lag = 80 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm80,
+        CAST(sum(CASE WHEN lag = 80 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm80,
         sum(CASE WHEN lag = 80 THEN sms_cnt END) AS sms_cnt_tm80,
-        sum(CASE WHEN lag = 79 THEN data_mb END) AS data_mb_tm79,
-        sum(CASE WHEN lag = 79 THEN voice_min END) AS voice_min_tm79,
+        CAST(sum(CASE WHEN lag = 79 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm79,
+        CAST(sum(CASE WHEN lag = 79 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm79,
         sum(CASE WHEN lag = 79 THEN sms_cnt END) AS sms_cnt_tm79,
-        sum(CASE WHEN lag = 78 THEN data_mb END) AS data_mb_tm78,
-        sum(CASE WHEN lag = 78 THEN voice_min END) AS voice_min_tm78,
+        CAST(sum(CASE WHEN lag = 78 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm78,
+        CAST(sum(CASE WHEN lag = 78 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm78,
         sum(CASE WHEN lag = 78 THEN sms_cnt END) AS sms_cnt_tm78,
-        sum(CASE WHEN lag = 77 THEN data_mb END) AS data_mb_tm77,
-        sum(CASE WHEN lag = 77 THEN voice_min END) AS voice_min_tm77,
+        CAST(sum(CASE WHEN lag = 77 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm77,
+        CAST(sum(CASE WHEN lag = 77 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm77,
         sum(CASE WHEN lag = 77 THEN sms_cnt END) AS sms_cnt_tm77,
-        sum(CASE WHEN lag = 76 THEN data_mb END) AS data_mb_tm76,
-        sum(CASE WHEN lag = 76 THEN voice_min END) AS voice_min_tm76,
+        CAST(sum(CASE WHEN lag = 76 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm76,
+        CAST(sum(CASE WHEN lag = 76 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm76,
         sum(CASE WHEN lag = 76 THEN sms_cnt END) AS sms_cnt_tm76,
-        sum(CASE WHEN lag = 75 THEN data_mb END) AS data_mb_tm75,
-        sum(CASE WHEN lag = 75 THEN voice_min END) AS voice_min_tm75,
+        CAST(sum(CASE WHEN lag = 75 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm75,
+        CAST(sum(CASE WHEN lag = 75 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm75,
         sum(CASE WHEN lag = 75 THEN sms_cnt END) AS sms_cnt_tm75,
-        sum(CASE WHEN lag = 74 THEN data_mb END) AS data_mb_tm74,
-        sum(CASE WHEN lag = 74 THEN voice_min END) AS voice_min_tm74,
+        CAST(sum(CASE WHEN lag = 74 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm74,
+        CAST(sum(CASE WHEN lag = 74 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm74,
         sum(CASE WHEN lag = 74 THEN sms_cnt END) AS sms_cnt_tm74,
-        sum(CASE WHEN lag = 73 THEN data_mb END) AS data_mb_tm73,
-        sum(CASE WHEN lag = 73 THEN voice_min END) AS voice_min_tm73,
+        CAST(sum(CASE WHEN lag = 73 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm73,
+        CAST(sum(CASE WHEN lag = 73 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm73,
         sum(CASE WHEN lag = 73 THEN sms_cnt END) AS sms_cnt_tm73,
-        sum(CASE WHEN lag = 72 THEN data_mb END) AS data_mb_tm72,
-        sum(CASE WHEN lag = 72 THEN voice_min END) AS voice_min_tm72,
+        CAST(sum(CASE WHEN lag = 72 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm72,
+        CAST(sum(CASE WHEN lag = 72 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm72,
         sum(CASE WHEN lag = 72 THEN sms_cnt END) AS sms_cnt_tm72,
-        sum(CASE WHEN lag = 71 THEN data_mb END) AS data_mb_tm71,
-        sum(CASE WHEN lag = 71 THEN voice_min END) AS voice_min_tm71,
+        CAST(sum(CASE WHEN lag = 71 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm71,
+        CAST(sum(CASE WHEN lag = 71 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm71,
         sum(CASE WHEN lag = 71 THEN sms_cnt END) AS sms_cnt_tm71,
-        sum(CASE WHEN lag = 70 THEN data_mb END) AS data_mb_tm70,
-        sum(CASE WHEN lag = 70 THEN voice_min END) AS voice_min_tm70,
+        CAST(sum(CASE WHEN lag = 70 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm70,
+        CAST(sum(CASE WHEN lag = 70 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm70,
         sum(CASE WHEN lag = 70 THEN sms_cnt END) AS sms_cnt_tm70,
-        sum(CASE WHEN lag = 69 THEN data_mb END) AS data_mb_tm69,
-        sum(CASE WHEN lag = 69 THEN voice_min END) AS voice_min_tm69,
+        CAST(sum(CASE WHEN lag = 69 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm69,
+        CAST(sum(CASE WHEN lag = 69 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm69,
         sum(CASE WHEN lag = 69 THEN sms_cnt END) AS sms_cnt_tm69,
-        sum(CASE WHEN lag = 68 THEN data_mb END) AS data_mb_tm68,
-        sum(CASE WHEN lag = 68 THEN voice_min END) AS voice_min_tm68,
+        CAST(sum(CASE WHEN lag = 68 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm68,
+        CAST(sum(CASE WHEN lag = 68 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm68,
         sum(CASE WHEN lag = 68 THEN sms_cnt END) AS sms_cnt_tm68,
-        sum(CASE WHEN lag = 67 THEN data_mb END) AS data_mb_tm67,
-        sum(CASE WHEN lag = 67 THEN voice_min END) AS voice_min_tm67,
+        CAST(sum(CASE WHEN lag = 67 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm67,
+        CAST(sum(CASE WHEN lag = 67 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm67,
         sum(CASE WHEN lag = 67 THEN sms_cnt END) AS sms_cnt_tm67,
-        sum(CASE WHEN lag = 66 THEN data_mb END) AS data_mb_tm66,
-        sum(CASE WHEN lag = 66 THEN voice_min END) AS voice_min_tm66,
+        CAST(sum(CASE WHEN lag = 66 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm66,
+        CAST(sum(CASE WHEN lag = 66 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm66,
         sum(CASE WHEN lag = 66 THEN sms_cnt END) AS sms_cnt_tm66,
-        sum(CASE WHEN lag = 65 THEN data_mb END) AS data_mb_tm65,
-        sum(CASE WHEN lag = 65 THEN voice_min END) AS voice_min_tm65,
+        CAST(sum(CASE WHEN lag = 65 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm65,
+        CAST(sum(CASE WHEN lag = 65 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm65,
         sum(CASE WHEN lag = 65 THEN sms_cnt END) AS sms_cnt_tm65,
-        sum(CASE WHEN lag = 64 THEN data_mb END) AS data_mb_tm64,
-        sum(CASE WHEN lag = 64 THEN voice_min END) AS voice_min_tm64,
+        CAST(sum(CASE WHEN lag = 64 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm64,
+        CAST(sum(CASE WHEN lag = 64 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm64,
         sum(CASE WHEN lag = 64 THEN sms_cnt END) AS sms_cnt_tm64,
-        sum(CASE WHEN lag = 63 THEN data_mb END) AS data_mb_tm63,
-        sum(CASE WHEN lag = 63 THEN voice_min END) AS voice_min_tm63,
+        CAST(sum(CASE WHEN lag = 63 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm63,
+        CAST(sum(CASE WHEN lag = 63 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm63,
         sum(CASE WHEN lag = 63 THEN sms_cnt END) AS sms_cnt_tm63,
-        sum(CASE WHEN lag = 62 THEN data_mb END) AS data_mb_tm62,
-        sum(CASE WHEN lag = 62 THEN voice_min END) AS voice_min_tm62,
+        CAST(sum(CASE WHEN lag = 62 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm62,
+        CAST(sum(CASE WHEN lag = 62 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm62,
         sum(CASE WHEN lag = 62 THEN sms_cnt END) AS sms_cnt_tm62,
-        sum(CASE WHEN lag = 61 THEN data_mb END) AS data_mb_tm61,
-        sum(CASE WHEN lag = 61 THEN voice_min END) AS voice_min_tm61,
+        CAST(sum(CASE WHEN lag = 61 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm61,
+        CAST(sum(CASE WHEN lag = 61 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm61,
         sum(CASE WHEN lag = 61 THEN sms_cnt END) AS sms_cnt_tm61,
-        sum(CASE WHEN lag = 60 THEN data_mb END) AS data_mb_tm60,
-        sum(CASE WHEN lag = 60 THEN voice_min END) AS voice_min_tm60,
+        CAST(sum(CASE WHEN lag = 60 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm60,
+        CAST(sum(CASE WHEN lag = 60 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm60,
         sum(CASE WHEN lag = 60 THEN sms_cnt END) AS sms_cnt_tm60,
-        sum(CASE WHEN lag = 59 THEN data_mb END) AS data_mb_tm59,
-        sum(CASE WHEN lag = 59 THEN voice_min END) AS voice_min_tm59,
+        CAST(sum(CASE WHEN lag = 59 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm59,
+        CAST(sum(CASE WHEN lag = 59 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm59,
         sum(CASE WHEN lag = 59 THEN sms_cnt END) AS sms_cnt_tm59,
-        sum(CASE WHEN lag = 58 THEN data_mb END) AS data_mb_tm58,
-        sum(CASE WHEN lag = 58 THEN voice_min END) AS voice_min_tm58,
+        CAST(sum(CASE WHEN lag = 58 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm58,
+        CAST(sum(CASE WHEN lag = 58 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm58,
         sum(CASE WHEN lag = 58 THEN sms_cnt END) AS sms_cnt_tm58,
-        sum(CASE WHEN lag = 57 THEN data_mb END) AS data_mb_tm57,
-        sum(CASE WHEN lag = 57 THEN voice_min END) AS voice_min_tm57,
+        CAST(sum(CASE WHEN lag = 57 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm57,
+        CAST(sum(CASE WHEN lag = 57 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm57,
         sum(CASE WHEN lag = 57 THEN sms_cnt END) AS sms_cnt_tm57,
-        sum(CASE WHEN lag = 56 THEN data_mb END) AS data_mb_tm56,
-        sum(CASE WHEN lag = 56 THEN voice_min END) AS voice_min_tm56,
+        CAST(sum(CASE WHEN lag = 56 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm56,
+        CAST(sum(CASE WHEN lag = 56 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm56,
         sum(CASE WHEN lag = 56 THEN sms_cnt END) AS sms_cnt_tm56,
-        sum(CASE WHEN lag = 55 THEN data_mb END) AS data_mb_tm55,
-        sum(CASE WHEN lag = 55 THEN voice_min END) AS voice_min_tm55,
+        CAST(sum(CASE WHEN lag = 55 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm55,
+        CAST(sum(CASE WHEN lag = 55 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm55,
         sum(CASE WHEN lag = 55 THEN sms_cnt END) AS sms_cnt_tm55,
-        sum(CASE WHEN lag = 54 THEN data_mb END) AS data_mb_tm54,
-        sum(CASE WHEN lag = 54 THEN voice_min END) AS voice_min_tm54,
+        CAST(sum(CASE WHEN lag = 54 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm54,
+        CAST(sum(CASE WHEN lag = 54 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm54,
         sum(CASE WHEN lag = 54 THEN sms_cnt END) AS sms_cnt_tm54,
-        sum(CASE WHEN lag = 53 THEN data_mb END) AS data_mb_tm53,
-        sum(CASE WHEN lag = 53 THEN voice_min END) AS voice_min_tm53,
+        CAST(sum(CASE WHEN lag = 53 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm53,
+        CAST(sum(CASE WHEN lag = 53 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm53,
         sum(CASE WHEN lag = 53 THEN sms_cnt END) AS sms_cnt_tm53,
-        sum(CASE WHEN lag = 52 THEN data_mb END) AS data_mb_tm52,
-        sum(CASE WHEN lag = 52 THEN voice_min END) AS voice_min_tm52,
+        CAST(sum(CASE WHEN lag = 52 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm52,
+        CAST(sum(CASE WHEN lag = 52 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm52,
         sum(CASE WHEN lag = 52 THEN sms_cnt END) AS sms_cnt_tm52,
-        sum(CASE WHEN lag = 51 THEN data_mb END) AS data_mb_tm51,
-        sum(CASE WHEN lag = 51 THEN voice_min END) AS voice_min_tm51,
+        CAST(sum(CASE WHEN lag = 51 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm51,
+        CAST(sum(CASE WHEN lag = 51 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm51,
         sum(CASE WHEN lag = 51 THEN sms_cnt END) AS sms_cnt_tm51,
-        sum(CASE WHEN lag = 50 THEN data_mb END) AS data_mb_tm50,
-        sum(CASE WHEN lag = 50 THEN voice_min END) AS voice_min_tm50,
+        CAST(sum(CASE WHEN lag = 50 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm50,
+        CAST(sum(CASE WHEN lag = 50 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm50,
         sum(CASE WHEN lag = 50 THEN sms_cnt END) AS sms_cnt_tm50,
-        sum(CASE WHEN lag = 49 THEN data_mb END) AS data_mb_tm49,
-        sum(CASE WHEN lag = 49 THEN voice_min END) AS voice_min_tm49,
+        CAST(sum(CASE WHEN lag = 49 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm49,
+        CAST(sum(CASE WHEN lag = 49 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm49,
         sum(CASE WHEN lag = 49 THEN sms_cnt END) AS sms_cnt_tm49,
-        sum(CASE WHEN lag = 48 THEN data_mb END) AS data_mb_tm48,
-        sum(CASE WHEN lag = 48 THEN voice_min END) AS voice_min_tm48,
+        CAST(sum(CASE WHEN lag = 48 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm48,
+        CAST(sum(CASE WHEN lag = 48 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm48,
         sum(CASE WHEN lag = 48 THEN sms_cnt END) AS sms_cnt_tm48,
-        sum(CASE WHEN lag = 47 THEN data_mb END) AS data_mb_tm47,
-        sum(CASE WHEN lag = 47 THEN voice_min END) AS voice_min_tm47,
+        CAST(sum(CASE WHEN lag = 47 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm47,
+        CAST(sum(CASE WHEN lag = 47 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm47,
         sum(CASE WHEN lag = 47 THEN sms_cnt END) AS sms_cnt_tm47,
-        sum(CASE WHEN lag = 46 THEN data_mb END) AS data_mb_tm46,
-        sum(CASE WHEN lag = 46 THEN voice_min END) AS voice_min_tm46,
+        CAST(sum(CASE WHEN lag = 46 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm46,
+        CAST(sum(CASE WHEN lag = 46 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm46,
         sum(CASE WHEN lag = 46 THEN sms_cnt END) AS sms_cnt_tm46,
-        sum(CASE WHEN lag = 45 THEN data_mb END) AS data_mb_tm45,
-        sum(CASE WHEN lag = 45 THEN voice_min END) AS voice_min_tm45,
+        CAST(sum(CASE WHEN lag = 45 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm45,
+        CAST(sum(CASE WHEN lag = 45 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm45,
         sum(CASE WHEN lag = 45 THEN sms_cnt END) AS sms_cnt_tm45,
-        sum(CASE WHEN lag = 44 THEN data_mb END) AS data_mb_tm44,
-        sum(CASE WHEN lag = 44 THEN voice_min END) AS voice_min_tm44,
+        CAST(sum(CASE WHEN lag = 44 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm44,
+        CAST(sum(CASE WHEN lag = 44 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm44,
         sum(CASE WHEN lag = 44 THEN sms_cnt END) AS sms_cnt_tm44,
-        sum(CASE WHEN lag = 43 THEN data_mb END) AS data_mb_tm43,
-        sum(CASE WHEN lag = 43 THEN voice_min END) AS voice_min_tm43,
+        CAST(sum(CASE WHEN lag = 43 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm43,
+        CAST(sum(CASE WHEN lag = 43 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm43,
         sum(CASE WHEN lag = 43 THEN sms_cnt END) AS sms_cnt_tm43,
-        sum(CASE WHEN lag = 42 THEN data_mb END) AS data_mb_tm42,
-        sum(CASE WHEN lag = 42 THEN voice_min END) AS voice_min_tm42,
+        CAST(sum(CASE WHEN lag = 42 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm42,
+        CAST(sum(CASE WHEN lag = 42 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm42,
         sum(CASE WHEN lag = 42 THEN sms_cnt END) AS sms_cnt_tm42,
-        sum(CASE WHEN lag = 41 THEN data_mb END) AS data_mb_tm41,
-        sum(CASE WHEN lag = 41 THEN voice_min END) AS voice_min_tm41,
+        CAST(sum(CASE WHEN lag = 41 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm41,
+        CAST(sum(CASE WHEN lag = 41 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm41,
         sum(CASE WHEN lag = 41 THEN sms_cnt END) AS sms_cnt_tm41,
-        sum(CASE WHEN lag = 40 THEN data_mb END) AS data_mb_tm40,
-        sum(CASE WHEN lag = 40 THEN voice_min END) AS voice_min_tm40,
+        CAST(sum(CASE WHEN lag = 40 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm40,
+        CAST(sum(CASE WHEN lag = 40 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm40,
         sum(CASE WHEN lag = 40 THEN sms_cnt END) AS sms_cnt_tm40,
-        sum(CASE WHEN lag = 39 THEN data_mb END) AS data_mb_tm39,
-        sum(CASE WHEN lag = 39 THEN voice_min END) AS voice_min_tm39,
+        CAST(sum(CASE WHEN lag = 39 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm39,
+        CAST(sum(CASE WHEN lag = 39 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm39,
         sum(CASE WHEN lag = 39 THEN sms_cnt END) AS sms_cnt_tm39,
-        sum(CASE WHEN lag = 38 THEN data_mb END) AS data_mb_tm38,
-        sum(CASE WHEN lag = 38 THEN voice_min END) AS voice_min_tm38,
+        CAST(sum(CASE WHEN lag = 38 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm38,
+        CAST(sum(CASE WHEN lag = 38 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm38,
         sum(CASE WHEN lag = 38 THEN sms_cnt END) AS sms_cnt_tm38,
-        sum(CASE WHEN lag = 37 THEN data_mb END) AS data_mb_tm37,
-        sum(CASE WHEN lag = 37 THEN voice_min END) AS voice_min_tm37,
+        CAST(sum(CASE WHEN lag = 37 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm37,
+        CAST(sum(CASE WHEN lag = 37 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm37,
         sum(CASE WHEN lag = 37 THEN sms_cnt END) AS sms_cnt_tm37,
-        sum(CASE WHEN lag = 36 THEN data_mb END) AS data_mb_tm36,
-        sum(CASE WHEN lag = 36 THEN voice_min END) AS voice_min_tm36,
+        CAST(sum(CASE WHEN lag = 36 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm36,
+        CAST(sum(CASE WHEN lag = 36 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm36,
         sum(CASE WHEN lag = 36 THEN sms_cnt END) AS sms_cnt_tm36,
-        sum(CASE WHEN lag = 35 THEN data_mb END) AS data_mb_tm35,
-        sum(CASE WHEN lag = 35 THEN voice_min END) AS voice_min_tm35,
+        CAST(sum(CASE WHEN lag = 35 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm35,
+        CAST(sum(CASE WHEN lag = 35 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm35,
         sum(CASE WHEN lag = 35 THEN sms_cnt END) AS sms_cnt_tm35,
-        sum(CASE WHEN lag = 34 THEN data_mb END) AS data_mb_tm34,
-        sum(CASE WHEN lag = 34 THEN voice_min END) AS voice_min_tm34,
+        CAST(sum(CASE WHEN lag = 34 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm34,
+        CAST(sum(CASE WHEN lag = 34 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm34,
         sum(CASE WHEN lag = 34 THEN sms_cnt END) AS sms_cnt_tm34,
-        sum(CASE WHEN lag = 33 THEN data_mb END) AS data_mb_tm33,
-        sum(CASE WHEN lag = 33 THEN voice_min END) AS voice_min_tm33,
+        CAST(sum(CASE WHEN lag = 33 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm33,
+        CAST(sum(CASE WHEN lag = 33 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm33,
         sum(CASE WHEN lag = 33 THEN sms_cnt END) AS sms_cnt_tm33,
-        sum(CASE WHEN lag = 32 THEN data_mb END) AS data_mb_tm32,
-        sum(CASE WHEN lag = 32 THEN voice_min END) AS voice_min_tm32,
+        CAST(sum(CASE WHEN lag = 32 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm32,
+        CAST(sum(CASE WHEN lag = 32 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm32,
         sum(CASE WHEN lag = 32 THEN sms_cnt END) AS sms_cnt_tm32,
-        sum(CASE WHEN lag = 31 THEN data_mb END) AS data_mb_tm31,
-        sum(CASE WHEN lag = 31 THEN voice_min END) AS voice_min_tm31,
+        CAST(sum(CASE WHEN lag = 31 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm31,
+        CAST(sum(CASE WHEN lag = 31 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm31,
         sum(CASE WHEN lag = 31 THEN sms_cnt END) AS sms_cnt_tm31,
-        sum(CASE WHEN lag = 30 THEN data_mb END) AS data_mb_tm30,
-        sum(CASE WHEN lag = 30 THEN voice_min END) AS voice_min_tm30,
+        CAST(sum(CASE WHEN lag = 30 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm30,
+        CAST(sum(CASE WHEN lag = 30 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm30,
         sum(CASE WHEN lag = 30 THEN sms_cnt END) AS sms_cnt_tm30,
-        sum(CASE WHEN lag = 29 THEN data_mb END) AS data_mb_tm29,
-        sum(CASE WHEN lag = 29 THEN voice_min END) AS voice_min_tm29,
+        CAST(sum(CASE WHEN lag = 29 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm29,
+        CAST(sum(CASE WHEN lag = 29 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm29,
         sum(CASE WHEN lag = 29 THEN sms_cnt END) AS sms_cnt_tm29,
-        sum(CASE WHEN lag = 28 THEN data_mb END) AS data_mb_tm28,
-        sum(CASE WHEN lag = 28 THEN voice_min END) AS voice_min_tm28,
+        CAST(sum(CASE WHEN lag = 28 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm28,
+        CAST(sum(CASE WHEN lag = 28 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm28,
         sum(CASE WHEN lag = 28 THEN sms_cnt END) AS sms_cnt_tm28,
-        sum(CASE WHEN lag = 27 THEN data_mb END) AS data_mb_tm27,
-        sum(CASE WHEN lag = 27 THEN voice_min END) AS voice_min_tm27,
+        CAST(sum(CASE WHEN lag = 27 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm27,
+        CAST(sum(CASE WHEN lag = 27 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm27,
         sum(CASE WHEN lag = 27 THEN sms_cnt END) AS sms_cnt_tm27,
-        sum(CASE WHEN lag = 26 THEN data_mb END) AS data_mb_tm26,
-        sum(CASE WHEN lag = 26 THEN voice_min END) AS voice_min_tm26,
+        CAST(sum(CASE WHEN lag = 26 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm26,
+        CAST(sum(CASE WHEN lag = 26 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm26,
         sum(CASE WHEN lag = 26 THEN sms_cnt END) AS sms_cnt_tm26,
-        sum(CASE WHEN lag = 25 THEN data_mb END) AS data_mb_tm25,
-        sum(CASE WHEN lag = 25 THEN voice_min END) AS voice_min_tm25,
+        CAST(sum(CASE WHEN lag = 25 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm25,
+        CAST(sum(CASE WHEN lag = 25 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm25,
         sum(CASE WHEN lag = 25 THEN sms_cnt END) AS sms_cnt_tm25,
-        sum(CASE WHEN lag = 24 THEN data_mb END) AS data_mb_tm24,
-        sum(CASE WHEN lag = 24 THEN voice_min END) AS voice_min_tm24,
+        CAST(sum(CASE WHEN lag = 24 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm24,
+        CAST(sum(CASE WHEN lag = 24 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm24,
         sum(CASE WHEN lag = 24 THEN sms_cnt END) AS sms_cnt_tm24,
-        sum(CASE WHEN lag = 23 THEN data_mb END) AS data_mb_tm23,
-        sum(CASE WHEN lag = 23 THEN voice_min END) AS voice_min_tm23,
+        CAST(sum(CASE WHEN lag = 23 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm23,
+        CAST(sum(CASE WHEN lag = 23 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm23,
         sum(CASE WHEN lag = 23 THEN sms_cnt END) AS sms_cnt_tm23,
-        sum(CASE WHEN lag = 22 THEN data_mb END) AS data_mb_tm22,
-        sum(CASE WHEN lag = 22 THEN voice_min END) AS voice_min_tm22,
+        CAST(sum(CASE WHEN lag = 22 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm22,
+        CAST(sum(CASE WHEN lag = 22 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm22,
         sum(CASE WHEN lag = 22 THEN sms_cnt END) AS sms_cnt_tm22,
-        sum(CASE WHEN lag = 21 THEN data_mb END) AS data_mb_tm21,
-        sum(CASE WHEN lag = 21 THEN voice_min END) AS voice_min_tm21,
+        CAST(sum(CASE WHEN lag = 21 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm21,
+        CAST(sum(CASE WHEN lag = 21 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm21,
         sum(CASE WHEN lag = 21 THEN sms_cnt END) AS sms_cnt_tm21,
-        sum(CASE WHEN lag = 20 THEN data_mb END) AS data_mb_tm20,
-        sum(CASE WHEN lag = 20 THEN voice_min END) AS voice_min_tm20,
+        CAST(sum(CASE WHEN lag = 20 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm20,
+        CAST(sum(CASE WHEN lag = 20 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm20,
         sum(CASE WHEN lag = 20 THEN sms_cnt END) AS sms_cnt_tm20,
-        sum(CASE WHEN lag = 19 THEN data_mb END) AS data_mb_tm19,
-        sum(CASE WHEN lag = 19 THEN voice_min END) AS voice_min_tm19,
+        CAST(sum(CASE WHEN lag = 19 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm19,
+        CAST(sum(CASE WHEN lag = 19 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm19,
         sum(CASE WHEN lag = 19 THEN sms_cnt END) AS sms_cnt_tm19,
-        sum(CASE WHEN lag = 18 THEN data_mb END) AS data_mb_tm18,
-        sum(CASE WHEN lag = 18 THEN voice_min END) AS voice_min_tm18,
+        CAST(sum(CASE WHEN lag = 18 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm18,
+        CAST(sum(CASE WHEN lag = 18 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm18,
         sum(CASE WHEN lag = 18 THEN sms_cnt END) AS sms_cnt_tm18,
-        sum(CASE WHEN lag = 17 THEN data_mb END) AS data_mb_tm17,
-        sum(CASE WHEN lag = 17 THEN voice_min END) AS voice_min_tm17,
+        CAST(sum(CASE WHEN lag = 17 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm17,
+        CAST(sum(CASE WHEN lag = 17 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm17,
         sum(CASE WHEN lag = 17 THEN sms_cnt END) AS sms_cnt_tm17,
-        sum(CASE WHEN lag = 16 THEN data_mb END) AS data_mb_tm16,
-        sum(CASE WHEN lag = 16 THEN voice_min END) AS voice_min_tm16,
+        CAST(sum(CASE WHEN lag = 16 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm16,
+        CAST(sum(CASE WHEN lag = 16 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm16,
         sum(CASE WHEN lag = 16 THEN sms_cnt END) AS sms_cnt_tm16,
-        sum(CASE WHEN lag = 15 THEN data_mb END) AS data_mb_tm15,
-        sum(CASE WHEN lag = 15 THEN voice_min END) AS voice_min_tm15,
+        CAST(sum(CASE WHEN lag = 15 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm15,
+        CAST(sum(CASE WHEN lag = 15 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm15,
         sum(CASE WHEN lag = 15 THEN sms_cnt END) AS sms_cnt_tm15,
-        sum(CASE WHEN lag = 14 THEN data_mb END) AS data_mb_tm14,
-        sum(CASE WHEN lag = 14 THEN voice_min END) AS voice_min_tm14,
+        CAST(sum(CASE WHEN lag = 14 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm14,
+        CAST(sum(CASE WHEN lag = 14 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm14,
         sum(CASE WHEN lag = 14 THEN sms_cnt END) AS sms_cnt_tm14,
-        sum(CASE WHEN lag = 13 THEN data_mb END) AS data_mb_tm13,
-        sum(CASE WHEN lag = 13 THEN voice_min END) AS voice_min_tm13,
+        CAST(sum(CASE WHEN lag = 13 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm13,
+        CAST(sum(CASE WHEN lag = 13 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm13,
         sum(CASE WHEN lag = 13 THEN sms_cnt END) AS sms_cnt_tm13,
-        sum(CASE WHEN lag = 12 THEN data_mb END) AS data_mb_tm12,
-        sum(CASE WHEN lag = 12 THEN voice_min END) AS voice_min_tm12,
+        CAST(sum(CASE WHEN lag = 12 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm12,
+        CAST(sum(CASE WHEN lag = 12 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm12,
         sum(CASE WHEN lag = 12 THEN sms_cnt END) AS sms_cnt_tm12,
-        sum(CASE WHEN lag = 11 THEN data_mb END) AS data_mb_tm11,
-        sum(CASE WHEN lag = 11 THEN voice_min END) AS voice_min_tm11,
+        CAST(sum(CASE WHEN lag = 11 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm11,
+        CAST(sum(CASE WHEN lag = 11 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm11,
         sum(CASE WHEN lag = 11 THEN sms_cnt END) AS sms_cnt_tm11,
-        sum(CASE WHEN lag = 10 THEN data_mb END) AS data_mb_tm10,
-        sum(CASE WHEN lag = 10 THEN voice_min END) AS voice_min_tm10,
+        CAST(sum(CASE WHEN lag = 10 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm10,
+        CAST(sum(CASE WHEN lag = 10 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm10,
         sum(CASE WHEN lag = 10 THEN sms_cnt END) AS sms_cnt_tm10,
-        sum(CASE WHEN lag = 9 THEN data_mb END) AS data_mb_tm9,
-        sum(CASE WHEN lag = 9 THEN voice_min END) AS voice_min_tm9,
+        CAST(sum(CASE WHEN lag = 9 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm9,
+        CAST(sum(CASE WHEN lag = 9 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm9,
         sum(CASE WHEN lag = 9 THEN sms_cnt END) AS sms_cnt_tm9,
-        sum(CASE WHEN lag = 8 THEN data_mb END) AS data_mb_tm8,
-        sum(CASE WHEN lag = 8 THEN voice_min END) AS voice_min_tm8,
+        CAST(sum(CASE WHEN lag = 8 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm8,
+        CAST(sum(CASE WHEN lag = 8 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm8,
         sum(CASE WHEN lag = 8 THEN sms_cnt END) AS sms_cnt_tm8,
-        sum(CASE WHEN lag = 7 THEN data_mb END) AS data_mb_tm7,
-        sum(CASE WHEN lag = 7 THEN voice_min END) AS voice_min_tm7,
+        CAST(sum(CASE WHEN lag = 7 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm7,
+        CAST(sum(CASE WHEN lag = 7 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm7,
         sum(CASE WHEN lag = 7 THEN sms_cnt END) AS sms_cnt_tm7,
-        sum(CASE WHEN lag = 6 THEN data_mb END) AS data_mb_tm6,
-        sum(CASE WHEN lag = 6 THEN voice_min END) AS voice_min_tm6,
+        CAST(sum(CASE WHEN lag = 6 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm6,
+        CAST(sum(CASE WHEN lag = 6 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm6,
         sum(CASE WHEN lag = 6 THEN sms_cnt END) AS sms_cnt_tm6,
-        sum(CASE WHEN lag = 5 THEN data_mb END) AS data_mb_tm5,
-        sum(CASE WHEN lag = 5 THEN voice_min END) AS voice_min_tm5,
+        CAST(sum(CASE WHEN lag = 5 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm5,
+        CAST(sum(CASE WHEN lag = 5 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm5,
         sum(CASE WHEN lag = 5 THEN sms_cnt END) AS sms_cnt_tm5,
-        sum(CASE WHEN lag = 4 THEN data_mb END) AS data_mb_tm4,
-        sum(CASE WHEN lag = 4 THEN voice_min END) AS voice_min_tm4,
+        CAST(sum(CASE WHEN lag = 4 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm4,
+        CAST(sum(CASE WHEN lag = 4 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm4,
         sum(CASE WHEN lag = 4 THEN sms_cnt END) AS sms_cnt_tm4,
-        sum(CASE WHEN lag = 3 THEN data_mb END) AS data_mb_tm3,
-        sum(CASE WHEN lag = 3 THEN voice_min END) AS voice_min_tm3,
+        CAST(sum(CASE WHEN lag = 3 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm3,
+        CAST(sum(CASE WHEN lag = 3 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm3,
         sum(CASE WHEN lag = 3 THEN sms_cnt END) AS sms_cnt_tm3,
-        sum(CASE WHEN lag = 2 THEN data_mb END) AS data_mb_tm2,
-        sum(CASE WHEN lag = 2 THEN voice_min END) AS voice_min_tm2,
+        CAST(sum(CASE WHEN lag = 2 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm2,
+        CAST(sum(CASE WHEN lag = 2 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm2,
         sum(CASE WHEN lag = 2 THEN sms_cnt END) AS sms_cnt_tm2,
-        sum(CASE WHEN lag = 1 THEN data_mb END) AS data_mb_tm1,
-        sum(CASE WHEN lag = 1 THEN voice_min END) AS voice_min_tm1,
+        CAST(sum(CASE WHEN lag = 1 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm1,
+        CAST(sum(CASE WHEN lag = 1 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm1,
         sum(CASE WHEN lag = 1 THEN sms_cnt END) AS sms_cnt_tm1,
-        sum(CASE WHEN lag = 0 THEN data_mb END) AS data_mb_tm0,
-        sum(CASE WHEN lag = 0 THEN voice_min END) AS voice_min_tm0,
+        CAST(sum(CASE WHEN lag = 0 THEN CAST(data_mb AS DECIMAL(38,9)) END) AS DOUBLE) AS data_mb_tm0,
+        CAST(sum(CASE WHEN lag = 0 THEN CAST(voice_min AS DECIMAL(38,9)) END) AS DOUBLE) AS voice_min_tm0,
         sum(CASE WHEN lag = 0 THEN sms_cnt END) AS sms_cnt_tm0
     FROM lagged
     WHERE lag BETWEEN 0 AND 89
