@@ -158,6 +158,21 @@ class TrendColumns:
             return self.sum_of_squares(m, [self.y(m, k) for k in lags], 1)
         raise ValueError(kind)
 
+    def velo_m_parts(self, m: str, j: int) -> tuple[Column, int]:
+        """Numerator and integer denominator of ``velo_m``: for exact measures
+        the numerator is a whole number, so averages over many rows can sum
+        numerators exactly and divide once."""
+        return self.numerator(m, j), c(self.W) * self._unit(m)
+
+    def accel_m_parts(self, m: str) -> tuple[Column, int]:
+        if self.K < 2:
+            return F.lit(0).cast("long"), 1
+        return self._accel_numerator(m), c(self.W) * c(self.K) * self._unit(m)
+
+    def _unit(self, m: str) -> int:
+        s = self.scale[m]
+        return 1 if s is None else 10**s
+
     # ---- acceleration ---------------------------------------------------
 
     def _accel_numerator(self, m: str) -> Column:
@@ -241,6 +256,12 @@ class TrendColumns:
         return F.array(*pts)
 
 
+def mean_of(num: Column, den: int) -> Column:
+    """Aggregate: the mean of ``num / den`` over the group, with one rounding
+    when ``num`` is a whole number."""
+    return F.sum(num).cast("double") / (F.count(F.lit(1)) * F.lit(float(den)))
+
+
 def _add(terms: list[Column]) -> Column:
     out = terms[0]
     for t in terms[1:]:

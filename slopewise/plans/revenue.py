@@ -23,7 +23,7 @@ from slopewise.functions import dates
 from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import one_per_key
-from slopewise.operators.trend import TrendColumns, measure_types, trend_features
+from slopewise.operators.trend import TrendColumns, mean_of, measure_types, trend_features
 from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, revenue_rows
 from slopewise.sources.tables import read_table
 from slopewise.spec import TrendSpec
@@ -284,16 +284,16 @@ def segment_trend_summary(spark: SparkSession, tables_dir: str, anchor=None, spe
     """Mean newest-window velocity and acceleration of total revenue per
     subscription, by snapshot, segment and plan type."""
     lags, cols = _total_trend(spark, tables_dir, spec, anchor, keys=("crm_subscription_id",))
-    per_sub = lags.select("crm_subscription_id", "month_id", cols.velo_m(TOTAL, 0).alias("v"),
-                          cols.accel_m(TOTAL).alias("a"))
+    (v, v_den), (a, a_den) = cols.velo_m_parts(TOTAL, 0), cols.accel_m_parts(TOTAL)
+    per_sub = lags.select("crm_subscription_id", "month_id", v.alias("v"), a.alias("a"))
     subs = read_table(spark, tables_dir, "subscriptions").select("crm_subscription_id", "segment", "plan_code")
     plans = read_table(spark, tables_dir, "plans").select(
         "plan_code", F.lower(F.trim(F.col("plan_type"))).alias("plan_type"))
     joined = per_sub.join(subs, "crm_subscription_id", "left").join(plans, "plan_code", "left")
     return joined.groupBy("month_id", "segment", "plan_type").agg(
         F.count(F.lit(1)).alias("subscriptions"),
-        F.avg("v").alias("avg_velo_m_wm0"),
-        F.avg("a").alias("avg_accel_m"),
+        mean_of(F.col("v"), v_den).alias("avg_velo_m_wm0"),
+        mean_of(F.col("a"), a_den).alias("avg_accel_m"),
     )
 
 
@@ -315,12 +315,19 @@ def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None,
     """Mean and population standard deviation of newest-window velocity and of
     acceleration per snapshot and measure."""
     lags, cols = _trend(spark, tables_dir, spec, anchor)
-    feats = lags.select("month_id", *[cols.velo_m(m, 0).alias(f"v_{m}") for m in REVENUE_MEASURES],
-                        *[cols.accel_m(m).alias(f"a_{m}") for m in REVENUE_MEASURES])
+    parts = {m: (cols.velo_m_parts(m, 0), cols.accel_m_parts(m)) for m in REVENUE_MEASURES}
+    feats = lags.select(
+        "month_id",
+        *[cols.velo_m(m, 0).alias(f"v_{m}") for m in REVENUE_MEASURES],
+        *[cols.accel_m(m).alias(f"a_{m}") for m in REVENUE_MEASURES],
+        *[parts[m][0][0].alias(f"nv_{m}") for m in REVENUE_MEASURES],
+        *[parts[m][1][0].alias(f"na_{m}") for m in REVENUE_MEASURES],
+    )
     stats = []
     for m in REVENUE_MEASURES:
-        stats += [F.avg(f"v_{m}").alias(f"mv_{m}"), F.stddev_pop(f"v_{m}").alias(f"sv_{m}"),
-                  F.avg(f"a_{m}").alias(f"ma_{m}"), F.stddev_pop(f"a_{m}").alias(f"sa_{m}")]
+        (_, v_den), (_, a_den) = parts[m]
+        stats += [mean_of(F.col(f"nv_{m}"), v_den).alias(f"mv_{m}"), F.stddev_pop(f"v_{m}").alias(f"sv_{m}"),
+                  mean_of(F.col(f"na_{m}"), a_den).alias(f"ma_{m}"), F.stddev_pop(f"a_{m}").alias(f"sa_{m}")]
     wide = feats.groupBy("month_id").agg(*stats)
     rows = F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"mv_{m}").alias("mean_velo_m_wm0"),
