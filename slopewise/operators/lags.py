@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slopewise.functions.names import col
 from slopewise.operators import periods as P
 
 
@@ -67,24 +68,32 @@ def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
 
 def lag_aggregates(
     measures: Sequence[str], feature_range: int, how: str = "sum", presence: bool = False,
-    types: dict[str, T.DataType] | None = None,
+    types: dict[str, T.DataType] | None = None, order_by: Column | None = None,
 ) -> list[Column]:
     """One conditional aggregate per measure and lag, oldest lag first.
 
     ``sum`` gives NULL where the entity has no row at that lag or only NULL
-    values, so absence stays visible until a zero fill. With ``presence`` a
-    ``lag_mask`` column gets bit k set when any row sits at lag k.
+    values, so absence stays visible until a zero fill. ``first`` takes the
+    value of the row that is first by ``order_by`` at that lag, even when
+    that value is NULL; ``max`` and ``min`` are also available. With
+    ``presence`` a ``lag_mask`` column gets bit k set when any row sits at
+    lag k.
     """
     out = []
     for k in range(feature_range - 1, -1, -1):
         at_k = F.col("lag") == k
         for m in measures:
             if how == "sum":
-                agg = value_sum(F.when(at_k, F.col(m)), (types or {}).get(m))
+                agg = value_sum(F.when(at_k, col(m)), (types or {}).get(m))
+            elif how == "first":
+                if order_by is None:
+                    raise ValueError("an ordered first needs order_by")
+                # The lag test sits on the ordering key, so rows of other lags never win.
+                agg = F.min_by(col(m), F.when(at_k, order_by))
             elif how == "max":
-                agg = F.max(F.when(at_k, F.col(m)))
+                agg = F.max(F.when(at_k, col(m)))
             elif how == "min":
-                agg = F.min(F.when(at_k, F.col(m)))
+                agg = F.min(F.when(at_k, col(m)))
             else:
                 raise ValueError(f"unsupported lag aggregate {how!r}")
             out.append(agg.alias(lag_name(m, k)))
@@ -105,6 +114,7 @@ def lag_table(
     tag: str | None = "month_id",
     how: str = "sum",
     presence: bool = False,
+    order_by: Column | None = None,
 ) -> DataFrame:
     """Keys, the snapshot tag (``month_id``), then ``<measure>_tm<k>``.
 
@@ -113,7 +123,7 @@ def lag_table(
     (for instance one per subscription and period); they are summed per lag.
     """
     fanned = fan_out(rows, period, anchors, feature_range, mode, date_column)
-    return lags_from_fanned(fanned, keys, measures, anchors, feature_range, tag, how, presence)
+    return lags_from_fanned(fanned, keys, measures, anchors, feature_range, tag, how, presence, order_by)
 
 
 def lags_from_fanned(
@@ -125,17 +135,18 @@ def lags_from_fanned(
     tag: str | None = "month_id",
     how: str = "sum",
     presence: bool = False,
+    order_by: Column | None = None,
 ) -> DataFrame:
     """The aggregation half of :func:`lag_table`, for rows that already carry
     ``snapshot`` and ``lag``."""
     types = {m: fanned.schema[m].dataType for m in measures}
-    grouped = fanned.groupBy(*keys, "snapshot").agg(
-        *lag_aggregates(measures, feature_range, how, presence, types)
+    grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
+        *lag_aggregates(measures, feature_range, how, presence, types, order_by)
     )
-    cols = [F.col(k) for k in keys]
+    cols = [col(k) for k in keys]
     if tag:
         cols.append(P.snapshot_tag(anchors).alias(tag))
-    cols += [F.col(c) for c in lag_names(measures, feature_range)]
+    cols += [col(c) for c in lag_names(measures, feature_range)]
     if presence:
         cols.append(F.col("lag_mask"))
     return grouped.select(*cols)
@@ -147,7 +158,7 @@ def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     fills = {}
     for c in columns:
         dtype = df.schema[c].dataType
-        value = F.col(c)
+        value = col(c)
         if isinstance(dtype, (T.DoubleType, T.FloatType)):
             value = F.nanvl(value, F.lit(0.0).cast(dtype))
         fills[c] = F.coalesce(value, F.lit(0).cast(dtype))
@@ -157,13 +168,13 @@ def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def lags_as_arrays(df: DataFrame, keys: Sequence[str], measures: Sequence[str], feature_range: int) -> DataFrame:
     """Replace the wide lag columns by one array per measure, oldest first:
     element i holds lag ``feature_range-1-i``."""
-    return df.select(*[F.col(k) for k in keys], *lag_arrays(measures, feature_range))
+    return df.select(*[col(k) for k in keys], *lag_arrays(measures, feature_range))
 
 
 def lag_arrays(measures: Sequence[str], feature_range: int) -> list[Column]:
     """One ``<measure>_lags`` array per measure, oldest lag first."""
     return [
-        F.array(*[F.col(lag_name(m, k)) for k in range(feature_range - 1, -1, -1)]).alias(f"{m}_lags")
+        F.array(*[col(lag_name(m, k)) for k in range(feature_range - 1, -1, -1)]).alias(f"{m}_lags")
         for m in measures
     ]
 
@@ -181,12 +192,12 @@ def lag_long(
     """Long form: keys, ``month_id``, ``measure``, ``lag``, ``value``; one row
     per snapshot, entity, measure and lag at which the entity has a row."""
     fanned = fan_out(rows, period, anchors, feature_range, mode, date_column)
-    per_lag = fanned.groupBy(*keys, "snapshot", "lag").agg(
-        *[value_sum(F.col(m), fanned.schema[m].dataType).alias(m) for m in measures])
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
+    per_lag = fanned.groupBy(*[col(k) for k in keys], "snapshot", "lag").agg(
+        *[value_sum(col(m), fanned.schema[m].dataType).alias(m) for m in measures])
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), col(m).alias("value")) for m in measures])
     return per_lag.select(
-        *[F.col(k) for k in keys],
+        *[col(k) for k in keys],
         P.snapshot_tag(anchors).alias("month_id"),
         F.inline(pairs),
         F.col("lag"),
-    ).select(*keys, "month_id", "measure", "lag", "value")
+    ).select(*[col(k) for k in keys], "month_id", "measure", "lag", "value")

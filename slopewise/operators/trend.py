@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopewise.functions.fits import c, position_weights, twice_mean_x, window_x
+from slopewise.functions.names import col
 from slopewise.operators.lags import lag_name
 from slopewise.spec import TrendSpec
 
@@ -38,7 +39,7 @@ def _exact_scale(dtype: T.DataType) -> int | None:
         return 0
     if isinstance(dtype, T.NumericType):
         return None
-    raise TypeError(f"trend features need numeric measures, got {dtype.simpleString()}")
+    raise ValueError(f"trend features need numeric measures, got {dtype.simpleString()}")
 
 
 class TrendColumns:
@@ -59,7 +60,7 @@ class TrendColumns:
         self.spec = spec
         self.measures = list(measures)
         self.scale = {m: _exact_scale(types[m]) for m in self.measures}
-        self._value = value or (lambda m, k: F.col(lag_name(m, k)))
+        self._value = value or (lambda m, k: col(lag_name(m, k)))
         self.K = spec.num_windows
         self.W = spec.window_size
         self.R = spec.feature_range
@@ -127,10 +128,10 @@ class TrendColumns:
         return df.select("*", *[e.alias(n) for n, e in stats.items()])
 
     def numerator(self, m: str, j: int) -> Column:
-        return F.col(self._stat("n", m, j))
+        return col(self._stat("n", m, j))
 
     def window_sum(self, m: str, j: int) -> Column:
-        return F.col(self._stat("s", m, j))
+        return col(self._stat("s", m, j))
 
     # ---- velocity -------------------------------------------------------
 
@@ -284,4 +285,4 @@ def trend_features(lags: DataFrame, keys: Sequence[str], measures: Sequence[str]
     """Keys, the tag, then velo_m, velo_b, accel_m, accel_b from a wide lag table."""
     cols = TrendColumns(spec, measures, measure_types(lags, measures))
     head = list(keys) + ([tag] if tag else [])
-    return cols.with_window_stats(lags).select(*[F.col(k) for k in head], *cols.features())
+    return cols.with_window_stats(lags).select(*[col(k) for k in head], *cols.features())
