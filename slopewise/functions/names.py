@@ -12,4 +12,9 @@ from pyspark.sql import functions as F
 
 def col(name: str) -> Column:
     """Reference the column called exactly ``name``."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, for expression text."""
+    return "`" + name.replace("`", "``") + "`"

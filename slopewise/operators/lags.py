@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slopewise.functions.names import col
+from slopewise.functions.names import col, quoted
 from slopewise.operators import periods as P
 
 
@@ -66,6 +66,16 @@ def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
     return F.sum(c)
 
 
+def _lag_sum_sql(m: str, k: int, dtype: T.DataType | None) -> str:
+    """Text of ``value_sum`` over the rows at lag ``k`` (one parse on the JVM
+    instead of a chain of Python calls per cell)."""
+    v = quoted(m)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return (f"CAST(sum(CAST(CASE WHEN lag = {k} AND NOT isnan({v}) THEN {v} END AS DECIMAL(38,9))) AS DOUBLE)"
+                f" AS {quoted(lag_name(m, k))}")
+    return f"sum(CASE WHEN lag = {k} THEN {v} END) AS {quoted(lag_name(m, k))}"
+
+
 def lag_aggregates(
     measures: Sequence[str], feature_range: int, how: str = "sum", presence: bool = False,
     types: dict[str, T.DataType] | None = None, order_by: Column | None = None,
@@ -84,7 +94,7 @@ def lag_aggregates(
         at_k = F.col("lag") == k
         for m in measures:
             if how == "sum":
-                agg = value_sum(F.when(at_k, col(m)), (types or {}).get(m))
+                agg = F.expr(_lag_sum_sql(m, k, (types or {}).get(m)))
             elif how == "first":
                 if order_by is None:
                     raise ValueError("an ordered first needs order_by")
@@ -96,7 +106,7 @@ def lag_aggregates(
                 agg = F.min(F.when(at_k, col(m)))
             else:
                 raise ValueError(f"unsupported lag aggregate {how!r}")
-            out.append(agg.alias(lag_name(m, k)))
+            out.append(agg if how == "sum" else agg.alias(lag_name(m, k)))
     if presence:
         out.append(F.bit_or(F.expr("shiftleft(1L, lag)")).alias("lag_mask"))
     return out
@@ -140,9 +150,12 @@ def lags_from_fanned(
     """The aggregation half of :func:`lag_table`, for rows that already carry
     ``snapshot`` and ``lag``."""
     types = {m: fanned.schema[m].dataType for m in measures}
-    grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
-        *lag_aggregates(measures, feature_range, how, presence, types, order_by)
-    )
+    if how == "sum" and feature_range * len(measures) > WIDE_LAGS:
+        grouped = _pivot_lags(fanned, keys, measures, feature_range, presence, types)
+    else:
+        grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
+            *lag_aggregates(measures, feature_range, how, presence, types, order_by)
+        )
     cols = [col(k) for k in keys]
     if tag:
         cols.append(P.snapshot_tag(anchors).alias(tag))
@@ -152,6 +165,30 @@ def lags_from_fanned(
     return grouped.select(*cols)
 
 
+# Above this many lag cells per row, lags are pivoted in two phases instead of
+# one conditional aggregate per cell: a map-side buffer of hundreds of sums per
+# entity would not fit in memory for a task holding many entities.
+WIDE_LAGS = 96
+
+
+def _pivot_lags(fanned, keys, measures, feature_range, presence, types):
+    """Lags through Spark's pivot: first one sum per (entity, snapshot, lag),
+    then one row per (entity, snapshot) with a slot per lag."""
+    aggs = [value_sum(col(m), types[m]).alias(m) for m in measures]
+    if presence:
+        aggs.append(F.count(F.lit(1)).alias("_rows"))
+    wide = fanned.groupBy(*[col(k) for k in keys], "snapshot").pivot("lag", list(range(feature_range))).agg(*aggs)
+    out = [col(k) for k in keys] + [F.col("snapshot")]
+    out += [col(f"{k}_{m}").alias(lag_name(m, k)) for k in range(feature_range) for m in measures]
+    if presence:
+        bits = [F.when(col(f"{k}__rows").isNotNull(), F.lit(1 << k)).otherwise(F.lit(0)) for k in range(feature_range)]
+        mask = bits[0]
+        for b in bits[1:]:
+            mask = mask + b
+        out.append(mask.cast("long").alias("lag_mask"))
+    return wide.select(*out)
+
+
 def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set NULL (and NaN) cells of ``columns`` to zero; other columns, keys
     included, are left alone."""

@@ -3,25 +3,30 @@
 Velocity is the least-squares slope of a measure within each sliding window
 of lags; acceleration is the slope of those velocities across windows. All
 features of all measures are plain column arithmetic over one row, so they
-are computed in a single projection after the lag table's aggregation, with
-no further shuffle. See :mod:`slopewise.functions.fits` for the closed forms.
+are computed in projections after the lag table's aggregation, with no
+further shuffle. See :mod:`slopewise.functions.fits` for the closed forms.
 
 Decimal and integer measures are computed exactly in integer units (cents
 for money) and divided once at the end, so the only rounding is that final
 division. Floating measures are computed in double with the same formulas.
 Missing and NaN lags count as zero.
+
+The arithmetic is written as Spark SQL expression text, one string per
+output column, which Spark parses on the JVM side; a feature table has
+hundreds of such columns and building them node by node from Python would
+cost more than running the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopewise.functions.fits import c, position_weights, twice_mean_x, window_x
-from slopewise.functions.names import col
+from slopewise.functions.names import quoted
 from slopewise.operators.lags import lag_name
 from slopewise.spec import TrendSpec
 
@@ -42,72 +47,53 @@ def _exact_scale(dtype: T.DataType) -> int | None:
     raise ValueError(f"trend features need numeric measures, got {dtype.simpleString()}")
 
 
+def _add(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
+
+
 class TrendColumns:
-    """Builds feature columns for ``measures`` from lag values.
-
-    ``value(m, k)`` returns the raw (nullable) value of measure ``m`` at lag
-    ``k``; by default the wide lag column ``<m>_tm<k>``. ``types`` maps each
-    measure to the Spark type of its lag values.
-    """
-
-    def __init__(
-        self,
-        spec: TrendSpec,
-        measures: Sequence[str],
-        types: dict[str, T.DataType],
-        value: Callable[[str, int], Column] | None = None,
-    ):
+    """Builds feature columns for ``measures`` from wide lag columns
+    ``<m>_tm<k>``. ``types`` maps each measure to the Spark type of its lag
+    values. Methods ending in ``_sql`` return expression text; the others
+    return Columns."""
+
+    def __init__(self, spec: TrendSpec, measures: Sequence[str], types: dict[str, T.DataType]):
         self.spec = spec
         self.measures = list(measures)
         self.scale = {m: _exact_scale(types[m]) for m in self.measures}
-        self._value = value or (lambda m, k: col(lag_name(m, k)))
         self.K = spec.num_windows
         self.W = spec.window_size
         self.R = spec.feature_range
 
     # ---- values ---------------------------------------------------------
 
-    def y(self, m: str, k: int) -> Column:
-        """Zero-filled lag value: long units for exact measures, else double."""
-        raw = self._value(m, k)
-        s = self.scale[m]
-        if s is None:
-            return F.coalesce(F.nanvl(raw.cast("double"), F.lit(0.0)), F.lit(0.0))
-        units = raw if s == 0 else raw * F.lit(10**s)
-        return F.coalesce(units.cast("long"), F.lit(0).cast("long"))
-
-    def as_double(self, m: str, num: Column, den: int) -> Column:
-        """``num / den`` in double with a single rounding for exact measures."""
+    def y(self, m: str, k: int) -> str:
+        """Zero-filled lag value: whole units (bigint) for exact measures,
+        else double."""
+        raw = quoted(lag_name(m, k))
         s = self.scale[m]
         if s is None:
-            return num / F.lit(float(den)) if den != 1 else num
-        return num.cast("double") / F.lit(float(den * 10**s))
+            return f"coalesce(nanvl(CAST({raw} AS DOUBLE), 0D), 0D)"
+        units = raw if s == 0 else f"{raw} * {10**s}"
+        return f"coalesce(CAST({units} AS BIGINT), 0L)"
 
-    def sum_of_squares(self, m: str, terms: list[Column], den: int) -> Column:
-        """Sum of (t / den)^2 over ``terms``.
-
-        For exact measures the squares are added as whole numbers in decimal
-        and divided once, so the result is correctly rounded; floating
-        measures square and add in double.
-        """
+    def as_double(self, m: str, num: str, den: int) -> str:
+        """``num / den`` in double, with a single rounding for exact measures."""
         s = self.scale[m]
         if s is None:
-            return _add([(t / F.lit(float(den))) * (t / F.lit(float(den))) for t in terms])
-        wide = T.DecimalType(38, 0)
-        total = _add([t.cast(wide) * t.cast(wide) for t in terms])
-        scale = F.lit(den * den * 10 ** (2 * s)).cast(wide)
-        return (total / scale).cast("double")
+            return f"({num}) / {float(den)!r}D" if den != 1 else f"({num})"
+        return f"CAST({num} AS DOUBLE) / {float(den * 10**s)!r}D"
 
-    def y_double(self, m: str, k: int) -> Column:
+    def y_double(self, m: str, k: int) -> str:
         return self.as_double(m, self.y(m, k), 1)
 
-    def numerator_expr(self, m: str, j: int) -> Column:
+    def numerator_expr(self, m: str, j: int) -> str:
         """N_j = sum of (W-1-2i) * y over window j, from the lag values."""
         lags = self.spec.window_lags(j)
-        terms = [self.y(m, k) * F.lit(w) for k, w in zip(lags, position_weights(self.W)) if w != 0]
-        return _add(terms) if terms else F.lit(0).cast("long")
+        terms = [f"{self.y(m, k)} * {w}" for k, w in zip(lags, position_weights(self.W)) if w != 0]
+        return _add(terms) if terms else "0L"
 
-    def window_sum_expr(self, m: str, j: int) -> Column:
+    def window_sum_expr(self, m: str, j: int) -> str:
         return _add([self.y(m, k) for k in self.spec.window_lags(j)])
 
     def _stat(self, kind: str, m: str, j: int) -> str:
@@ -120,55 +106,69 @@ class TrendColumns:
         projection keeps each expression small and evaluates each value once
         per row; the features then read the helper columns.
         """
-        stats = {}
+        stats = []
         for m in self.measures:
             for j in range(self.K):
-                stats[self._stat("n", m, j)] = self.numerator_expr(m, j)
-                stats[self._stat("s", m, j)] = self.window_sum_expr(m, j)
-        return df.select("*", *[e.alias(n) for n, e in stats.items()])
+                stats.append(f"{self.numerator_expr(m, j)} AS {self._stat('n', m, j)}")
+                stats.append(f"{self.window_sum_expr(m, j)} AS {self._stat('s', m, j)}")
+        return df.selectExpr("*", *stats)
 
-    def numerator(self, m: str, j: int) -> Column:
-        return col(self._stat("n", m, j))
+    def numerator(self, m: str, j: int) -> str:
+        return self._stat("n", m, j)
 
-    def window_sum(self, m: str, j: int) -> Column:
-        return col(self._stat("s", m, j))
+    def window_sum(self, m: str, j: int) -> str:
+        return self._stat("s", m, j)
 
     # ---- velocity -------------------------------------------------------
 
-    def velo_m(self, m: str, j: int) -> Column:
+    def velo_m_sql(self, m: str, j: int) -> str:
         return self.as_double(m, self.numerator(m, j), c(self.W))
 
-    def velo_b(self, m: str, j: int) -> Column:
+    def velo_b_sql(self, m: str, j: int) -> str:
         W, cw = self.W, c(self.W)
         X = twice_mean_x(self.R, j * self.spec.stride_size, W)
-        num = self.window_sum(m, j) * F.lit(2 * cw) - self.numerator(m, j) * F.lit(W * X)
+        num = f"({self.window_sum(m, j)} * {2 * cw} - {self.numerator(m, j)} * {W * X})"
         return self.as_double(m, num, 2 * W * cw)
 
-    def velocity_sum(self, kind: str, m: str, j: int) -> Column:
+    def velocity_sum_sql(self, kind: str, m: str, j: int) -> str:
         lags = self.spec.window_lags(j)
         xs = window_x(self.R, lags)
         if kind == "x":
-            return F.lit(sum(xs)).cast("long")
+            return f"{sum(xs)}L"
         if kind == "x2":
-            return F.lit(sum(x * x for x in xs)).cast("long")
+            return f"{sum(x * x for x in xs)}L"
         if kind == "y":
             return self.as_double(m, self.window_sum(m, j), 1)
         if kind == "xy":
-            return self.as_double(m, _add([self.y(m, k) * F.lit(x) for k, x in zip(lags, xs)]), 1)
+            return self.as_double(m, _add([f"{self.y(m, k)} * {x}" for k, x in zip(lags, xs)]), 1)
         if kind == "y2":
             return self.sum_of_squares(m, [self.y(m, k) for k in lags], 1)
         raise ValueError(kind)
 
+    def sum_of_squares(self, m: str, terms: list[str], den: int) -> str:
+        """Sum of (t / den)^2 over ``terms``.
+
+        For exact measures the squares are added as whole numbers in decimal
+        and divided once, so the result is correctly rounded; floating
+        measures square and add in double.
+        """
+        s = self.scale[m]
+        if s is None:
+            d = f"{float(den)!r}D"
+            return _add([f"(({t}) / {d}) * (({t}) / {d})" for t in terms])
+        total = _add([f"CAST({t} AS DECIMAL(38,0)) * CAST({t} AS DECIMAL(38,0))" for t in terms])
+        return f"CAST({total} / CAST({den * den * 10 ** (2 * s)} AS DECIMAL(38,0)) AS DOUBLE)"
+
     def velo_m_parts(self, m: str, j: int) -> tuple[Column, int]:
         """Numerator and integer denominator of ``velo_m``: for exact measures
         the numerator is a whole number, so averages over many rows can sum
         numerators exactly and divide once."""
-        return self.numerator(m, j), c(self.W) * self._unit(m)
+        return F.col(self.numerator(m, j)), c(self.W) * self._unit(m)
 
     def accel_m_parts(self, m: str) -> tuple[Column, int]:
         if self.K < 2:
             return F.lit(0).cast("long"), 1
-        return self._accel_numerator(m), c(self.W) * c(self.K) * self._unit(m)
+        return F.expr(self._accel_numerator(m)), c(self.W) * c(self.K) * self._unit(m)
 
     def _unit(self, m: str) -> int:
         s = self.scale[m]
@@ -176,69 +176,96 @@ class TrendColumns:
 
     # ---- acceleration ---------------------------------------------------
 
-    def _accel_numerator(self, m: str) -> Column:
-        terms = [self.numerator(m, j) * F.lit(w) for j, w in enumerate(position_weights(self.K)) if w != 0]
-        return _add(terms)
+    def _accel_numerator(self, m: str) -> str:
+        return _add([f"{self.numerator(m, j)} * {w}" for j, w in enumerate(position_weights(self.K)) if w != 0])
 
-    def accel_m(self, m: str) -> Column:
+    def accel_m_sql(self, m: str) -> str:
         if self.K < 2:
-            return F.lit(0.0)
+            return "0D"
         return self.as_double(m, self._accel_numerator(m), c(self.W) * c(self.K))
 
-    def accel_b(self, m: str) -> Column:
+    def accel_b_sql(self, m: str) -> str:
         K, cw, ck = self.K, c(self.W), c(self.K)
         if K < 2:
-            return F.lit(None).cast("double")
+            return "CAST(NULL AS DOUBLE)"
         total = _add([self.numerator(m, j) for j in range(K)])
-        num = total * F.lit(2 * ck) - self._accel_numerator(m) * F.lit(K * (K + 1))
+        num = f"({total} * {2 * ck} - {self._accel_numerator(m)} * {K * (K + 1)})"
         return self.as_double(m, num, 2 * K * cw * ck)
 
-    def accel_sum(self, kind: str, m: str) -> Column:
+    def accel_sum_sql(self, kind: str, m: str) -> str:
         K, cw = self.K, c(self.W)
         if kind == "x":
-            return F.lit(K * (K + 1) // 2).cast("long")
+            return f"{K * (K + 1) // 2}L"
         if kind == "x2":
-            return F.lit(K * (K + 1) * (2 * K + 1) // 6).cast("long")
+            return f"{K * (K + 1) * (2 * K + 1) // 6}L"
         if kind == "y":
             return self.as_double(m, _add([self.numerator(m, j) for j in range(K)]), cw)
         if kind == "xy":
-            return self.as_double(m, _add([self.numerator(m, j) * F.lit(K - j) for j in range(K)]), cw)
+            return self.as_double(m, _add([f"{self.numerator(m, j)} * {K - j}" for j in range(K)]), cw)
         if kind == "y2":
             return self.sum_of_squares(m, [self.numerator(m, j) for j in range(K)], cw)
         raise ValueError(kind)
 
-    # ---- named column lists ---------------------------------------------
+    # ---- named columns --------------------------------------------------
 
-    def family(self, name: str) -> list[Column]:
-        """Columns of one output family, by measure then window, named as the
-        feature table names them."""
+    def velo_m(self, m: str, j: int) -> Column:
+        return F.expr(self.velo_m_sql(m, j))
+
+    def velo_b(self, m: str, j: int) -> Column:
+        return F.expr(self.velo_b_sql(m, j))
+
+    def accel_m(self, m: str) -> Column:
+        return F.expr(self.accel_m_sql(m))
+
+    def accel_b(self, m: str) -> Column:
+        return F.expr(self.accel_b_sql(m))
+
+    def family_sql(self, name: str) -> list[str]:
+        """``expr AS name`` texts of one output family, by measure then window."""
+        lab = self.spec.label
         if name == "velo_m":
-            return [self.velo_m(m, j).alias(f"velo_m_window_{m}_wm{self.spec.label(j)}")
+            return [f"{self.velo_m_sql(m, j)} AS {quoted(f'velo_m_window_{m}_wm{lab(j)}')}"
                     for m in self.measures for j in range(self.K)]
         if name == "velo_b":
-            return [self.velo_b(m, j).alias(f"velo_b_window_{m}_wm{self.spec.label(j)}")
+            return [f"{self.velo_b_sql(m, j)} AS {quoted(f'velo_b_window_{m}_wm{lab(j)}')}"
                     for m in self.measures for j in range(self.K)]
         if name == "accel_m":
-            return [self.accel_m(m).alias(f"accel_m_window_{m}") for m in self.measures]
+            return [f"{self.accel_m_sql(m)} AS {quoted(f'accel_m_window_{m}')}" for m in self.measures]
         if name == "accel_b":
-            return [self.accel_b(m).alias(f"accel_b_window_{m}") for m in self.measures]
+            return [f"{self.accel_b_sql(m)} AS {quoted(f'accel_b_window_{m}')}" for m in self.measures]
         raise ValueError(name)
 
-    def velocity_sums(self, kind: str) -> list[Column]:
-        return [self.velocity_sum(kind, m, j).alias(f"sumv_{kind}_window_{m}_pm{self.spec.label(j)}")
+    def family(self, name: str) -> list[Column]:
+        return [F.expr(e) for e in self.family_sql(name)]
+
+    def velocity_sums_sql(self, kind: str) -> list[str]:
+        return [f"{self.velocity_sum_sql(kind, m, j)} AS {quoted(f'sumv_{kind}_window_{m}_pm{self.spec.label(j)}')}"
                 for m in self.measures for j in range(self.K)]
 
+    def accel_sums_sql(self, kind: str) -> list[str]:
+        return [f"{self.accel_sum_sql(kind, m)} AS {quoted(f'suma_{kind}_window_{m}')}" for m in self.measures]
+
+    def velocity_sums(self, kind: str) -> list[Column]:
+        return [F.expr(e) for e in self.velocity_sums_sql(kind)]
+
     def accel_sums(self, kind: str) -> list[Column]:
-        return [self.accel_sum(kind, m).alias(f"suma_{kind}_window_{m}") for m in self.measures]
+        return [F.expr(e) for e in self.accel_sums_sql(kind)]
 
-    def velocity_arrays(self, name: str) -> list[Column]:
+    def velocity_arrays_sql(self, name: str) -> list[str]:
         """``velo_m`` or ``velo_b`` as one array per measure, element j = window j."""
-        fn = self.velo_m if name == "velo_m" else self.velo_b
-        return [F.array(*[fn(m, j) for j in range(self.K)]).alias(f"{name}_window_{m}") for m in self.measures]
+        fn = self.velo_m_sql if name == "velo_m" else self.velo_b_sql
+        return [f"array({', '.join(fn(m, j) for j in range(self.K))}) AS {quoted(f'{name}_window_{m}')}"
+                for m in self.measures]
 
-    def features(self) -> list[Column]:
+    def velocity_arrays(self, name: str) -> list[Column]:
+        return [F.expr(e) for e in self.velocity_arrays_sql(name)]
+
+    def features_sql(self) -> list[str]:
         """velo_m, velo_b, accel_m, accel_b; each by measure then window."""
-        return [col for f in FAMILIES for col in self.family(f)]
+        return [e for f in FAMILIES for e in self.family_sql(f)]
+
+    def features(self) -> list[Column]:
+        return [F.expr(e) for e in self.features_sql()]
 
     def window_points(self) -> Column:
         """Array of (measure, window, lag, x, y) for every point of every window,
@@ -247,14 +274,9 @@ class TrendColumns:
         for m in self.measures:
             for j in range(self.K):
                 for k in self.spec.window_lags(j):
-                    pts.append(F.struct(
-                        F.lit(m).alias("measure"),
-                        F.lit(j).alias("window"),
-                        F.lit(k).alias("lag"),
-                        F.lit(self.R - k).alias("x"),
-                        self.y_double(m, k).alias("y"),
-                    ))
-        return F.array(*pts)
+                    pts.append(f"named_struct('measure', '{m}', 'window', {j}, 'lag', {k}, 'x', {self.R - k}, "
+                               f"'y', {self.y_double(m, k)})")
+        return F.expr(f"array({', '.join(pts)})")
 
 
 def mean_of(num: Column, den: int) -> Column:
@@ -263,20 +285,13 @@ def mean_of(num: Column, den: int) -> Column:
     return F.sum(num).cast("double") / (F.count(F.lit(1)) * F.lit(float(den)))
 
 
-def _add(terms: list[Column]) -> Column:
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
-
-
-def measure_types(df: DataFrame, measures: Sequence[str], feature_range: int | None = None) -> dict[str, T.DataType]:
+def measure_types(df: DataFrame, measures: Sequence[str]) -> dict[str, T.DataType]:
     """Types of each measure's lag values, read from ``<m>_tm0`` when present."""
     names = set(df.columns)
     out = {}
     for m in measures:
-        col = lag_name(m, 0) if lag_name(m, 0) in names else m
-        out[m] = df.schema[col].dataType
+        name = lag_name(m, 0) if lag_name(m, 0) in names else m
+        out[m] = df.schema[name].dataType
     return out
 
 
@@ -284,5 +299,5 @@ def trend_features(lags: DataFrame, keys: Sequence[str], measures: Sequence[str]
                    tag: str | None = "month_id") -> DataFrame:
     """Keys, the tag, then velo_m, velo_b, accel_m, accel_b from a wide lag table."""
     cols = TrendColumns(spec, measures, measure_types(lags, measures))
-    head = list(keys) + ([tag] if tag else [])
-    return cols.with_window_stats(lags).select(*[col(k) for k in head], *cols.features())
+    head = [quoted(k) for k in (*keys, *([tag] if tag else []))]
+    return cols.with_window_stats(lags).selectExpr(*head, *cols.features_sql())
