@@ -156,13 +156,14 @@ def lags_from_fanned(
         grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
             *lag_aggregates(measures, feature_range, how, presence, types, order_by)
         )
-    cols = [col(k) for k in keys]
+    cols = [quoted(k) for k in keys]
     if tag:
-        cols.append(P.snapshot_tag(anchors).alias(tag))
-    cols += [col(c) for c in lag_names(measures, feature_range)]
+        tags = ", ".join(f"'{a.isoformat()}'" for a in anchors)
+        cols.append(f"element_at(array({tags}), snapshot + 1) AS {quoted(tag)}")
+    cols += [quoted(c) for c in lag_names(measures, feature_range)]
     if presence:
-        cols.append(F.col("lag_mask"))
-    return grouped.select(*cols)
+        cols.append("lag_mask")
+    return grouped.selectExpr(*cols)
 
 
 # Above this many lag cells per row, lags are pivoted in two phases instead of
@@ -178,28 +179,28 @@ def _pivot_lags(fanned, keys, measures, feature_range, presence, types):
     if presence:
         aggs.append(F.count(F.lit(1)).alias("_rows"))
     wide = fanned.groupBy(*[col(k) for k in keys], "snapshot").pivot("lag", list(range(feature_range))).agg(*aggs)
-    out = [col(k) for k in keys] + [F.col("snapshot")]
-    out += [col(f"{k}_{m}").alias(lag_name(m, k)) for k in range(feature_range) for m in measures]
+    out = [quoted(k) for k in keys] + ["snapshot"]
+    out += [f"{quoted(f'{k}_{m}')} AS {quoted(lag_name(m, k))}" for k in range(feature_range) for m in measures]
     if presence:
-        bits = [F.when(col(f"{k}__rows").isNotNull(), F.lit(1 << k)).otherwise(F.lit(0)) for k in range(feature_range)]
-        mask = bits[0]
-        for b in bits[1:]:
-            mask = mask + b
-        out.append(mask.cast("long").alias("lag_mask"))
-    return wide.select(*out)
+        bits = " + ".join(f"(CASE WHEN `{k}__rows` IS NULL THEN 0L ELSE {1 << k}L END)" for k in range(feature_range))
+        out.append(f"{bits} AS lag_mask")
+    return wide.selectExpr(*out)
 
 
 def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set NULL (and NaN) cells of ``columns`` to zero; other columns, keys
     included, are left alone."""
-    fills = {}
-    for c in columns:
-        dtype = df.schema[c].dataType
-        value = col(c)
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            value = F.nanvl(value, F.lit(0.0).cast(dtype))
-        fills[c] = F.coalesce(value, F.lit(0).cast(dtype))
-    return df.withColumns(fills)
+    fill = set(columns)
+    out = []
+    for f in df.schema.fields:
+        name = quoted(f.name)
+        if f.name not in fill:
+            out.append(name)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            out.append(f"coalesce(nanvl({name}, 0D), 0D) AS {name}")
+        else:
+            out.append(f"coalesce({name}, CAST(0 AS {f.dataType.simpleString()})) AS {name}")
+    return df.selectExpr(*out)
 
 
 def lags_as_arrays(df: DataFrame, keys: Sequence[str], measures: Sequence[str], feature_range: int) -> DataFrame:
@@ -211,7 +212,8 @@ def lags_as_arrays(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
 def lag_arrays(measures: Sequence[str], feature_range: int) -> list[Column]:
     """One ``<measure>_lags`` array per measure, oldest lag first."""
     return [
-        F.array(*[col(lag_name(m, k)) for k in range(feature_range - 1, -1, -1)]).alias(f"{m}_lags")
+        F.expr(f"array({', '.join(quoted(lag_name(m, k)) for k in range(feature_range - 1, -1, -1))})"
+               f" AS {quoted(m + '_lags')}")
         for m in measures
     ]
 
