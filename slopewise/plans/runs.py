@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,28 +151,37 @@ def run_features(spark: SparkSession, tables_dir: str, source: str, date_column:
     return trend_features(lags, keys, measures, spec)
 
 
-def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_request(spark: SparkSession, tables_dir: str, request, out: str) -> tuple[int, str, str]:
+    """Write one valid request's features unless a finished write exists."""
+    spec = TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
+                     request["start_period"], request["num_snapshots"])
+    path = os.path.join(out, f"run_id={request['run_id']}")
+    if not sinks.is_complete(spark, path):
+        feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
+                             list(request["key_columns"]), spec, request["scoring_day"])
+        sinks.write_partitions(feats, path, ["month_id"])
+        sinks.mark_complete(spark, path)
+    return request["run_id"], request["source_table"], path
+
+
+def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       parallel: int = 4) -> DataFrame:
     """Run every valid request and write its feature table under
     ``<output>/run_id=<id>/``, partitioned by ``month_id``.
 
-    Finished runs carry a marker and are skipped when the batch is started
-    again, so a batch stopped half way resumes where it left off. Returns one
-    row per valid run with its output folder and row count.
+    Requests are independent Spark jobs, so up to ``parallel`` of them are
+    submitted at once and share the cluster. A finished write leaves a
+    marker; finished runs are skipped when the batch is started again,
+    so a batch stopped half way resumes where it left off. Returns one row
+    per valid run with its output folder and row count.
     """
     out = output_dir or job_folder(spark, "feature_runs_batch", tables_dir)
     runs = validate_runs(read_table(spark, tables_dir, "feature_runs")).where("valid")
     requests = runs.select("run_id", "source_table", "date_column", "key_columns", "mode", "feature_range",
                            "window_size", "stride_size", "start_period", "num_snapshots", "scoring_day").collect()
-    done = []
-    for r in sorted(requests, key=lambda r: r["run_id"]):
-        spec = TrendSpec(r["mode"], r["feature_range"], r["window_size"], r["stride_size"], r["start_period"],
-                         r["num_snapshots"])
-        path = os.path.join(out, f"run_id={r['run_id']}")
-        if not sinks.is_complete(spark, path):
-            feats = run_features(spark, tables_dir, r["source_table"], r["date_column"], list(r["key_columns"]),
-                                 spec, r["scoring_day"])
-            sinks.write_partitions(feats, path, ["month_id"])
-        done.append((r["run_id"], r["source_table"], path))
+    requests = sorted(requests, key=lambda r: r["run_id"])
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = list(pool.map(lambda r: run_request(spark, tables_dir, r, out), requests))
     frames = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_id).cast("long").alias("run_id"), F.lit(src).alias("source_table"),
