@@ -23,6 +23,7 @@ from slopewise.functions import dates
 from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import one_per_key
+from slopewise.operators.joins import join_lookup_with_hot_keys
 from slopewise.operators.trend import TrendColumns, mean_of, measure_types, trend_features
 from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, revenue_rows
 from slopewise.sources.tables import read_table
@@ -340,11 +341,12 @@ def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None,
 
 def scoring_feature_table(spark: SparkSession, tables_dir: str, anchor=None) -> DataFrame:
     """Each active subscription with its entity's revenue features at the
-    latest month. NULL ``register_date`` matches NULL."""
+    latest month. NULL ``register_date`` matches NULL. An entity owning a
+    large share of the subscriptions is joined by broadcasting its one
+    feature row rather than shuffling all its subscriptions to one task."""
     feats = revenue_trend_features(spark, tables_dir, anchor)
     subs = read_table(spark, tables_dir, "subscriptions")
     active = subs.where(F.upper(F.trim(F.col("register_status"))) == "ACTIVE").select(
-        "crm_subscription_id", F.col("analytic_id").alias("_a"), F.col("register_date").alias("_r"))
-    cond = (feats["analytic_id"] == active["_a"]) & feats["register_date"].eqNullSafe(active["_r"])
-    joined = feats.join(active, cond, "inner")
+        "crm_subscription_id", *ENTITY)
+    joined = join_lookup_with_hot_keys(active, feats, list(ENTITY), null_safe=["register_date"])
     return joined.select("crm_subscription_id", *feats.columns)
