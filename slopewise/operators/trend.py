@@ -285,6 +285,24 @@ def mean_of(num: Column, den: int) -> Column:
     return F.sum(num).cast("double") / (F.count(F.lit(1)) * F.lit(float(den)))
 
 
+def newest_velocity_deciles(lags: DataFrame, measures: Sequence[str], spec: TrendSpec,
+                            accuracy: int = 10000) -> DataFrame:
+    """Approximate deciles (0.1 .. 0.9) of each measure's newest-window
+    velocity over the rows of ``lags``: one global sketch aggregation with
+    map-side merging, no sort of the population. The rank error is at most
+    ``1 / accuracy`` of the rows."""
+    cols = TrendColumns(spec, measures, measure_types(lags, measures))
+    qs = [i / 10 for i in range(1, 10)]
+    v = cols.with_window_stats(lags).selectExpr(*[f"{cols.velo_m_sql(m, 0)} AS {quoted(m)}" for m in measures])
+    sketch = v.agg(*[F.percentile_approx(quoted(m), qs, accuracy).alias(m) for m in measures])
+    points = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(q).alias("quantile"),
+                 F.element_at(F.col(quoted(m)), i + 1).alias("value"))
+        for m in measures for i, q in enumerate(qs)
+    ])
+    return sketch.select(F.inline(points))
+
+
 def measure_types(df: DataFrame, measures: Sequence[str]) -> dict[str, T.DataType]:
     """Types of each measure's lag values, read from ``<m>_tm0`` when present."""
     names = set(df.columns)

@@ -24,7 +24,7 @@ from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import one_per_key
 from slopewise.operators.joins import join_lookup_with_hot_keys
-from slopewise.operators.trend import TrendColumns, mean_of, measure_types, trend_features
+from slopewise.operators.trend import TrendColumns, mean_of, measure_types, newest_velocity_deciles, trend_features
 from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, revenue_rows
 from slopewise.sources.tables import read_table
 from slopewise.spec import TrendSpec
@@ -300,16 +300,9 @@ def segment_trend_summary(spark: SparkSession, tables_dir: str, anchor=None, spe
 
 def revenue_trend_deciles(spark: SparkSession, tables_dir: str, anchor=None, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of each measure's newest-window velocity at the
-    latest month; one global sketch aggregation, no sort of the population."""
-    lags, cols = _trend(spark, tables_dir, LATEST_ONLY, anchor)
-    qs = [i / 10 for i in range(1, 10)]
-    v = lags.select(*[cols.velo_m(m, 0).alias(m) for m in REVENUE_MEASURES])
-    sketch = v.agg(*[F.percentile_approx(m, qs, accuracy).alias(m) for m in REVENUE_MEASURES])
-    points = F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.lit(q).alias("quantile"), F.element_at(F.col(m), i + 1).alias("value"))
-        for m in REVENUE_MEASURES for i, q in enumerate(qs)
-    ])
-    return sketch.select(F.inline(points))
+    latest month, for monitoring."""
+    lags = revenue_lags(spark, tables_dir, LATEST_ONLY, anchor)
+    return newest_velocity_deciles(lags, REVENUE_MEASURES, LATEST_ONLY, accuracy)
 
 
 def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
@@ -350,3 +343,24 @@ def scoring_feature_table(spark: SparkSession, tables_dir: str, anchor=None) ->
         "crm_subscription_id", *ENTITY)
     joined = join_lookup_with_hot_keys(active, feats, list(ENTITY), null_safe=["register_date"])
     return joined.select("crm_subscription_id", *feats.columns)
+
+
+def revenue_trend_first_value(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+    """Revenue trends where an entity's month takes the values of one row,
+    the first by latest load, then lowest subscription, then latest month
+    stamp, instead of the sum over subscriptions: the single-value pivot of
+    a feature table that keeps one line per entity and month.
+
+    The choice is made inside the lag aggregation (a conditional ``min_by``
+    per lag), so it costs no extra shuffle and no de-duplication step.
+    """
+    revenue = read_table(spark, tables_dir, "revenue_monthly")
+    anchors = dates.snapshot_anchors(revenue_anchor(revenue, anchor), spec.num_snapshots)
+    raw = P.restrict_to_range(revenue, "month_id", anchors, spec.feature_range, "monthly")
+    rows = raw.where(F.col("month_id").isNotNull()).select(
+        *ENTITY, "crm_subscription_id", "month_id", "ddate", *REVENUE_MEASURES,
+        dates.col_month_start(F.col("month_id")).alias("month_start"))
+    order = F.struct(-F.unix_date("ddate"), F.col("crm_subscription_id"), -F.unix_date("month_id"))
+    lags = L.lag_table(rows, list(ENTITY), "month_start", list(REVENUE_MEASURES), anchors, spec.feature_range,
+                       "monthly", how="first", order_by=order)
+    return trend_features(lags, ENTITY, REVENUE_MEASURES, spec)

@@ -50,3 +50,9 @@ def topup_daily_totals(topups: DataFrame) -> DataFrame:
     events = ok_topups(topups).dropDuplicates(["event_id"])
     return events.groupBy("crm_subscription_id", "event_day").agg(
         F.sum("amount").alias("topup_amount"), F.count(F.lit(1)).alias("topup_count"))
+
+
+def topup_lag_snapshots(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+    """Daily recharge amount and count lag tables for anchors a month apart,
+    tagged ``month_id``: the input of :func:`topup_trend_snapshots`."""
+    return topup_lags(spark, tables_dir, spec, anchor)

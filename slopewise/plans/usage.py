@@ -18,7 +18,7 @@ from slopewise.functions import dates
 from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import latest_version, nan_to_null, one_per_key
-from slopewise.operators.trend import TrendColumns, measure_types, trend_features
+from slopewise.operators.trend import TrendColumns, measure_types, newest_velocity_deciles, trend_features
 from slopewise.plans.prepare import ENTITY, USAGE_MEASURES, usage_rows
 from slopewise.sources.tables import SCHEMAS, read_table
 from slopewise.spec import TrendSpec
@@ -136,6 +136,13 @@ def usage_trend_week_windows(spark: SparkSession, tables_dir: str, anchor=None,
                        *cols.family("accel_m"), *cols.family("accel_b"))
 
 
+def usage_trend_deciles(spark: SparkSession, tables_dir: str, anchor=None, accuracy: int = 10000) -> DataFrame:
+    """Approximate deciles of each usage measure's newest-window velocity at
+    the latest day, for monitoring."""
+    lags = usage_lags(spark, tables_dir, LATEST_ONLY, anchor)
+    return newest_velocity_deciles(lags, USAGE_MEASURES, LATEST_ONLY, accuracy)
+
+
 def usage_month_lags(spark: SparkSession, tables_dir: str, spec: TrendSpec = MONTHLY, anchor=None) -> DataFrame:
     """Usage rolled up to calendar months, as monthly lag snapshots."""
     usage = read_table(spark, tables_dir, "usage_daily")

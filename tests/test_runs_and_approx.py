@@ -46,6 +46,20 @@ def test_deciles_are_within_one_percent_in_rank(spark):
     assert sorted({r.quantile for r in got}) == [i / 10 for i in range(1, 10)]
 
 
+def test_usage_deciles_are_within_one_percent_in_rank(spark):
+    from slopewise.plans import usage
+    where = tables_dir("sf0.01")
+    got = usage.usage_trend_deciles(spark, where).collect()
+    feats = usage.usage_trend_features(spark, where)
+    for m in ("data_mb", "voice_min", "sms_cnt"):
+        values = sorted(r[0] for r in feats.select(f"velo_m_window_{m}_wm0").collect())
+        n = len(values)
+        for row in (r for r in got if r.measure == m):
+            below = sum(1 for v in values if v < row.value)
+            at_most = sum(1 for v in values if v <= row.value)
+            assert below - 0.01 * n <= row.quantile * n <= at_most + 0.01 * n, (m, row.quantile)
+
+
 def test_active_entities_within_five_percent(spark):
     where = tables_dir("sf0.01")
     got = {r.month_start: r.active_entities for r in revenue.monthly_active_entities_approx(spark, where).collect()}
