@@ -33,7 +33,7 @@ from slopewise.plans.prepare import (
 )
 from slopewise.sources import sinks
 from slopewise.sources.storage import job_folder
-from slopewise.sources.tables import FEATURE_SOURCES, SCHEMAS, read_table
+from slopewise.sources.tables import FEATURE_SOURCES, read_table
 from slopewise.spec import TrendSpec
 
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
