@@ -60,25 +60,39 @@ def period_column(column: str, mode: str) -> Column:
     return d if mode == "daily" else F.trunc(d, "MM")
 
 
-def covering_range(anchors: Sequence[dt.date], periods: int, mode: str) -> tuple[dt.date, dt.date]:
-    """First and last period start that any snapshot's lags 0..periods-1 reach."""
-    if mode == "daily":
-        return min(anchors) - dt.timedelta(days=periods - 1), max(anchors)
-    first = dates.month_start(dates.add_months(min(anchors), -(periods - 1)))
-    return first, dates.month_start(max(anchors))
+def lookback_intervals(anchors: Sequence[dt.date], periods: int, mode: str) -> list[tuple[dt.date, dt.date]]:
+    """Inclusive day ranges covered by the snapshots' lags 0..periods-1,
+    overlapping ranges merged. Monthly ranges span whole calendar months."""
+    spans = []
+    for a in anchors:
+        if mode == "daily":
+            spans.append((a - dt.timedelta(days=periods - 1), a))
+        else:
+            first = dates.month_start(dates.add_months(a, -(periods - 1)))
+            spans.append((first, dates.add_months(dates.month_start(a), 1) - dt.timedelta(days=1)))
+    merged: list[tuple[dt.date, dt.date]] = []
+    for lo, hi in sorted(spans):
+        if merged and lo <= merged[-1][1] + dt.timedelta(days=1):
+            merged[-1] = (merged[-1][0], max(merged[-1][1], hi))
+        else:
+            merged.append((lo, hi))
+    return merged
 
 
 def restrict_to_range(df: DataFrame, column: str, anchors, periods: int, mode: str) -> DataFrame:
-    """Filter on literal bounds of the raw date column so the scan can skip data.
+    """Keep rows whose date lies in some snapshot's lookback, with literal
+    bounds on the raw date column so the scan skips everything else.
 
-    Monthly facts may be stamped any day of their month, so the upper bound is
-    the start of the month after the newest anchor.
+    Snapshots a month apart with short daily lookbacks leave gaps between
+    them; the filter is the union of the lookbacks (one range per group of
+    overlapping ones), so those gaps are never read.
     """
-    lo, hi = covering_range(anchors, periods, mode)
     d = F.to_date(F.col(column))
-    if mode == "daily":
-        return df.where((d >= F.lit(lo)) & (d <= F.lit(hi)))
-    return df.where((d >= F.lit(lo)) & (d < F.lit(dates.add_months(hi, 1))))
+    ranges = [(d >= F.lit(lo)) & (d <= F.lit(hi)) for lo, hi in lookback_intervals(anchors, periods, mode)]
+    cond = ranges[0]
+    for r in ranges[1:]:
+        cond = cond | r
+    return df.where(cond)
 
 
 def assign_snapshots(

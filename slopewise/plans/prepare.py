@@ -66,11 +66,15 @@ def topup_rows(topups: DataFrame) -> DataFrame:
     )
 
 
-def restrict_instants(df: DataFrame, column: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Keep instants whose UTC date lies in [first_day, last_day], with literal
-    UTC bounds that reach the scan."""
-    lo = dates.utc_instant(dt.datetime.combine(first_day, dt.time()))
-    hi = dates.utc_instant(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()))
-    return df.where((F.col(column) >= lo) & (F.col(column) < hi))
+def restrict_instants(df: DataFrame, column: str, spans) -> DataFrame:
+    """Keep instants whose UTC date lies in one of the inclusive day ranges
+    ``spans``, with literal UTC bounds that reach the scan."""
+    cond = None
+    for first_day, last_day in spans:
+        lo = dates.utc_instant(dt.datetime.combine(first_day, dt.time()))
+        hi = dates.utc_instant(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()))
+        r = (F.col(column) >= lo) & (F.col(column) < hi)
+        cond = r if cond is None else cond | r
+    return df.where(cond)
 
 

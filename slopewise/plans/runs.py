@@ -9,7 +9,6 @@ run.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -131,10 +130,8 @@ def run_features(spark: SparkSession, tables_dir: str, source: str, date_column:
         base = dates.as_date(scoring_day) if scoring_day else P.latest_date(
             df.select(_date_of(df, date_column).alias("d")), "d")
         anchors = dates.snapshot_anchors(base, spec.num_snapshots)
-        lo, hi = P.covering_range(anchors, spec.feature_range, spec.mode)
-        if spec.mode == "monthly":
-            hi = dates.add_months(hi, 1) - dt.timedelta(days=1)
-        rows = topup_rows(restrict_instants(df, date_column, lo, hi)).withColumn("_day", F.col("event_day"))
+        spans = P.lookback_intervals(anchors, spec.feature_range, spec.mode)
+        rows = topup_rows(restrict_instants(df, date_column, spans)).withColumn("_day", F.col("event_day"))
         measures = TOPUP_MEASURES
     else:
         base = dates.as_date(scoring_day) if scoring_day else P.latest_date(df, date_column)

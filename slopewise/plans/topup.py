@@ -31,8 +31,8 @@ def topup_lags(spark: SparkSession, tables_dir: str, spec: TrendSpec = DEFAULT,
     """Daily lag snapshots of recharge amount and count per subscription."""
     topups = read_table(spark, tables_dir, "topup_events")
     anchors = dates.snapshot_anchors(topup_anchor(topups, anchor), spec.num_snapshots)
-    lo, hi = P.covering_range(anchors, spec.feature_range, "daily")
-    rows = topup_rows(restrict_instants(topups, "event_ts", lo, hi))
+    spans = P.lookback_intervals(anchors, spec.feature_range, "daily")
+    rows = topup_rows(restrict_instants(topups, "event_ts", spans))
     return L.lag_table(rows, list(TOPUP_KEYS), "event_day", list(TOPUP_MEASURES), anchors,
                        spec.feature_range, "daily")
 

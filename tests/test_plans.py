@@ -23,7 +23,7 @@ def test_flagship_plan_has_one_scan_two_shuffles_and_pushed_dates(spark):
     text = plan_text(df)
     assert count(text, "FileScan parquet") == 1
     assert count(text, "Exchange hashpartitioning") == 2
-    assert "GreaterThanOrEqual(month_id,2023-09-01)" in text and "LessThan(month_id,2024-07-01)" in text
+    assert "GreaterThanOrEqual(month_id,2023-09-01)" in text and "LessThanOrEqual(month_id,2024-06-30)" in text
     assert "register_status_date" not in text.split("ReadSchema:")[1].splitlines()[0]
     assert "Python" not in text
 
@@ -36,3 +36,19 @@ def test_usage_plan_prunes_columns_and_days(spark):
     schema = text.split("ReadSchema:")[1].splitlines()[0]
     assert "device_model" not in schema and "rat:" not in schema
     assert "GreaterThanOrEqual(day_id," in text
+
+
+def test_daily_snapshots_read_only_their_lookbacks(spark):
+    """Four seven-day lookbacks a month apart are four ranges in the scan
+    filter, not one range spanning three months."""
+    df = usage.usage_trend_snapshots(spark, tables_dir("sf0.001"), anchor=dt.date(2024, 6, 30))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        text = plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = text.split("PushedFilters:")[1].splitlines()[0]
+    for lo, hi in [("2024-06-24", "2024-06-30"), ("2024-05-24", "2024-05-30"),
+                   ("2024-04-24", "2024-04-30"), ("2024-03-24", "2024-03-30")]:
+        assert f"GreaterThanOrEqual(day_id,{lo})" in pushed and f"LessThanOrEqual(day_id,{hi})" in pushed
+    assert "2024-04-01" not in pushed
