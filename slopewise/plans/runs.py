@@ -148,14 +148,15 @@ def run_features(spark: SparkSession, tables_dir: str, source: str, date_column:
     return trend_features(lags, keys, measures, spec)
 
 
-def run_request(spark: SparkSession, tables_dir: str, request, out: str) -> tuple[int, str, str]:
-    """Write one valid request's features unless a finished write exists."""
+def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring_day=None) -> tuple[int, str, str]:
+    """Write one valid request's features unless a finished write exists.
+    ``scoring_day`` overrides the request's own (for a resolved latest date)."""
     spec = TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
                      request["start_period"], request["num_snapshots"])
     path = os.path.join(out, f"run_id={request['run_id']}")
     if not sinks.is_complete(spark, path):
         feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
-                             list(request["key_columns"]), spec, request["scoring_day"])
+                             list(request["key_columns"]), spec, scoring_day or request["scoring_day"])
         sinks.write_partitions(feats, path, ["month_id"])
         sinks.mark_complete(spark, path)
     return request["run_id"], request["source_table"], path
@@ -177,8 +178,18 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     requests = runs.select("run_id", "source_table", "date_column", "key_columns", "mode", "feature_range",
                            "window_size", "stride_size", "start_period", "num_snapshots", "scoring_day").collect()
     requests = sorted(requests, key=lambda r: r["run_id"])
+    # Requests without a scoring day share their source's latest date: one
+    # small job for all of them instead of one full-column scan per request.
+    pairs = sorted({(r["source_table"], r["date_column"]) for r in requests if r["scoring_day"] is None})
+    latest = {(r["source_table"], r["date_column"]): r["latest"]
+              for r in latest_dates(spark, tables_dir, pairs).collect()}
+
+    def one(r):
+        day = r["scoring_day"] or latest.get((r["source_table"], r["date_column"]))
+        return run_request(spark, tables_dir, r, out, day)
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        done = list(pool.map(lambda r: run_request(spark, tables_dir, r, out), requests))
+        done = list(pool.map(one, requests))
     frames = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_id).cast("long").alias("run_id"), F.lit(src).alias("source_table"),
