@@ -61,7 +61,9 @@ def shift(day: dt.date, periods: int, mode: str) -> dt.date:
     """Move ``periods`` days or calendar months (negative goes back)."""
     if mode == "daily":
         return day + dt.timedelta(days=periods)
-    return add_months(day, periods)
+    if mode == "monthly":
+        return add_months(day, periods)
+    raise ValueError(f"mode must be 'monthly' or 'daily', not {mode!r}")
 
 
 def snapshot_anchors(base: dt.date, n: int) -> list[dt.date]:

@@ -63,6 +63,8 @@ def period_column(column: str, mode: str) -> Column:
 def lookback_intervals(anchors: Sequence[dt.date], periods: int, mode: str) -> list[tuple[dt.date, dt.date]]:
     """Inclusive day ranges covered by the snapshots' lags 0..periods-1,
     overlapping ranges merged. Monthly ranges span whole calendar months."""
+    if mode not in ("daily", "monthly"):
+        raise ValueError(f"mode must be 'monthly' or 'daily', not {mode!r}")
     spans = []
     for a in anchors:
         if mode == "daily":
@@ -106,6 +108,8 @@ def assign_snapshots(
     calendar terms, so each candidate is tested.
     """
     n = len(anchors)
+    if mode not in ("daily", "monthly"):
+        raise ValueError(f"mode must be 'monthly' or 'daily', not {mode!r}")
     if mode == "monthly":
         base = dates.month_index(anchors[0])
         if any(dates.month_index(a) != base - i for i, a in enumerate(anchors)):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _D = T.DateType()
@@ -92,10 +93,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``tables_dir`` with its declared schema."""
+    """Read table ``name`` with its declared schema.
+
+    ``tables_dir`` is a folder holding ``<name>.parquet``, or
+    ``catalog:<database>`` to read the catalog table ``<database>.<name>``
+    (any format the catalog knows), cast to the declared column types.
+    """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
+    if tables_dir.startswith(CATALOG):
+        database = tables_dir[len(CATALOG):]
+        table = spark.table(f"{database}.{name}" if database else name)
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

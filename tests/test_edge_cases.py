@@ -175,3 +175,21 @@ def test_bad_parameters_fail_before_any_job(args, reason):
     assert err.value.reason == reason
     assert isinstance(err.value, ValueError)
 
+
+
+def test_unknown_mode_in_a_lookback_is_an_error(spark):
+    with pytest.raises(ValueError):
+        P.lookback(frame(spark, []), "d", D(2019, 6, 30), 7, "weekly")
+
+
+def test_catalog_tables_read_like_folders(spark):
+    from slopewise.plans import revenue
+    from tests.conftest import assert_same_rows, spark_rows, tables_dir
+    import os
+    where = tables_dir("sf0.001")
+    spark.read.parquet(os.path.join(where, "revenue_monthly.parquet")).createOrReplaceTempView("revenue_monthly")
+    try:
+        got = revenue.revenue_lag_table(spark, "catalog:")
+        assert_same_rows(spark_rows(got), spark_rows(revenue.revenue_lag_table(spark, where)))
+    finally:
+        spark.catalog.dropTempView("revenue_monthly")
