@@ -55,10 +55,12 @@ class TrendColumns:
     """Builds feature columns for ``measures`` from wide lag columns
     ``<m>_tm<k>``. ``types`` maps each measure to the Spark type of its lag
     values. Methods ending in ``_sql`` return expression text; the others
-    return Columns."""
+    return Columns. ``prefix`` keeps the helper column names of several
+    instances on one frame apart."""
 
-    def __init__(self, spec: TrendSpec, measures: Sequence[str], types: dict[str, T.DataType]):
+    def __init__(self, spec: TrendSpec, measures: Sequence[str], types: dict[str, T.DataType], prefix: str = ""):
         self.spec = spec
+        self.prefix = prefix
         self.measures = list(measures)
         self.scale = {m: _exact_scale(types[m]) for m in self.measures}
         self.K = spec.num_windows
@@ -97,7 +99,7 @@ class TrendColumns:
         return _add([self.y(m, k) for k in self.spec.window_lags(j)])
 
     def _stat(self, kind: str, m: str, j: int) -> str:
-        return f"_{kind}{self.measures.index(m)}_{j}"
+        return f"_{self.prefix}{kind}{self.measures.index(m)}_{j}"
 
     def with_window_stats(self, df: DataFrame) -> DataFrame:
         """Add each window's numerator and sum as helper columns.
