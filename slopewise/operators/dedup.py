@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Rows holding the greatest ``version`` of their key, exact copies once.
 
-    Distinct rows that tie on the greatest version all stay. The window and the
-    duplicate removal share one hash partitioning on ``keys``.
+    Distinct rows that tie on the greatest version all stay. Exact copies
+    are removed first with map-side combining, so even a key whose copies
+    make up a large share of the input reaches the window as a few distinct
+    rows; the window then runs on a hash partitioning of ``keys``.
     """
     w = Window.partitionBy(*keys)
-    top = df.withColumn("_latest", F.max(version).over(w)).where(F.col(version) == F.col("_latest"))
-    return top.drop("_latest").dropDuplicates()
+    distinct = df.dropDuplicates()
+    top = distinct.withColumn("_latest", F.max(version).over(w)).where(F.col(version) == F.col("_latest"))
+    return top.drop("_latest")
+
+
+def latest_row(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """One row per key: a row with the greatest ``version``.
+
+    For feeds where rows that share a key and version are copies of each
+    other, this is the current version. As a grouped ``max_by`` it combines
+    copies and older versions map-side, before the one shuffle on ``keys``.
+    """
+    return one_per_key(df, keys, [F.col(version)])
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.operators.dedup import latest_version, nan_to_null
+from slopewise.operators.dedup import latest_row, latest_version, nan_to_null
 
 ENTITY = ("analytic_id", "register_date")
 REVENUE_MEASURES = ("rev_voice", "rev_sms", "rev_data", "rev_vas", "rev_roaming")
@@ -38,10 +38,14 @@ def revenue_rows(revenue: DataFrame) -> DataFrame:
 
 
 def usage_rows(usage: DataFrame) -> DataFrame:
-    """Counted usage rows: latest ingest per subscription and day, NaN as NULL."""
+    """Counted usage rows: latest ingest per subscription and day, NaN as NULL.
+
+    Rows of one subscription, day and ingest time are copies, so the current
+    version is a single row, picked with map-side combining.
+    """
     rows = usage.where(F.col("day_id").isNotNull()).select(
         *ENTITY, "crm_subscription_id", "day_id", "ingest_ts", *USAGE_MEASURES)
-    return latest_version(nan_to_null(rows, ["data_mb", "voice_min"]), ["crm_subscription_id", "day_id"], "ingest_ts")
+    return latest_row(nan_to_null(rows, ["data_mb", "voice_min"]), ["crm_subscription_id", "day_id"], "ingest_ts")
 
 
 def ok_topups(topups: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
 from slopewise.operators import lags as L
 from slopewise.operators import periods as P
-from slopewise.operators.dedup import latest_version, nan_to_null, one_per_key
+from slopewise.operators.dedup import latest_row, nan_to_null, one_per_key
 from slopewise.operators.trend import TrendColumns, measure_types, newest_velocity_deciles, trend_features
 from slopewise.plans.prepare import ENTITY, USAGE_MEASURES, usage_rows
 from slopewise.sources.tables import SCHEMAS, read_table
@@ -188,7 +188,7 @@ def usage_asof_trend_snapshots(spark: SparkSession, tables_dir: str, anchor=None
     fanned = P.assign_snapshots(rows, "day_id", anchors, spec.feature_range, "daily")
     cutoffs = F.array(*[dates.utc_instant(scoring_cutoff(a)) for a in anchors])
     visible = fanned.where(F.col("ingest_ts") < F.element_at(cutoffs, F.col("snapshot") + 1))
-    current = latest_version(visible, ["snapshot", "crm_subscription_id", "day_id"], "ingest_ts")
+    current = latest_row(visible, ["snapshot", "crm_subscription_id", "day_id"], "ingest_ts")
     lags = L.lags_from_fanned(current, list(ENTITY), list(USAGE_MEASURES), anchors, spec.feature_range)
     return trend_features(lags, ENTITY, USAGE_MEASURES, spec)
 
@@ -203,19 +203,23 @@ def late_usage_impact(spark: SparkSession, tables_dir: str, anchor=None, days: i
     raw = usage.where((F.col("day_id") >= F.lit(first)) & (F.col("day_id") <= F.lit(a)))
     rows = nan_to_null(raw.select(*ENTITY, "crm_subscription_id", "day_id", "ingest_ts", *USAGE_MEASURES),
                        ["data_mb", "voice_min"])
-    w = Window.partitionBy("crm_subscription_id", "day_id")
-    flagged = (
-        rows.withColumn("_final", F.max("ingest_ts").over(w))
-        .withColumn("_asof", F.max(F.when(F.col("ingest_ts") < cutoff, F.col("ingest_ts"))).over(w))
-        .where((F.col("ingest_ts") == F.col("_final")) | (F.col("ingest_ts") == F.col("_asof")))
-        .dropDuplicates()
-    )
-    is_final = F.col("ingest_ts") == F.col("_final")
-    is_asof = F.col("ingest_ts") == F.col("_asof")
-    types = {m: flagged.schema[m].dataType for m in USAGE_MEASURES}
-    values = flagged.groupBy(*ENTITY, "day_id").agg(
-        *[L.value_sum(F.when(is_asof, F.col(m)), types[m]).cast("double").alias(f"asof_{m}") for m in USAGE_MEASURES],
-        *[L.value_sum(F.when(is_final, F.col(m)), types[m]).cast("double").alias(f"final_{m}") for m in USAGE_MEASURES],
+    # Per subscription and day, the current version overall and the one
+    # current at the cutoff; copies and older versions combine map-side.
+    version = F.struct(*[F.col(c) for c in (*ENTITY, *USAGE_MEASURES)])
+    before = F.when(F.col("ingest_ts") < cutoff, F.col("ingest_ts"))
+    versions = rows.groupBy("crm_subscription_id", "day_id").agg(
+        F.max_by(version, F.col("ingest_ts")).alias("_final"), F.max_by(version, before).alias("_asof"))
+    # Each picked version counts for the entity it names.
+    sides = [versions.where(F.col(f"_{side}").isNotNull()).select(
+        *[F.col(f"_{side}.{k}").alias(k) for k in ENTITY], "day_id", F.lit(side).alias("side"),
+        *[F.col(f"_{side}.{m}").alias(m) for m in USAGE_MEASURES]) for side in ("final", "asof")]
+    picked = sides[0].unionByName(sides[1])
+    types = {m: rows.schema[m].dataType for m in USAGE_MEASURES}
+    values = picked.groupBy(*ENTITY, "day_id").agg(
+        *[L.value_sum(F.when(F.col("side") == "asof", F.col(m)), types[m]).cast("double").alias(f"asof_{m}")
+          for m in USAGE_MEASURES],
+        *[L.value_sum(F.when(F.col("side") == "final", F.col(m)), types[m]).cast("double").alias(f"final_{m}")
+          for m in USAGE_MEASURES],
     )
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"asof_{m}").alias("value_asof"),
                                F.col(f"final_{m}").alias("value_final")) for m in USAGE_MEASURES])

@@ -1,6 +1,7 @@
 """Physical plan shape of the main jobs: one scan with the date range pushed
-into Parquet, one shuffle to keep the latest load and one to build the lags,
-and no Python in the plan."""
+into Parquet, exact copies combined map-side before the first shuffle, then
+the latest load or ingest, then one shuffle that builds the lags, and no
+Python in the plan."""
 
 from __future__ import annotations
 
@@ -18,11 +19,14 @@ def count(text: str, word: str) -> int:
     return sum(1 for line in text.splitlines() if word in line)
 
 
-def test_flagship_plan_has_one_scan_two_shuffles_and_pushed_dates(spark):
+def test_flagship_plan_has_one_scan_three_shuffles_and_pushed_dates(spark):
     df = revenue.revenue_trend_snapshots(spark, tables_dir("sf0.001"), anchor=dt.date(2024, 6, 1))
     text = plan_text(df)
     assert count(text, "FileScan parquet") == 1
-    assert count(text, "Exchange hashpartitioning") == 2
+    assert count(text, "Exchange hashpartitioning") == 3
+    lines = text.splitlines()
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("HashAggregate" in line for line in lines[first_exchange + 1:])
     assert "GreaterThanOrEqual(month_id,2023-09-01)" in text and "LessThanOrEqual(month_id,2024-06-30)" in text
     assert "register_status_date" not in text.split("ReadSchema:")[1].splitlines()[0]
     assert "Python" not in text
