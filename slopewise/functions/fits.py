@@ -28,7 +28,7 @@ from __future__ import annotations
 
 
 def c(n: int) -> int:
-    """n(n^2-1)/6: four times the sum of squared deviations of 0..n-1 from their mean, over two."""
+    """n(n^2-1)/6: twice the sum of squared deviations of 0..n-1 from their mean."""
     return n * (n * n - 1) // 6
 
 
