@@ -64,12 +64,14 @@ def test_fits_match_numpy_on_random_series(spark, R, W, S):
                                  usage.usage_trend_snapshots, usage.usage_lag_table])
 def test_same_result_with_ansi_mode_off(spark, job):
     where = tables_dir("odd")
-    on = spark_rows(job(spark, where))
-    spark.conf.set("spark.sql.ansi.enabled", "false")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     try:
+        on = spark_rows(job(spark, where))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
         off = spark_rows(job(spark, where))
     finally:
-        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.ansi.enabled", before)
     assert_same_rows(off, on, rel=0)
 
 
