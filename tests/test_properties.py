@@ -83,3 +83,27 @@ def test_latest_day_of_an_empty_table_is_an_error(spark):
     only_null = spark.createDataFrame([(None,)], "day_id date")
     with pytest.raises(Exception):
         latest_day_text(only_null, "day_id").collect()
+
+
+def test_partitioning_and_row_order_do_not_change_a_bit(spark):
+    """Floating measures are summed in fixed point, so the same rows in any
+    order and any number of partitions give identical doubles."""
+    from slopewise.operators.dedup import nan_to_null
+    from slopewise.sources.tables import read_table
+    raw = read_table(spark, tables_dir("odd"), "usage_daily")
+    rows = nan_to_null(raw.where("day_id IS NOT NULL"), ["data_mb", "voice_min"])
+    anchor = dt.date(2024, 6, 30)
+    spec = TrendSpec("daily", 7, 3, 2)
+
+    def feats(df):
+        lags = lag_table(df, ["analytic_id", "register_date"], "day_id", ["data_mb", "voice_min", "sms_cnt"],
+                         [anchor], 7, "daily")
+        return trend_features(lags, ["analytic_id", "register_date"], ["data_mb", "voice_min", "sms_cnt"], spec)
+
+    def key(r):
+        return (r[0] or "", str(r[1]))
+
+    one = sorted(spark_rows(feats(rows.coalesce(1))), key=key)
+    shuffled = sorted(spark_rows(feats(rows.repartition(7).orderBy(F.rand(seed=3)))), key=key)
+    assert len(one) == len(shuffled) > 0
+    assert one == shuffled
