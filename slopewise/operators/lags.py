@@ -52,6 +52,12 @@ def fan_out(
 FIXED_POINT = T.DecimalType(38, 9)
 
 
+# Floating values below this magnitude always fit the fixed-point type with
+# room for a billion-row sum; a group holding a larger or infinite value is
+# summed in plain double arithmetic instead of failing.
+FIXED_POINT_LIMIT = 1e20
+
+
 def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
     """Sum of the non-null values; NULL when there are none.
 
@@ -62,7 +68,8 @@ def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
     """
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         finite = F.when(~F.isnan(c), c)
-        return F.sum(finite.cast(FIXED_POINT)).cast(T.DoubleType())
+        exact = F.sum(finite.try_cast(FIXED_POINT)).cast(T.DoubleType())
+        return F.when(F.max(F.abs(finite)) < F.lit(FIXED_POINT_LIMIT), exact).otherwise(F.sum(finite))
     return F.sum(c)
 
 
@@ -71,7 +78,9 @@ def _lag_sum_sql(m: str, k: int, dtype: T.DataType | None) -> str:
     instead of a chain of Python calls per cell)."""
     v = quoted(m)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return (f"CAST(sum(CAST(CASE WHEN lag = {k} AND NOT isnan({v}) THEN {v} END AS DECIMAL(38,9))) AS DOUBLE)"
+        x = f"CASE WHEN lag = {k} AND NOT isnan({v}) THEN {v} END"
+        return (f"CASE WHEN max(abs({x})) < {FIXED_POINT_LIMIT!r} "
+                f"THEN CAST(sum(try_cast({x} AS DECIMAL(38,9))) AS DOUBLE) ELSE sum({x}) END"
                 f" AS {quoted(lag_name(m, k))}")
     return f"sum(CASE WHEN lag = {k} THEN {v} END) AS {quoted(lag_name(m, k))}"
 

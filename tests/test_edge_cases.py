@@ -193,3 +193,13 @@ def test_catalog_tables_read_like_folders(spark):
         assert_same_rows(spark_rows(got), spark_rows(revenue.revenue_lag_table(spark, where)))
     finally:
         spark.catalog.dropTempView("revenue_monthly")
+
+
+def test_infinite_and_huge_values_fall_back_to_double_sums(spark):
+    rows = [(1, "x", D(2019, 6, 30), 1, float("inf"), None, None), (1, "x", D(2019, 6, 30), 2, 1.0, None, None),
+            (2, "x", D(2019, 6, 30), 1, 3e30, None, None), (3, "x", D(2019, 6, 30), 1, 0.1, None, None),
+            (3, "x", D(2019, 6, 30), 2, 0.2, None, None)]
+    lags = lag_table(frame(spark, rows), ["k1"], "d", ["a"], [D(2019, 6, 30)], 2, "daily")
+    got = {r.k1: r.a_tm0 for r in lags.collect()}
+    assert got[1] == float("inf") and got[2] == 3e30
+    assert got[3] == 0.3
