@@ -134,7 +134,8 @@ def revenue_trend_snapshots(spark: SparkSession, tables_dir: str, anchor=None, s
     return trend_features(lags, ENTITY, REVENUE_MEASURES, spec)
 
 
-def revenue_trend_features(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = LATEST_ONLY) -> DataFrame:
+def revenue_trend_features(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = LATEST_ONLY) -> DataFrame:
     """Velocity and acceleration of every revenue measure at the latest month."""
     return revenue_trend_snapshots(spark, tables_dir, anchor, spec.with_snapshots(1))
 
@@ -171,34 +172,54 @@ def _family(name):
     return job
 
 
-revenue_velocity_sum_xy = _velocity_sum("xy")
-revenue_velocity_sum_xy.__doc__ = "Per window, the sum of time coordinate times revenue."
-revenue_velocity_sum_y = _velocity_sum("y")
-revenue_velocity_sum_y.__doc__ = "Per window, the summed revenue: a rolling W-month total."
-revenue_velocity_sum_y2 = _velocity_sum("y2")
-revenue_velocity_sum_y2.__doc__ = "Per window, the sum of squared monthly revenue."
-revenue_velocity_sum_x = _velocity_sum("x")
-revenue_velocity_sum_x.__doc__ = "Per window, the sum of time coordinates (a constant)."
-revenue_velocity_sum_x2 = _velocity_sum("x2")
-revenue_velocity_sum_x2.__doc__ = "Per window, the sum of squared time coordinates (a constant)."
-revenue_velocity_slope = _family("velo_m")
-revenue_velocity_slope.__doc__ = "Velocity: least-squares slope of revenue in each window."
-revenue_velocity_intercept = _family("velo_b")
-revenue_velocity_intercept.__doc__ = "Least-squares intercept of revenue in each window, on the shared axis."
-revenue_accel_sum_xy = _accel_sum("xy")
-revenue_accel_sum_xy.__doc__ = "Sum of window coordinate times velocity."
-revenue_accel_sum_y = _accel_sum("y")
-revenue_accel_sum_y.__doc__ = "Sum of the window velocities."
-revenue_accel_sum_y2 = _accel_sum("y2")
-revenue_accel_sum_y2.__doc__ = "Sum of squared window velocities."
-revenue_accel_sum_x = _accel_sum("x")
-revenue_accel_sum_x.__doc__ = "Sum of window coordinates, K(K+1)/2."
-revenue_accel_sum_x2 = _accel_sum("x2")
-revenue_accel_sum_x2.__doc__ = "Sum of squared window coordinates, K(K+1)(2K+1)/6."
-revenue_acceleration_slope = _family("accel_m")
-revenue_acceleration_slope.__doc__ = "Acceleration: slope of the window velocities per window step."
-revenue_acceleration_intercept = _family("accel_b")
-revenue_acceleration_intercept.__doc__ = "Intercept of the line through the window velocities."
+def _named(job, name, doc):
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = doc
+    return job
+
+
+revenue_velocity_sum_xy = _named(
+    _velocity_sum("xy"), "revenue_velocity_sum_xy",
+    "Per window, the sum of time coordinate times revenue.")
+revenue_velocity_sum_y = _named(
+    _velocity_sum("y"), "revenue_velocity_sum_y",
+    "Per window, the summed revenue: a rolling W-month total.")
+revenue_velocity_sum_y2 = _named(
+    _velocity_sum("y2"), "revenue_velocity_sum_y2",
+    "Per window, the sum of squared monthly revenue.")
+revenue_velocity_sum_x = _named(
+    _velocity_sum("x"), "revenue_velocity_sum_x",
+    "Per window, the sum of time coordinates (a constant).")
+revenue_velocity_sum_x2 = _named(
+    _velocity_sum("x2"), "revenue_velocity_sum_x2",
+    "Per window, the sum of squared time coordinates (a constant).")
+revenue_velocity_slope = _named(
+    _family("velo_m"), "revenue_velocity_slope",
+    "Velocity: least-squares slope of revenue in each window.")
+revenue_velocity_intercept = _named(
+    _family("velo_b"), "revenue_velocity_intercept",
+    "Least-squares intercept of revenue in each window, on the shared axis.")
+revenue_accel_sum_xy = _named(
+    _accel_sum("xy"), "revenue_accel_sum_xy",
+    "Sum of window coordinate times velocity.")
+revenue_accel_sum_y = _named(
+    _accel_sum("y"), "revenue_accel_sum_y",
+    "Sum of the window velocities.")
+revenue_accel_sum_y2 = _named(
+    _accel_sum("y2"), "revenue_accel_sum_y2",
+    "Sum of squared window velocities.")
+revenue_accel_sum_x = _named(
+    _accel_sum("x"), "revenue_accel_sum_x",
+    "Sum of window coordinates, K(K+1)/2.")
+revenue_accel_sum_x2 = _named(
+    _accel_sum("x2"), "revenue_accel_sum_x2",
+    "Sum of squared window coordinates, K(K+1)(2K+1)/6.")
+revenue_acceleration_slope = _named(
+    _family("accel_m"), "revenue_acceleration_slope",
+    "Acceleration: slope of the window velocities per window step.")
+revenue_acceleration_intercept = _named(
+    _family("accel_b"), "revenue_acceleration_intercept",
+    "Intercept of the line through the window velocities.")
 
 
 # ---- raw rows and small lookups -------------------------------------------
@@ -272,7 +293,8 @@ def revenue_rising_top100(spark: SparkSession, tables_dir: str, anchor=None, top
     return ranked.select("rank", *ENTITY, "month_id", "velo_m_total_wm0", "accel_m_total")
 
 
-def revenue_decline_watchlist(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+def revenue_decline_watchlist(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = DEFAULT) -> DataFrame:
     """Entity snapshots whose total revenue falls in the newest window and
     falls faster than before."""
     lags, cols = _total_trend(spark, tables_dir, spec, anchor)
@@ -305,7 +327,8 @@ def revenue_trend_deciles(spark: SparkSession, tables_dir: str, anchor=None, acc
     return newest_velocity_deciles(lags, REVENUE_MEASURES, LATEST_ONLY, accuracy)
 
 
-def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = DEFAULT) -> DataFrame:
     """Mean and population standard deviation of newest-window velocity and of
     acceleration per snapshot and measure."""
     lags, cols = _trend(spark, tables_dir, spec, anchor)
@@ -345,7 +368,8 @@ def scoring_feature_table(spark: SparkSession, tables_dir: str, anchor=None) ->
     return joined.select("crm_subscription_id", *feats.columns)
 
 
-def revenue_trend_first_value(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+def revenue_trend_first_value(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = DEFAULT) -> DataFrame:
     """Revenue trends where an entity's month takes the values of one row,
     the first by latest load, then lowest subscription, then latest month
     stamp, instead of the sum over subscriptions: the single-value pivot of

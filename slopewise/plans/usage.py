@@ -154,7 +154,8 @@ def usage_month_lags(spark: SparkSession, tables_dir: str, spec: TrendSpec = MON
                        spec.feature_range, "monthly")
 
 
-def usage_monthly_trend_features(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = MONTHLY) -> DataFrame:
+def usage_monthly_trend_features(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = MONTHLY) -> DataFrame:
     """Monthly velocity and acceleration of usage at the latest month.
 
     A month's value is the sum of its day values, which is the sum of all its
@@ -172,7 +173,8 @@ def scoring_cutoff(anchor: dt.date) -> dt.datetime:
     return dt.datetime.combine(anchor + dt.timedelta(days=1), dt.time(CUTOFF_HOUR_UTC), tzinfo=dt.timezone.utc)
 
 
-def usage_asof_trend_snapshots(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
+def usage_asof_trend_snapshots(spark: SparkSession, tables_dir: str, anchor=None,
+        spec: TrendSpec = DEFAULT) -> DataFrame:
     """Usage trends where each snapshot sees only rows ingested before its
     scoring cutoff, so later corrections and late rows stay invisible.
 

@@ -139,7 +139,9 @@ def test_shift_and_scale(spark):
     def feats(d):
         return trend_features(lag_table(d, ["k1"], "d", ["a"], [D(2019, 7, 1)], 7, "monthly"),
                               ["k1"], ["a"], spec).first()
-    base, shifted, scaled = feats(df), feats(df.withColumn("a", F.col("a") + 10)), feats(df.withColumn("a", F.col("a") * 3))
+    base = feats(df)
+    shifted = feats(df.withColumn("a", F.col("a") + 10))
+    scaled = feats(df.withColumn("a", F.col("a") * 3))
     for j in range(3):
         assert shifted[f"velo_m_window_a_wm{j}"] == pytest.approx(base[f"velo_m_window_a_wm{j}"])
         assert scaled[f"velo_m_window_a_wm{j}"] == pytest.approx(3 * base[f"velo_m_window_a_wm{j}"])
