@@ -172,6 +172,9 @@ class TrendColumns:
             return F.lit(0).cast("long"), 1
         return F.expr(self._accel_numerator(m)), c(self.W) * c(self.K) * self._unit(m)
 
+    def is_exact(self, m: str) -> bool:
+        return self.scale[m] is not None
+
     def _unit(self, m: str) -> int:
         s = self.scale[m]
         return 1 if s is None else 10**s
@@ -281,6 +284,23 @@ class TrendColumns:
         return F.expr(f"array({', '.join(pts)})")
 
 
+def std_pop_of(num: Column, den: int, exact: bool) -> Column:
+    """Aggregate: the population standard deviation of ``num / den``.
+
+    For whole-number ``num`` the variance is the exact integer
+    ``n*sum(num^2) - sum(num)^2`` over ``n^2 * den^2``, so only the final
+    division and square root round; otherwise Spark's ``stddev_pop``.
+    """
+    if not exact:
+        return F.stddev_pop(num / F.lit(float(den)))
+    wide = T.DecimalType(38, 0)
+    n = F.count(F.lit(1))
+    total = F.sum(num).cast(wide)
+    squares = F.sum(num.cast(wide) * num.cast(wide))
+    spread = n.cast(wide) * squares - total * total
+    return F.sqrt(spread.cast("double") / ((n * n).cast("double") * F.lit(float(den * den))))
+
+
 def mean_of(num: Column, den: int) -> Column:
     """Aggregate: the mean of ``num / den`` over the group, with one rounding
     when ``num`` is a whole number."""

@@ -66,12 +66,12 @@ feats AS (
            ((coalesce(CAST(rev_voice_tm0 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_voice_tm2 * 100 AS BIGINT), 0) * -2) * 2 + (coalesce(CAST(rev_voice_tm4 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_voice_tm6 * 100 AS BIGINT), 0) * -2) * -2) AS na_rev_voice, ((coalesce(CAST(rev_sms_tm0 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_sms_tm2 * 100 AS BIGINT), 0) * -2) * 2 + (coalesce(CAST(rev_sms_tm4 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_sms_tm6 * 100 AS BIGINT), 0) * -2) * -2) AS na_rev_sms, ((coalesce(CAST(rev_data_tm0 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_data_tm2 * 100 AS BIGINT), 0) * -2) * 2 + (coalesce(CAST(rev_data_tm4 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_data_tm6 * 100 AS BIGINT), 0) * -2) * -2) AS na_rev_data, ((coalesce(CAST(rev_vas_tm0 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_vas_tm2 * 100 AS BIGINT), 0) * -2) * 2 + (coalesce(CAST(rev_vas_tm4 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_vas_tm6 * 100 AS BIGINT), 0) * -2) * -2) AS na_rev_vas, ((coalesce(CAST(rev_roaming_tm0 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_roaming_tm2 * 100 AS BIGINT), 0) * -2) * 2 + (coalesce(CAST(rev_roaming_tm4 * 100 AS BIGINT), 0) * 2 + coalesce(CAST(rev_roaming_tm6 * 100 AS BIGINT), 0) * -2) * -2) AS na_rev_roaming
     FROM lags
 )
-SELECT month_id, 'rev_voice' AS measure, CAST(sum(nv_rev_voice) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, stddev_pop(v_rev_voice) AS std_velo_m_wm0, CAST(sum(na_rev_voice) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, stddev_pop(a_rev_voice) AS std_accel_m FROM feats GROUP BY month_id
+SELECT month_id, 'rev_voice' AS measure, CAST(sum(nv_rev_voice) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(nv_rev_voice AS HUGEINT) * CAST(nv_rev_voice AS HUGEINT)) - CAST(sum(nv_rev_voice) AS HUGEINT) * CAST(sum(nv_rev_voice) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 160000.0)) AS std_velo_m_wm0, CAST(sum(na_rev_voice) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(na_rev_voice AS HUGEINT) * CAST(na_rev_voice AS HUGEINT)) - CAST(sum(na_rev_voice) AS HUGEINT) * CAST(sum(na_rev_voice) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 2560000.0)) AS std_accel_m FROM feats GROUP BY month_id
 UNION ALL
-SELECT month_id, 'rev_sms' AS measure, CAST(sum(nv_rev_sms) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, stddev_pop(v_rev_sms) AS std_velo_m_wm0, CAST(sum(na_rev_sms) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, stddev_pop(a_rev_sms) AS std_accel_m FROM feats GROUP BY month_id
+SELECT month_id, 'rev_sms' AS measure, CAST(sum(nv_rev_sms) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(nv_rev_sms AS HUGEINT) * CAST(nv_rev_sms AS HUGEINT)) - CAST(sum(nv_rev_sms) AS HUGEINT) * CAST(sum(nv_rev_sms) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 160000.0)) AS std_velo_m_wm0, CAST(sum(na_rev_sms) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(na_rev_sms AS HUGEINT) * CAST(na_rev_sms AS HUGEINT)) - CAST(sum(na_rev_sms) AS HUGEINT) * CAST(sum(na_rev_sms) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 2560000.0)) AS std_accel_m FROM feats GROUP BY month_id
 UNION ALL
-SELECT month_id, 'rev_data' AS measure, CAST(sum(nv_rev_data) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, stddev_pop(v_rev_data) AS std_velo_m_wm0, CAST(sum(na_rev_data) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, stddev_pop(a_rev_data) AS std_accel_m FROM feats GROUP BY month_id
+SELECT month_id, 'rev_data' AS measure, CAST(sum(nv_rev_data) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(nv_rev_data AS HUGEINT) * CAST(nv_rev_data AS HUGEINT)) - CAST(sum(nv_rev_data) AS HUGEINT) * CAST(sum(nv_rev_data) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 160000.0)) AS std_velo_m_wm0, CAST(sum(na_rev_data) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(na_rev_data AS HUGEINT) * CAST(na_rev_data AS HUGEINT)) - CAST(sum(na_rev_data) AS HUGEINT) * CAST(sum(na_rev_data) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 2560000.0)) AS std_accel_m FROM feats GROUP BY month_id
 UNION ALL
-SELECT month_id, 'rev_vas' AS measure, CAST(sum(nv_rev_vas) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, stddev_pop(v_rev_vas) AS std_velo_m_wm0, CAST(sum(na_rev_vas) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, stddev_pop(a_rev_vas) AS std_accel_m FROM feats GROUP BY month_id
+SELECT month_id, 'rev_vas' AS measure, CAST(sum(nv_rev_vas) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(nv_rev_vas AS HUGEINT) * CAST(nv_rev_vas AS HUGEINT)) - CAST(sum(nv_rev_vas) AS HUGEINT) * CAST(sum(nv_rev_vas) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 160000.0)) AS std_velo_m_wm0, CAST(sum(na_rev_vas) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(na_rev_vas AS HUGEINT) * CAST(na_rev_vas AS HUGEINT)) - CAST(sum(na_rev_vas) AS HUGEINT) * CAST(sum(na_rev_vas) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 2560000.0)) AS std_accel_m FROM feats GROUP BY month_id
 UNION ALL
-SELECT month_id, 'rev_roaming' AS measure, CAST(sum(nv_rev_roaming) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, stddev_pop(v_rev_roaming) AS std_velo_m_wm0, CAST(sum(na_rev_roaming) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, stddev_pop(a_rev_roaming) AS std_accel_m FROM feats GROUP BY month_id
+SELECT month_id, 'rev_roaming' AS measure, CAST(sum(nv_rev_roaming) AS DOUBLE) / (count(*) * 400.0) AS mean_velo_m_wm0, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(nv_rev_roaming AS HUGEINT) * CAST(nv_rev_roaming AS HUGEINT)) - CAST(sum(nv_rev_roaming) AS HUGEINT) * CAST(sum(nv_rev_roaming) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 160000.0)) AS std_velo_m_wm0, CAST(sum(na_rev_roaming) AS DOUBLE) / (count(*) * 1600.0) AS mean_accel_m, sqrt(CAST(CAST(count(*) AS HUGEINT) * sum(CAST(na_rev_roaming AS HUGEINT) * CAST(na_rev_roaming AS HUGEINT)) - CAST(sum(na_rev_roaming) AS HUGEINT) * CAST(sum(na_rev_roaming) AS HUGEINT) AS DOUBLE) / (CAST(count(*) * count(*) AS DOUBLE) * 2560000.0)) AS std_accel_m FROM feats GROUP BY month_id

@@ -24,7 +24,14 @@ from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import one_per_key
 from slopewise.operators.joins import join_lookup_with_hot_keys
-from slopewise.operators.trend import TrendColumns, mean_of, measure_types, newest_velocity_deciles, trend_features
+from slopewise.operators.trend import (
+    TrendColumns,
+    mean_of,
+    measure_types,
+    newest_velocity_deciles,
+    std_pop_of,
+    trend_features,
+)
 from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, revenue_rows
 from slopewise.sources.tables import read_table
 from slopewise.spec import TrendSpec
@@ -335,16 +342,17 @@ def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str, anchor=None,
     parts = {m: (cols.velo_m_parts(m, 0), cols.accel_m_parts(m)) for m in REVENUE_MEASURES}
     feats = lags.select(
         "month_id",
-        *[cols.velo_m(m, 0).alias(f"v_{m}") for m in REVENUE_MEASURES],
-        *[cols.accel_m(m).alias(f"a_{m}") for m in REVENUE_MEASURES],
         *[parts[m][0][0].alias(f"nv_{m}") for m in REVENUE_MEASURES],
         *[parts[m][1][0].alias(f"na_{m}") for m in REVENUE_MEASURES],
     )
     stats = []
     for m in REVENUE_MEASURES:
         (_, v_den), (_, a_den) = parts[m]
-        stats += [mean_of(F.col(f"nv_{m}"), v_den).alias(f"mv_{m}"), F.stddev_pop(f"v_{m}").alias(f"sv_{m}"),
-                  mean_of(F.col(f"na_{m}"), a_den).alias(f"ma_{m}"), F.stddev_pop(f"a_{m}").alias(f"sa_{m}")]
+        exact = cols.is_exact(m)
+        stats += [mean_of(F.col(f"nv_{m}"), v_den).alias(f"mv_{m}"),
+                  std_pop_of(F.col(f"nv_{m}"), v_den, exact).alias(f"sv_{m}"),
+                  mean_of(F.col(f"na_{m}"), a_den).alias(f"ma_{m}"),
+                  std_pop_of(F.col(f"na_{m}"), a_den, exact).alias(f"sa_{m}")]
     wide = feats.groupBy("month_id").agg(*stats)
     rows = F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"mv_{m}").alias("mean_velo_m_wm0"),
