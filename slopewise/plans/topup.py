@@ -44,7 +44,13 @@ def topup_trend_snapshots(spark: SparkSession, tables_dir: str, anchor=None, spe
     return trend_features(lags, TOPUP_KEYS, TOPUP_MEASURES, spec)
 
 
-def topup_daily_totals(topups: DataFrame) -> DataFrame:
+def topup_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscription and UTC day: summed amount and number of distinct
+    successful recharges, over the whole event table."""
+    return daily_topup_totals(read_table(spark, tables_dir, "topup_events"))
+
+
+def daily_topup_totals(topups: DataFrame) -> DataFrame:
     """Per subscription and UTC day: summed amount and number of distinct
     successful events."""
     events = ok_topups(topups).dropDuplicates(["event_id"])

@@ -136,6 +136,15 @@ def usage_trend_week_windows(spark: SparkSession, tables_dir: str, anchor=None,
                        *cols.family("accel_m"), *cols.family("accel_b"))
 
 
+def usage_month_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entity and calendar month: the summed counted usage per
+    measure (NULL when no counted row has a value)."""
+    rows = usage_rows(read_table(spark, tables_dir, "usage_daily")).withColumn(
+        "month_start", dates.col_month_start(F.col("day_id")))
+    return rows.groupBy(*ENTITY, "month_start").agg(
+        *[L.value_sum(F.col(m), rows.schema[m].dataType).alias(m) for m in USAGE_MEASURES])
+
+
 def usage_trend_deciles(spark: SparkSession, tables_dir: str, anchor=None, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of each usage measure's newest-window velocity at
     the latest day, for monitoring."""
