@@ -58,6 +58,13 @@ def daily_topup_totals(topups: DataFrame) -> DataFrame:
         F.sum("amount").alias("topup_amount"), F.count(F.lit(1)).alias("topup_count"))
 
 
+def topup_trend_features(spark: SparkSession, tables_dir: str, anchor=None,
+                         spec: TrendSpec = DEFAULT) -> DataFrame:
+    """Velocity and acceleration of daily recharge amount and count at the
+    latest recharge day only."""
+    return topup_trend_snapshots(spark, tables_dir, anchor, spec.with_snapshots(1))
+
+
 def topup_lag_snapshots(spark: SparkSession, tables_dir: str, anchor=None, spec: TrendSpec = DEFAULT) -> DataFrame:
     """Daily recharge amount and count lag tables for anchors a month apart,
     tagged ``month_id``: the input of :func:`topup_trend_snapshots`."""
