@@ -1,11 +1,11 @@
 """One feature row per entity combining monthly revenue and monthly usage trends.
 
-Both sources are cleaned on their own (one shuffle each, on subscription and
-period), then their rows are stacked and a single aggregation on (entity,
-month tag) builds the lags of both sources at once. An entity seen by only
-one source keeps NULL features for the other, which is what a full outer
-join of the two feature tables gives, without shuffling the two feature
-tables a second time to join them.
+Each source builds its own monthly lag table (its own clean-up and one
+aggregation), and the two feature tables, one row per entity each, are
+joined. Stacking both sources into a single aggregation would save that join
+but make every usage row, the largest table, evaluate the revenue lag sums
+too, and would widen the aggregation beyond what Spark compiles into one
+generated function.
 """
 
 from __future__ import annotations
@@ -13,66 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions import dates
-from slopewise.functions.names import quoted
-from slopewise.operators import periods as P
-from slopewise.operators.lags import lag_aggregates
-from slopewise.operators.trend import TrendColumns
+from slopewise.operators.trend import TrendColumns, measure_types
 from slopewise.plans import revenue as rev
 from slopewise.plans import usage as use
-from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, USAGE_MEASURES, revenue_rows, usage_rows
-from slopewise.sources.tables import read_table
+from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, USAGE_MEASURES
 
-SPEC = rev.LATEST_ONLY
 
-
-def _side_rows(rows: DataFrame, period: str, anchor, side: int, own, other, other_types) -> DataFrame:
-    back = F.lit(dates.month_index(anchor)) - dates.col_month_index(F.col(period))
-    return rows.select(
-        *ENTITY,
-        F.lit(side).alias("side"),
-        F.lit(anchor.isoformat()).alias("month_id"),
-        back.cast("int").alias("lag"),
-        *[F.col(m) for m in own],
-        *[F.lit(None).cast(other_types[m]).alias(m) for m in other],
-    ).where((F.col("lag") >= 0) & (F.col("lag") < SPEC.feature_range))
+def _array_features(lags: DataFrame, measures, spec) -> DataFrame:
+    cols = TrendColumns(spec, measures, measure_types(lags, measures))
+    return cols.with_window_stats(lags).select(*ENTITY, "month_id", *cols.velocity_arrays("velo_m"), *cols.velocity_arrays("velo_b"),
+                       *cols.family("accel_m"), *cols.family("accel_b"))
 
 
 def combined_trend_features(spark: SparkSession, tables_dir: str, anchor=None) -> DataFrame:
-    """Revenue and usage monthly trends at each source's latest month, one row
-    per entity and month tag; velocities as arrays by window. A NULL
-    ``register_date`` is its own value."""
-    R = SPEC.feature_range
-    revenue = read_table(spark, tables_dir, "revenue_monthly")
-    usage = read_table(spark, tables_dir, "usage_daily")
-    r_anchor = rev.revenue_anchor(revenue, anchor)
-    u_anchor = dates.month_start(use.usage_anchor(usage, anchor))
-    r_rows = revenue_rows(P.restrict_to_range(revenue, "month_id", [r_anchor], R, "monthly"))
-    u_rows = usage_rows(P.restrict_to_range(usage, "day_id", [u_anchor], R, "monthly")).withColumn(
-        "month_start", dates.col_month_start(F.col("day_id")))
-    r_types = {m: r_rows.schema[m].dataType for m in REVENUE_MEASURES}
-    u_types = {m: u_rows.schema[m].dataType for m in USAGE_MEASURES}
-    stacked = _side_rows(r_rows, "month_start", r_anchor, 0, REVENUE_MEASURES, USAGE_MEASURES, u_types).unionByName(
-        _side_rows(u_rows, "month_start", u_anchor, 1, USAGE_MEASURES, REVENUE_MEASURES, r_types))
-    lags = stacked.groupBy(*ENTITY, "month_id").agg(
-        *lag_aggregates(REVENUE_MEASURES, R, types=r_types),
-        *lag_aggregates(USAGE_MEASURES, R, types=u_types),
-        F.max(F.when(F.col("side") == 0, True)).alias("_has_rev"),
-        F.max(F.when(F.col("side") == 1, True)).alias("_has_use"),
-    )
-    lag_types = {f.name: f.dataType for f in lags.schema.fields}
-    r_cols = TrendColumns(SPEC, REVENUE_MEASURES, {m: lag_types[f"{m}_tm0"] for m in REVENUE_MEASURES}, "r")
-    u_cols = TrendColumns(SPEC, USAGE_MEASURES, {m: lag_types[f"{m}_tm0"] for m in USAGE_MEASURES}, "u")
-    wide = u_cols.with_window_stats(r_cols.with_window_stats(lags))
-
-    def guarded(cols: TrendColumns, flag: str) -> list[str]:
-        exprs = (cols.velocity_arrays_sql("velo_m") + cols.velocity_arrays_sql("velo_b")
-                 + cols.family_sql("accel_m") + cols.family_sql("accel_b"))
-        out = []
-        for e in exprs:
-            body, name = e.rsplit(" AS ", 1)
-            out.append(f"CASE WHEN {flag} THEN {body} END AS {name}")
-        return out
-
-    return wide.selectExpr(*[quoted(k) for k in (*ENTITY, "month_id")],
-                           *guarded(r_cols, "_has_rev"), *guarded(u_cols, "_has_use"))
+    """Full outer join of revenue and usage monthly trend features at each
+    source's latest month, velocities as arrays by window. A NULL
+    ``register_date`` matches NULL. Both sides hold one row per entity, so
+    no key can be hot in this join."""
+    r = _array_features(rev.revenue_lags(spark, tables_dir, rev.LATEST_ONLY, anchor), REVENUE_MEASURES,
+                        rev.LATEST_ONLY)
+    u = _array_features(use.usage_month_lags(spark, tables_dir, use.MONTHLY, anchor), USAGE_MEASURES, use.MONTHLY)
+    u = u.select(*[F.col(c).alias(f"_u_{c}") if c in (*ENTITY, "month_id") else F.col(c) for c in u.columns])
+    cond = ((r["analytic_id"] == u["_u_analytic_id"]) & r["register_date"].eqNullSafe(u["_u_register_date"])
+            & (r["month_id"] == u["_u_month_id"]))
+    joined = r.join(u, cond, "full_outer")
+    keys = [F.coalesce(r[k], u[f"_u_{k}"]).alias(k) for k in (*ENTITY, "month_id")]
+    rest = [c for c in r.columns if c not in (*ENTITY, "month_id")]
+    rest += [c for c in u.columns if not c.startswith("_u_")]
+    return joined.select(*keys, *rest)
