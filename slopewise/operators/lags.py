@@ -159,7 +159,7 @@ def lags_from_fanned(
     """The aggregation half of :func:`lag_table`, for rows that already carry
     ``snapshot`` and ``lag``."""
     types = {m: fanned.schema[m].dataType for m in measures}
-    if how == "sum" and feature_range * len(measures) > WIDE_LAGS:
+    if how == "sum" and _buffer_fields(measures, feature_range, types, presence) > WIDE_LAGS:
         grouped = _pivot_lags(fanned, keys, measures, feature_range, presence, types)
     else:
         grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
@@ -175,10 +175,21 @@ def lags_from_fanned(
     return grouped.selectExpr(*cols)
 
 
-# Above this many lag cells per row, lags are pivoted in two phases instead of
-# one conditional aggregate per cell: a map-side buffer of hundreds of sums per
-# entity would not fit in memory for a task holding many entities.
-WIDE_LAGS = 96
+# Above this many aggregation buffer fields per entity, lags are pivoted in
+# two phases instead of one conditional aggregate per cell: Spark stops
+# generating code for an aggregate wider than 100 fields, and a map task
+# holding many entities would keep hundreds of sums per entity in memory.
+WIDE_LAGS = 90
+
+
+def _buffer_fields(measures, feature_range, types, presence) -> int:
+    """Buffer fields of the conditional lag sums: 2 per decimal sum (value and
+    emptiness), 4 per floating sum (its fallback included), 1 otherwise."""
+    per_lag = 0
+    for m in measures:
+        dtype = types.get(m)
+        per_lag += 2 if isinstance(dtype, T.DecimalType) else 4 if isinstance(dtype, (T.DoubleType, T.FloatType)) else 1
+    return per_lag * feature_range + (1 if presence else 0)
 
 
 def _pivot_lags(fanned, keys, measures, feature_range, presence, types):
