@@ -3,7 +3,8 @@
 After each micro-batch is upserted into the clean usage table, the derived
 table is recomputed from the clean table's last ``R`` days only (the day
 filter prunes partitions), so the cost of a refresh does not grow with the
-history kept.
+history kept. Each refresh is published into the slot readers are not
+using (``sinks.publish``), so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from slopewise.operators import periods as P
 from slopewise.operators.dedup import nan_to_null
 from slopewise.operators.trend import trend_features
 from slopewise.plans.prepare import ENTITY, USAGE_MEASURES
+from slopewise.sources import sinks
 from slopewise.sources.storage import job_folder
 from slopewise.spec import TrendSpec
 from slopewise.streaming.feeds import read_clean_usage, usage_clean_stream
@@ -36,7 +38,7 @@ def lags_from_clean(clean: DataFrame, spec: TrendSpec, anchor=None) -> DataFrame
 
 def _refresh(table: str, out: str, build):
     def refresh(spark: SparkSession) -> None:
-        build(read_clean_usage(spark, table)).write.mode("overwrite").parquet(out)
+        sinks.publish(build(read_clean_usage(spark, table)), out)
     return refresh
 
 
@@ -54,8 +56,9 @@ def _kept_current(spark, tables_dir, job, build) -> DataFrame:
     out = os.path.join(folder, "derived")
     refresh = _refresh(table, out, build)
     usage_clean_stream(spark, tables_dir, folder, after=refresh)
-    refresh(spark)
-    return spark.read.parquet(out)
+    if sinks.published_slot(spark, out) is None:
+        refresh(spark)
+    return spark.read.parquet(sinks.published_slot(spark, out)[0])
 
 
 def usage_stream_lag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
