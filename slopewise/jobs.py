@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from slopewise.plans import backfill, combined, curate, revenue, runs, topup, usage
-from slopewise.streaming import feeds, usage_features
+from slopewise.streaming import feeds, usage_asof, usage_features
 
-_MODULES = (revenue, usage, topup, runs, curate, backfill, combined, feeds, usage_features)
+_MODULES = (revenue, usage, topup, runs, curate, backfill, combined, feeds, usage_features, usage_asof)
 
 
 def find(name: str):
