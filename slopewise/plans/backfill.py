@@ -4,9 +4,12 @@ One snapshot per month, from the earliest month plus ``R-1`` months (the
 first anchor with a full lookback) to the latest month. Anchors are computed
 in chunks of consecutive months; each chunk is one scan and one aggregation
 in which every fact row is copied to the (at most ``R``) anchors that see it,
-and is written as one partition per anchor. A stopped backfill resumes by
-skipping anchors whose partition already exists; an anchor's features only
-look back, so finished anchors never need recomputing.
+and is written as one partition per anchor. Once a chunk's write has
+committed, each of its anchors gets a completion marker. A stopped backfill
+resumes by skipping marked anchors only: a partition folder without a marker
+may be a half-copied commit (object stores move partitions file by file) and
+is written again. An anchor's features only look back, so finished anchors
+never need recomputing.
 """
 
 from __future__ import annotations
@@ -55,14 +58,26 @@ def backfill(spark: SparkSession, tables_dir: str, output: str, spec: TrendSpec
     if bounds["hi"] is None:
         raise ValueError("revenue table has no month to anchor on")
     wanted = history_anchors(bounds["lo"], bounds["hi"], spec.feature_range)
-    done = set(sinks.partition_values(spark, output, "month_id"))
+    done = set(finished_anchors(spark, output))
     todo = [a for a in wanted if a.isoformat() not in done]
     for run in consecutive_runs(todo, chunk_months):
         feats = revenue_trend_snapshots(spark, tables_dir, anchor=run[0], spec=spec.with_snapshots(len(run)))
         sinks.write_partitions(feats, output, ["month_id"])
+        for a in run:
+            sinks.mark_complete(spark, _anchor_folder(output, a.isoformat()))
     return todo
 
 
+def _anchor_folder(output: str, anchor: str) -> str:
+    return f"{output.rstrip('/')}/month_id={anchor}"
+
+
+def finished_anchors(spark: SparkSession, output: str) -> list[str]:
+    """Anchors (``yyyy-MM-dd``) whose partition carries a completion marker."""
+    return [a for a in sinks.partition_values(spark, output, "month_id")
+            if sinks.is_complete(spark, _anchor_folder(output, a))]
+
+
 def revenue_trend_backfill(spark: SparkSession, tables_dir: str, output: str | None = None,
                            chunk_months: int = 12) -> DataFrame:
     """Backfill (or resume) revenue trend features for every monthly anchor

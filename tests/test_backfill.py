@@ -4,6 +4,7 @@ ends with the same table as an uninterrupted run."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -23,7 +24,8 @@ def test_history_anchors_and_runs():
 
 def test_backfill_resumes_to_the_uninterrupted_result(spark, monkeypatch):
     where = tables_dir("sf0.001")
-    full = backfill.revenue_trend_backfill(spark, where, tempfile.mkdtemp(prefix="slopewise-bf-"), chunk_months=6)
+    full_dir = tempfile.mkdtemp(prefix="slopewise-bf-")
+    full = backfill.revenue_trend_backfill(spark, where, full_dir, chunk_months=6)
 
     stopped = tempfile.mkdtemp(prefix="slopewise-bf-")
     real_write = backfill.sinks.write_partitions
@@ -39,10 +41,17 @@ def test_backfill_resumes_to_the_uninterrupted_result(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         backfill.backfill(spark, where, stopped, chunk_months=6)
     monkeypatch.setattr(backfill.sinks, "write_partitions", real_write)
-    finished = set(backfill.sinks.partition_values(spark, stopped, "month_id"))
+    finished = set(backfill.finished_anchors(spark, stopped))
     assert len(finished) == 6
+    # A partition folder without a marker, as a commit cut off while copying
+    # files would leave; its made-up content must be replaced, not kept.
+    partial = [a for a in backfill.sinks.partition_values(spark, full_dir, "month_id") if a not in finished][0]
+    spark.read.parquet(os.path.join(full_dir, f"month_id={partial}")).limit(1).write.parquet(
+        os.path.join(stopped, f"month_id={partial}"))
+    assert partial in set(backfill.sinks.partition_values(spark, stopped, "month_id"))
     computed = backfill.backfill(spark, where, stopped, chunk_months=6)
     assert not finished & {a.isoformat() for a in computed}
+    assert partial in {a.isoformat() for a in computed}
     resumed = backfill.revenue_trend_backfill(spark, where, stopped, chunk_months=6)
     assert_same_rows(spark_rows(resumed), spark_rows(full))
 
