@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 
 from slopewise.plans import revenue, usage
+from slopewise.sources.tables import read_table
+from slopewise.streaming import usage_asof
 from tests.conftest import tables_dir
 
 
@@ -56,3 +58,18 @@ def test_daily_snapshots_read_only_their_lookbacks(spark):
                    ("2024-04-24", "2024-04-30"), ("2024-03-24", "2024-03-30")]:
         assert f"GreaterThanOrEqual(day_id,{lo})" in pushed and f"LessThanOrEqual(day_id,{hi})" in pushed
     assert "2024-04-01" not in pushed
+
+
+def test_point_in_time_build_shuffles_each_version_before_fanning_out(spark):
+    """Copies combined map-side, one shuffle for the version window, one for
+    the lags; each version is copied to its anchors only after the window."""
+    rows = read_table(spark, tables_dir("sf0.001"), "usage_daily")
+    text = plan_text(usage_asof.asof_trends(rows, dt.date(2024, 4, 1), dt.date(2024, 6, 30)))
+    assert count(text, "FileScan parquet") == 1
+    assert count(text, "Exchange hashpartitioning") == 3
+    lines = text.splitlines()
+    generate = next(i for i, line in enumerate(lines) if "Generate" in line)
+    window = next(i for i, line in enumerate(lines) if "Window" in line)
+    assert generate < window
+    assert "GreaterThan(day_id,2024-03-25)" in text and "LessThanOrEqual(day_id,2024-06-30)" in text
+    assert "Python" not in text
