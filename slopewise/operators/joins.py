@@ -35,13 +35,14 @@ def join_lookup_with_hot_keys(
     columns, then ``lookup``'s non-key columns.
 
     One extra pass counts rows per key of ``big`` (with map-side combining)
-    to find the hot keys; their number is bounded by ``1 / hot_share``.
+    to find the hot keys; their number is bounded by ``1 / hot_share``. The
+    row total is a scalar subquery, so building the join starts no job.
     """
     if not 0 < hot_share <= 1:
         raise ValueError("hot_share must be in (0, 1]")
-    total = big.count()
+    total = big.select(F.count(F.lit(1))).scalar()
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= F.lit(max(1.0, hot_share * total))).select(*keys)
+    hot = counts.where(F.col("_rows") >= F.greatest(F.lit(1.0), total * F.lit(hot_share))).select(*keys)
     hot_b = F.broadcast(hot)
     extra = [c for c in lookup.columns if c not in keys]
 

@@ -14,7 +14,13 @@ def test_hot_key_join_equals_plain_join(spark):
     lookup = spark.createDataFrame(
         [("HOT", None, 1.5), ("K1", None, 2.5)] + [(f"K{i}", i % 3, float(i)) for i in range(50)] + [("ZZ", 0, 9.0)],
         "a string, r int, feature double")
-    got = join_lookup_with_hot_keys(big, lookup, ["a", "r"], null_safe=["r"], hot_share=0.1)
+    sc = spark.sparkContext
+    sc.setJobGroup("hot-key-join-build", "building the join only")
+    try:
+        got = join_lookup_with_hot_keys(big, lookup, ["a", "r"], null_safe=["r"], hot_share=0.1)
+        assert list(sc.statusTracker().getJobIdsForGroup("hot-key-join-build")) == []
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
     plain = big.alias("b").join(lookup.alias("l"), (big["a"] == lookup["a"]) & big["r"].eqNullSafe(lookup["r"])) \
         .select("b.sub", "b.a", "b.r", "l.feature")
     assert got.columns == ["sub", "a", "r", "feature"]
