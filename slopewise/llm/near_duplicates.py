@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.components import connected_components, saved
 from slopewise.llm.corpus import per_text, read_documents
+from slopewise.llm.packets import whole_groups
 from slopewise.llm.textarrays import Texts, mix, shingle_hashes, text_slices
 
 _U64 = np.uint64
@@ -126,24 +127,6 @@ def forest_neighbours(representatives: DataFrame, settings: ForestSettings) -> D
     )
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of complete groups from batches that are sorted by `key`."""
-    pending: list[pa.Table] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        keys = table[key].to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut or (pending and pending[-1][key][-1].as_py() != keys[0]):
-            if cut or pending:
-                yield pa.concat_tables([*pending, table.slice(0, cut)])
-            pending = []
-        pending.append(table.slice(cut))
-    if pending:
-        yield pa.concat_tables(pending)
-
-
 def linked_components(shingles: np.ndarray, owners: np.ndarray, count: int, similarity: int) -> np.ndarray:
     """Component number of each of `count` sets, linked where 100 * |A and B| >= similarity * |A or B|.
 
