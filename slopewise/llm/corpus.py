@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.llm.textarrays import Texts, text_slices
 
@@ -33,3 +35,21 @@ def per_text(docs: DataFrame, columns: str, compute: Callable[[Texts], list]) ->
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), *found], names)
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type(docs)}, {columns}")
+
+
+def keep_texts(docs: DataFrame, verdict: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose text `verdict` accepts."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks = [verdict(texts) for texts in text_slices(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *masks])))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def with_buckets(docs: DataFrame, buckets: int) -> DataFrame:
+    """(document, bucket): whole rows as one column, so that no names clash, dealt out by doc_id."""
+    bucket = F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("bigint")
+    return docs.select(F.struct("*").alias("document"), bucket.alias("bucket"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.corpus import per_text, read_documents
+from slopewise.llm.corpus import keep_texts, per_text, read_documents
 from slopewise.llm.textarrays import Texts, text_slices
 
 BUCKET_BITS = 14
@@ -132,31 +132,48 @@ def has_letter(texts: Texts) -> np.ndarray:
     return found
 
 
+def predict(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text of a slice."""
+    margins = np.zeros((len(texts), model.code.shape[1]))
+    sizes = np.maximum(texts.ends - texts.starts - 2, 0)
+    if sizes.any():
+        buckets = ngram_buckets(texts.data)
+        filled = np.flatnonzero(sizes)
+        edges = np.stack([texts.starts[filled], texts.starts[filled] + sizes[filled]], axis=1).ravel()
+        for bit in range(margins.shape[1]):
+            values = np.append(model.weights[:, bit][buckets], np.float32(0)).astype(np.float64)
+            margins[filled, bit] = np.add.reduceat(values, edges)[::2] / sizes[filled]
+    names = np.array([*model.languages, UNDETERMINED], dtype=object)
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+    known = has_letter(texts)
+    best, score = model.decode(margins)
+    return names[np.where(known, best, len(names) - 1)], np.where(known, score, 0.0)
+
+
 def predict_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.6) -> DataFrame:
     """doc_id, lang_pred, score and ambiguous for every document, from its text alone.
 
     `und` with score 0 stands for a text that is null, has no letter, or
     meets a model that has learned nothing."""
-    names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def compute(texts: Texts) -> list:
-        margins = np.zeros((len(texts), model.code.shape[1]))
-        sizes = np.maximum(texts.ends - texts.starts - 2, 0)
-        if sizes.any():
-            buckets = ngram_buckets(texts.data)
-            filled = np.flatnonzero(sizes)
-            edges = np.stack([texts.starts[filled], texts.starts[filled] + sizes[filled]], axis=1).ravel()
-            for bit in range(margins.shape[1]):
-                values = np.append(model.weights[:, bit][buckets], np.float32(0)).astype(np.float64)
-                margins[filled, bit] = np.add.reduceat(values, edges)[::2] / sizes[filled]
-        known = has_letter(texts) & bool(model.languages)
-        best, score = model.decode(margins) if model.languages else (np.zeros(len(texts), int), np.zeros(len(texts)))
-        score = np.where(known, score, 0.0)
-        return [pa.array(names[np.where(known, best, len(names) - 1)], pa.string()), score, known & (score < least_score)]
+        language, score = predict(model, texts)
+        return [pa.array(language, pa.string()), score, (language != UNDETERMINED) & (score < least_score)]
 
     return per_text(docs, "lang_pred string, score double, ambiguous boolean", compute)
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.6) -> DataFrame:
+    """Documents whose language is certain enough; a model without languages rejects nothing."""
+
+    def verdict(texts: Texts) -> np.ndarray:
+        language, score = predict(model, texts)
+        return (language != UNDETERMINED) & (score >= least_score) | (not model.languages)
+
+    return keep_texts(docs, verdict)
+
+
 def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document by a model that learned from four fifths of them."""
     docs = read_documents(spark, tables_dir)

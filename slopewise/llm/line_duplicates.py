@@ -15,11 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from slopewise.llm.components import saved
-from slopewise.llm.corpus import id_type, read_documents
-from slopewise.llm.packets import bucket_count, by_bucket, each_group, pack, unpack
+from slopewise.llm.corpus import id_type, read_documents, with_buckets
+from slopewise.llm.packets import bucket_count, by_bucket, documents, each_group, pack, unpack
 from slopewise.llm.textarrays import Texts, mix, text_slices
 
 _U64 = np.uint64
@@ -261,7 +261,8 @@ def _wanted(met: DataFrame, buckets: int) -> DataFrame:
 def _fetch(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
     """The text of every wanted line, by bucket of the group in which it is compared."""
 
-    def read(texts: pa.Table, asked: pa.Table) -> pa.Table:
+    def read(found: pa.Table, asked: pa.Table) -> pa.Table:
+        texts = documents(found)
         doc, number, cell = _read(asked, WANTED)
         order = np.lexsort((number, doc))
         doc, number, cell = doc[order], number[order], cell[order]
@@ -300,43 +301,75 @@ def _compare(fetched: DataFrame, settings: LineSettings, buckets: int) -> DataFr
     return fetched.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SCHEMA)
 
 
-def remove_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None, with_text: bool = True) -> DataFrame:
-    """Every document without the lines that come earlier in the corpus, exactly or within a few edits.
+def _removals(parts: DataFrame, docs: DataFrame, settings: LineSettings, buckets: int) -> DataFrame:
+    """All line numbers to remove, by bucket of their document."""
+    met = saved(_meet(_file_lines(docs, settings, buckets), settings, buckets))
+    similar = _compare(_fetch(parts, _wanted(met, buckets), buckets), settings, buckets)
+    return met.where(f"kind = {GONE}").unionAll(similar).select("bucket", "kind", "data")
+
+
+def _numbers(removed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(doc_id, line number, kind) of the lines to remove, each once; a repeat counts before a similar line."""
+    doc, number, kind = _read(removed, GONE)
+    order = np.lexsort((kind, number, doc))
+    order = order[~_earlier(order, mix(doc.astype(_U64)) + number)]
+    return doc[order], number[order], kind[order]
+
 
-    Returns doc_id, n_lines, n_repeated, n_similar and, if asked for,
-    kept_text. Earlier means a smaller doc_id, or the same and a smaller line
-    number; lines are judged on the input. A null text stays null and has no
-    lines. Documents without a doc_id stay whole; rows that share one count as
-    one document."""
+def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:
+    """doc_id, n_lines, n_repeated and n_similar: what `remove_duplicate_lines` finds in each document.
+
+    A null text has no lines."""
     settings = settings or LineSettings()
     buckets = bucket_count(docs, 16 << 20)
-    parts = docs.select("doc_id", "text", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(0)).cast("bigint").alias("bucket"))
-    met = saved(_meet(_file_lines(docs, settings, buckets), settings, buckets))
-    similar = _compare(_fetch(parts, _wanted(met, buckets), buckets), settings, buckets)
-    gone = met.where(f"kind = {GONE}").unionAll(similar)
-
-    def cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
-        doc, number, kind = _read(removed, GONE)
-        order = np.lexsort((kind, number, doc))
-        order = order[~_earlier(order, mix(doc.astype(_U64)) + number)]
-        doc, number, kind = doc[order], number[order], kind[order]
-        ids, empty, rows = texts["doc_id"].to_pylist(), texts["text"].is_null().to_pylist(), []
-        for part in text_slices(texts["text"]):
-            for i in range(len(part)):
-                name, missing = ids[part.first + i], empty[part.first + i]
-                low, high = np.searchsorted(doc, [name, name + 1]) if name is not None else (0, 0)
-                lines = part.data[part.starts[i] : part.ends[i]].tobytes().split(b"\n") if with_text or not missing else []
+    parts = with_buckets(docs.select("doc_id", "text"), buckets)
+
+    def count(found: pa.Table, removed: pa.Table) -> pa.Table:
+        texts, (doc, _, kind) = documents(found), _numbers(removed)
+        ids = texts["doc_id"].fill_null(0).to_numpy()
+        named = texts["doc_id"].is_valid().to_numpy()
+        lines = np.concatenate([np.zeros(0, int), *(np.bincount(lines_of(part)[2], minlength=len(part)) for part in text_slices(texts["text"]))])
+        columns = [np.where(texts["text"].is_valid().to_numpy(), lines, 0)]
+        for wanted in range(2):
+            own = doc[kind == wanted]
+            columns.append(np.where(named, np.searchsorted(own, ids, "right") - np.searchsorted(own, ids, "left"), 0))
+        return pa.table([texts["doc_id"], *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "n_lines", "n_repeated", "n_similar"])
+
+    gone = _removals(parts, docs, settings, buckets)
+    schema = f"doc_id {id_type(docs)}, n_lines bigint, n_repeated bigint, n_similar bigint"
+    return parts.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInArrow(count, schema)
+
+
+def remove_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:
+    """`docs` without the lines that come earlier in the corpus, exactly or within a few edits.
+
+    Earlier means a smaller doc_id, or the same and a smaller line number;
+    lines are judged on the input. All other columns stay as they are. A
+    document that loses all its lines keeps an empty text, and a null text
+    stays null. Documents without a doc_id stay whole; rows that share one
+    count as one document."""
+    settings = settings or LineSettings()
+    buckets = bucket_count(docs, 16 << 20)
+    parts = with_buckets(docs, buckets)
+
+    def cut(found: pa.Table, removed: pa.Table) -> pa.Table:
+        texts, (doc, number, _) = documents(found), _numbers(removed)
+        left = texts["text"].to_pylist()
+        for i, name in enumerate(texts["doc_id"].to_pylist()):
+            low, high = np.searchsorted(doc, [name, name + 1]) if name is not None else (0, 0)
+            if high > low and left[i] is not None:
                 drop = set(number[low:high].tolist())
-                left = b"\n".join(x for at, x in enumerate(lines) if at not in drop).decode("utf-8", "replace") if with_text and not missing else None
-                rows.append((0 if missing else len(lines), int((kind[low:high] == 0).sum()), int((kind[low:high] == 1).sum()), left))
-        columns = list(zip(*rows, strict=True)) if rows else [()] * 4
-        table = {"doc_id": texts["doc_id"]} | {n: pa.array(c, pa.int64()) for n, c in zip(("n_lines", "n_repeated", "n_similar"), columns, strict=False)}
-        return pa.table(table | ({"kept_text": pa.array(columns[3], pa.string())} if with_text else {}))
+                left[i] = "\n".join(line for at, line in enumerate(left[i].split("\n")) if at not in drop)
+        place = texts.column_names.index("text")
+        texts = texts.set_column(place, "text", pa.array(left, texts.schema.field(place).type))
+        columns = [texts.column(i).combine_chunks() for i in range(texts.num_columns)]
+        return pa.table({"document": pa.StructArray.from_arrays(columns, fields=list(texts.schema))})
 
-    schema = f"doc_id {id_type(docs)}, n_lines bigint, n_repeated bigint, n_similar bigint" + ", kept_text string" * with_text
-    return parts.groupBy("bucket").cogroup(gone.select("bucket", "kind", "data").groupBy("bucket")).applyInArrow(cut, schema)
+    gone = _removals(parts, docs, settings, buckets)
+    schema = StructType([StructField("document", docs.schema)])
+    return parts.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInArrow(cut, schema).select("document.*")
 
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines of every document an earlier line repeats, exactly or nearly."""
-    return remove_duplicate_lines(read_documents(spark, tables_dir), with_text=False)
+    return count_duplicate_lines(read_documents(spark, tables_dir))

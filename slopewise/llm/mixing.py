@@ -81,6 +81,21 @@ def mix_sources(
     )
 
 
+def mixed_corpus(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_epochs: int = 3, seed: int = 17) -> DataFrame:
+    """The mix itself: the columns of `docs` and `repetition`, a row for every time a document is taken.
+
+    A document that is taken in part keeps its first words, joined by single
+    spaces. Documents that the mix does not need are left out."""
+    plan = mix_sources(docs, weights, max_epochs, seed).groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    plan = plan.where("taken > 0").select(F.col("doc_id").alias("id"), F.struct("size", "taken").alias("plan"))
+    times = F.explode(F.sequence(F.lit(1), F.ceil(F.col("plan.taken") / F.col("plan.size")).cast("int")))
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(plan, F.col("doc_id") == F.col("id")).select("document", "plan", times.alias("repetition"))
+    words = F.least(F.col("plan.size"), F.col("plan.taken") - (F.col("repetition") - 1) * F.col("plan.size")).cast("int")
+    first = F.array_join(F.slice(F.regexp_extract_all("document.text", F.lit(WORD), 0), 1, words), " ")
+    text = F.when(words == F.col("plan.size"), F.col("document.text")).otherwise(first)
+    return rows.withColumn("document", F.col("document").withField("text", text)).select("document.*", "repetition")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 5, 2, 1 takes from each document."""
     return mix_sources(read_documents(spark, tables_dir)).drop("source")

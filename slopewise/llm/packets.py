@@ -70,3 +70,9 @@ def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             yield table.slice(start, end - start)
+
+
+def documents(rows: pa.Table) -> pa.Table:
+    """The columns of the documents that `with_buckets` has put into one."""
+    column = rows["document"].combine_chunks()
+    return pa.table(column.flatten(), names=[field.name for field in column.type])
