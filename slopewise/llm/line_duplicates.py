@@ -23,7 +23,7 @@ from slopewise.llm.packets import bucket_count, by_bucket, documents, each_group
 from slopewise.llm.textarrays import Texts, mix, text_slices
 
 _U64 = np.uint64
-FLUSH = 1 << 18
+FLUSH = 1 << 17
 SCHEMA = "bucket bigint, kind int, data binary"
 #: Kinds of packets: lines by their hash, segments, line numbers to remove, lines to read again.
 LINE, SEGMENT, GONE, CANDIDATE, WANTED, TEXT = range(6)
