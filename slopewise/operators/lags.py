@@ -47,42 +47,61 @@ def fan_out(
     return P.assign_snapshots(narrowed, period, anchors, feature_range, mode)
 
 
-# Floating measures are summed in fixed point: exact and independent of the
-# order rows arrive in, so a sum does not change with the partitioning.
-FIXED_POINT = T.DecimalType(38, 9)
+# A floating value is summed in two parts: what fits this type exactly enough,
+# and the rest. The first part adds up without rounding in any order; the rest
+# is zero for values with up to 9 decimals.
+FIXED_POINT = "DECIMAL(38,9)"
 
+# Values from here on go into the rest whole, so that a sum of a billion
+# fixed-point parts always fits.
+FIXED_POINT_LIMIT = 1e19
 
-# Floating values below this magnitude always fit the fixed-point type with
-# room for a billion-row sum; a group holding a larger or infinite value is
-# summed in plain double arithmetic instead of failing.
-FIXED_POINT_LIMIT = 1e20
+
+def part_names(m: str) -> tuple[str, str]:
+    """Columns that hold the fixed-point part and the rest of a floating measure."""
+    return f"{m}~fixed", f"{m}~rest"
+
+
+def is_floating(dtype: T.DataType | None) -> bool:
+    return isinstance(dtype, (T.DoubleType, T.FloatType))
+
+
+def _parts_sql(v: str) -> tuple[str, str]:
+    fixed = f"CASE WHEN abs({v}) < {FIXED_POINT_LIMIT!r} THEN try_cast({v} AS {FIXED_POINT}) END"
+    return fixed, f"CASE WHEN NOT isnan({v}) THEN {v} - coalesce(CAST({fixed} AS DOUBLE), 0D) END"
+
+
+def split_floating(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add both parts of every floating measure, once per row, so that no
+    value is converted again for every snapshot and lag it counts in."""
+    parts = {}
+    for m in measures:
+        if is_floating(rows.schema[m].dataType) and part_names(m)[0] not in rows.columns:
+            parts |= {name: F.expr(sql) for name, sql in zip(part_names(m), _parts_sql(quoted(m)))}
+    return rows.withColumns(parts) if parts else rows
 
 
 def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
     """Sum of the non-null values; NULL when there are none.
 
-    Floating values are added as ``decimal(38,9)`` and the total turned back
-    into a double once, so the result is the correctly rounded sum of the
-    values (each rounded to 9 decimals) whatever the order of addition.
+    Floating values keep every digit: their fixed-point parts are added
+    exactly and the rest in double, so neither tiny nor huge values are lost.
     NaN counts as missing.
     """
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        finite = F.when(~F.isnan(c), c)
-        exact = F.sum(finite.try_cast(FIXED_POINT)).cast(T.DoubleType())
-        return F.when(F.max(F.abs(finite)) < F.lit(FIXED_POINT_LIMIT), exact).otherwise(F.sum(finite))
+    if is_floating(dtype):
+        small = F.when(F.abs(c) < F.lit(FIXED_POINT_LIMIT), c.try_cast(FIXED_POINT))
+        rest = F.when(~F.isnan(c), c - F.coalesce(small.cast("double"), F.lit(0.0)))
+        return F.coalesce(F.sum(small).cast("double"), F.lit(0.0)) + F.sum(rest)
     return F.sum(c)
 
 
 def _lag_sum_sql(m: str, k: int, dtype: T.DataType | None) -> str:
     """Text of ``value_sum`` over the rows at lag ``k`` (one parse on the JVM
     instead of a chain of Python calls per cell)."""
-    v = quoted(m)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        x = f"CASE WHEN lag = {k} AND NOT isnan({v}) THEN {v} END"
-        return (f"CASE WHEN max(abs({x})) < {FIXED_POINT_LIMIT!r} "
-                f"THEN CAST(sum(try_cast({x} AS DECIMAL(38,9))) AS DOUBLE) ELSE sum({x}) END"
-                f" AS {quoted(lag_name(m, k))}")
-    return f"sum(CASE WHEN lag = {k} THEN {v} END) AS {quoted(lag_name(m, k))}"
+    if is_floating(dtype):
+        fixed, rest = (f"sum(CASE WHEN lag = {k} THEN {quoted(name)} END)" for name in part_names(m))
+        return f"coalesce(CAST({fixed} AS DOUBLE), 0D) + {rest} AS {quoted(lag_name(m, k))}"
+    return f"sum(CASE WHEN lag = {k} THEN {quoted(m)} END) AS {quoted(lag_name(m, k))}"
 
 
 def lag_aggregates(
@@ -95,8 +114,8 @@ def lag_aggregates(
     values, so absence stays visible until a zero fill. ``first`` takes the
     value of the row that is first by ``order_by`` at that lag, even when
     that value is NULL; ``max`` and ``min`` are also available. With
-    ``presence`` a ``lag_mask`` column gets bit k set when any row sits at
-    lag k.
+    ``presence``, ``lags_present`` counts the lags with any row and
+    ``newest_present`` tells whether lag 0 has one.
     """
     out = []
     for k in range(feature_range - 1, -1, -1):
@@ -117,7 +136,8 @@ def lag_aggregates(
                 raise ValueError(f"unsupported lag aggregate {how!r}")
             out.append(agg if how == "sum" else agg.alias(lag_name(m, k)))
     if presence:
-        out.append(F.bit_or(F.expr("shiftleft(1L, lag)")).alias("lag_mask"))
+        out.append(F.size(F.collect_set("lag")).alias("lags_present"))
+        out.append(F.max(F.col("lag") == 0).alias("newest_present"))
     return out
 
 
@@ -134,14 +154,21 @@ def lag_table(
     how: str = "sum",
     presence: bool = False,
     order_by: Column | None = None,
+    last_days: Sequence[dt.date] | None = None,
+    day: str | None = None,
 ) -> DataFrame:
     """Keys, the snapshot tag (``month_id``), then ``<measure>_tm<k>``.
 
     One row per snapshot and entity with at least one row in that snapshot's
-    lags. ``rows`` hold one row per fact at any grain finer than the entity
+    lags. For monthly lags over daily facts, ``last_days`` ends each snapshot at
+    its own day: facts whose ``day`` is later stay out. ``rows`` hold one row per fact at any grain finer than the entity
     (for instance one per subscription and period); they are summed per lag.
     """
+    if how == "sum":
+        rows = split_floating(rows, measures)
     fanned = fan_out(rows, period, anchors, feature_range, mode, date_column)
+    if last_days is not None:
+        fanned = fanned.where(col(day or period) <= F.element_at(F.array(*map(F.lit, last_days)), F.col("snapshot") + 1))
     return lags_from_fanned(fanned, keys, measures, anchors, feature_range, tag, how, presence, order_by)
 
 
@@ -159,6 +186,8 @@ def lags_from_fanned(
     """The aggregation half of :func:`lag_table`, for rows that already carry
     ``snapshot`` and ``lag``."""
     types = {m: fanned.schema[m].dataType for m in measures}
+    if how == "sum":
+        fanned = split_floating(fanned, measures)
     if how == "sum" and _buffer_fields(measures, feature_range, types, presence) > WIDE_LAGS:
         grouped = _pivot_lags(fanned, keys, measures, feature_range, presence, types)
     else:
@@ -171,7 +200,7 @@ def lags_from_fanned(
         cols.append(f"element_at(array({tags}), snapshot + 1) AS {quoted(tag)}")
     cols += [quoted(c) for c in lag_names(measures, feature_range)]
     if presence:
-        cols.append("lag_mask")
+        cols += ["lags_present", "newest_present"]
     return grouped.selectExpr(*cols)
 
 
@@ -184,26 +213,32 @@ WIDE_LAGS = 90
 
 def _buffer_fields(measures, feature_range, types, presence) -> int:
     """Buffer fields of the conditional lag sums: 2 per decimal sum (value and
-    emptiness), 4 per floating sum (its fallback included), 1 otherwise."""
+    emptiness), 3 per floating sum (both parts), 1 otherwise."""
     per_lag = 0
     for m in measures:
         dtype = types.get(m)
-        per_lag += 2 if isinstance(dtype, T.DecimalType) else 4 if isinstance(dtype, (T.DoubleType, T.FloatType)) else 1
+        per_lag += 2 if isinstance(dtype, T.DecimalType) else 3 if is_floating(dtype) else 1
     return per_lag * feature_range + (1 if presence else 0)
 
 
 def _pivot_lags(fanned, keys, measures, feature_range, presence, types):
     """Lags through Spark's pivot: first one sum per (entity, snapshot, lag),
     then one row per (entity, snapshot) with a slot per lag."""
-    aggs = [value_sum(col(m), types[m]).alias(m) for m in measures]
+    aggs = []
+    for m in measures:
+        fixed, rest = part_names(m)
+        exact = F.coalesce(F.sum(col(fixed)).cast("double"), F.lit(0.0)) + F.sum(col(rest)) if is_floating(types[m]) else F.sum(col(m))
+        aggs.append(exact.alias(m))
     if presence:
         aggs.append(F.count(F.lit(1)).alias("_rows"))
     wide = fanned.groupBy(*[col(k) for k in keys], "snapshot").pivot("lag", list(range(feature_range))).agg(*aggs)
     out = [quoted(k) for k in keys] + ["snapshot"]
-    out += [f"{quoted(f'{k}_{m}')} AS {quoted(lag_name(m, k))}" for k in range(feature_range) for m in measures]
+    # Spark leaves the aggregate's name out of a pivot's columns if there is only one.
+    cell = "{k}_{m}" if len(aggs) > 1 else "{k}"
+    out += [f"{quoted(cell.format(k=k, m=m))} AS {quoted(lag_name(m, k))}" for k in range(feature_range) for m in measures]
     if presence:
-        bits = " + ".join(f"(CASE WHEN `{k}__rows` IS NULL THEN 0L ELSE {1 << k}L END)" for k in range(feature_range))
-        out.append(f"{bits} AS lag_mask")
+        present = " + ".join(f"CAST(`{k}__rows` IS NOT NULL AS INT)" for k in range(feature_range))
+        out += [f"{present} AS lags_present", "`0__rows` IS NOT NULL AS newest_present"]
     return wide.selectExpr(*out)
 
 

@@ -150,8 +150,8 @@ class TrendColumns:
     def sum_of_squares(self, m: str, terms: list[str], den: int) -> str:
         """Sum of (t / den)^2 over ``terms``.
 
-        For exact measures the squares are added as whole numbers in decimal
-        and divided once, so the result is correctly rounded; floating
+        For exact measures the squares are added as whole numbers in decimal,
+        which is exact, and divided once in double; floating
         measures square and add in double.
         """
         s = self.scale[m]
@@ -159,7 +159,7 @@ class TrendColumns:
             d = f"{float(den)!r}D"
             return _add([f"(({t}) / {d}) * (({t}) / {d})" for t in terms])
         total = _add([f"CAST({t} AS DECIMAL(38,0)) * CAST({t} AS DECIMAL(38,0))" for t in terms])
-        return f"CAST({total} / CAST({den * den * 10 ** (2 * s)} AS DECIMAL(38,0)) AS DOUBLE)"
+        return f"CAST({total} AS DOUBLE) / {float(den * den * 10 ** (2 * s))!r}D"
 
     def velo_m_parts(self, m: str, j: int) -> tuple[Column, int]:
         """Numerator and integer denominator of ``velo_m``: for exact measures

@@ -8,8 +8,9 @@ and is written as one partition per anchor. Once a chunk's write has
 committed, each of its anchors gets a completion marker. A stopped backfill
 resumes by skipping marked anchors only: a partition folder without a marker
 may be a half-copied commit (object stores move partitions file by file) and
-is written again. An anchor's features only look back, so finished anchors
-never need recomputing.
+is written again. The marker names the state of the months that the anchor
+looks back on, so a load that restates a month has exactly the anchors that
+see it computed again.
 """
 
 from __future__ import annotations
@@ -51,20 +52,23 @@ def consecutive_runs(anchors: list[dt.date], size: int) -> list[list[dt.date]]:
 
 def backfill(spark: SparkSession, tables_dir: str, output: str, spec: TrendSpec = DEFAULT,
              chunk_months: int = 12) -> list[dt.date]:
-    """Write every missing anchor's features under ``output``; returns the
-    anchors computed in this call."""
+    """Write the features of every anchor that is missing or whose months have
+    changed since; returns the anchors computed in this call."""
     revenue = read_table(spark, tables_dir, "revenue_monthly")
     bounds = revenue.agg(F.min("month_id").alias("lo"), F.max("month_id").alias("hi")).first()
     if bounds["hi"] is None:
         raise ValueError("revenue table has no month to anchor on")
     wanted = history_anchors(bounds["lo"], bounds["hi"], spec.feature_range)
-    done = set(finished_anchors(spark, output))
-    todo = [a for a in wanted if a.isoformat() not in done]
+    month = dates.col_month_start(F.col("month_id"))
+    months = {r["month"]: f"{r['rows']}:{r['hashes']}" for r in
+              revenue.where("month_id is not null").groupBy(month.alias("month")).agg(*sinks.content_state(revenue)).collect()}
+    seen = {a: repr((spec, [months.get(dates.add_months(a, -k)) for k in range(spec.feature_range)])) for a in wanted}
+    todo = [a for a in wanted if not sinks.is_complete(spark, _anchor_folder(output, a.isoformat()), seen[a])]
     for run in consecutive_runs(todo, chunk_months):
         feats = revenue_trend_snapshots(spark, tables_dir, anchor=run[0], spec=spec.with_snapshots(len(run)))
         sinks.write_partitions(feats, output, ["month_id"])
         for a in run:
-            sinks.mark_complete(spark, _anchor_folder(output, a.isoformat()))
+            sinks.mark_complete(spark, _anchor_folder(output, a.isoformat()), seen[a])
     return todo
 
 
@@ -72,12 +76,6 @@ def _anchor_folder(output: str, anchor: str) -> str:
     return f"{output.rstrip('/')}/month_id={anchor}"
 
 
-def finished_anchors(spark: SparkSession, output: str) -> list[str]:
-    """Anchors (``yyyy-MM-dd``) whose partition carries a completion marker."""
-    return [a for a in sinks.partition_values(spark, output, "month_id")
-            if sinks.is_complete(spark, _anchor_folder(output, a))]
-
-
 def revenue_trend_backfill(spark: SparkSession, tables_dir: str, output: str | None = None,
                            chunk_months: int = 12) -> DataFrame:
     """Backfill (or resume) revenue trend features for every monthly anchor

@@ -124,11 +124,10 @@ def revenue_snapshot_counts(spark: SparkSession, tables_dir: str, anchor=None, s
     """Per snapshot: entities with a row, those with all lags present, and
     those present only at lag 0."""
     lags = revenue_lags(spark, tables_dir, spec, anchor, presence=True)
-    full = (1 << spec.feature_range) - 1
     return lags.groupBy("month_id").agg(
         F.count(F.lit(1)).alias("entities"),
-        F.count(F.when(F.col("lag_mask") == full, 1)).alias("full_history"),
-        F.count(F.when(F.col("lag_mask") == 1, 1)).alias("only_newest"),
+        F.count(F.when(F.col("lags_present") == spec.feature_range, 1)).alias("full_history"),
+        F.count(F.when((F.col("lags_present") == 1) & F.col("newest_present"), 1)).alias("only_newest"),
     )
 
 

@@ -32,7 +32,7 @@ from slopewise.plans.prepare import (
 )
 from slopewise.sources import sinks
 from slopewise.sources.storage import job_folder
-from slopewise.sources.tables import FEATURE_SOURCES, read_table
+from slopewise.sources.tables import FEATURE_SOURCES, read_table, stored_schema
 from slopewise.spec import TrendSpec
 
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -144,21 +144,27 @@ def run_features(spark: SparkSession, tables_dir: str, source: str, date_column:
         rows = rows.withColumn("_day", F.to_date(F.col(date_column)))
     period = P.period_column("_day", spec.mode)
     rows = rows.withColumn("_period", period)
-    lags = L.lag_table(rows, list(keys), "_period", list(measures), anchors, spec.feature_range, spec.mode)
+    # Revenue comes as whole months; daily facts end at each anchor's day.
+    last_days = anchors if spec.mode == "monthly" and source != "revenue_monthly" else None
+    lags = L.lag_table(rows, list(keys), "_period", list(measures), anchors, spec.feature_range, spec.mode,
+                       last_days=last_days, day="_day")
     return trend_features(lags, keys, measures, spec)
 
 
-def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring_day=None) -> tuple[int, str, str]:
-    """Write one valid request's features unless a finished write exists.
-    ``scoring_day`` overrides the request's own (for a resolved latest date)."""
+def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring_day=None,
+                source_state: str = "") -> tuple[int, str, str]:
+    """Write one valid request's features unless a finished write of the same
+    request over the same anchor and source rows exists. ``scoring_day``
+    overrides the request's own (for a resolved latest date)."""
     spec = TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
                      request["start_period"], request["num_snapshots"])
     path = os.path.join(out, f"run_id={request['run_id']}")
-    if not sinks.is_complete(spark, path):
+    made_from = repr((request, str(scoring_day or request["scoring_day"]), source_state))
+    if not sinks.is_complete(spark, path, made_from):
         feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
                              list(request["key_columns"]), spec, scoring_day or request["scoring_day"])
         sinks.write_partitions(feats, path, ["month_id"])
-        sinks.mark_complete(spark, path)
+        sinks.mark_complete(spark, path, made_from)
     return request["run_id"], request["source_table"], path
 
 
@@ -169,8 +175,10 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     Requests are independent Spark jobs, so up to ``parallel`` of them are
     submitted at once and share the cluster. A finished write leaves a
-    marker; finished runs are skipped when the batch is started again,
-    so a batch stopped half way resumes where it left off. Returns one row
+    marker that names the request, its anchor and the state of its source;
+    runs for which nothing changed are skipped when the batch is started
+    again, so a batch stopped half way resumes where it left off, and new
+    data is taken in. Returns one row
     per valid run with its output folder and row count.
     """
     out = output_dir or job_folder(spark, "feature_runs_batch", tables_dir)
@@ -184,9 +192,14 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     latest = {(r["source_table"], r["date_column"]): r["latest"]
               for r in latest_dates(spark, tables_dir, pairs).collect()}
 
+    states = {}
+    for source in {r["source_table"] for r in requests}:
+        table = read_table(spark, tables_dir, source)
+        states[source] = repr(table.agg(*sinks.content_state(table)).first())
+
     def one(r):
         day = r["scoring_day"] or latest.get((r["source_table"], r["date_column"]))
-        return run_request(spark, tables_dir, r, out, day)
+        return run_request(spark, tables_dir, r, out, day, states[r["source_table"]])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         done = list(pool.map(one, requests))
@@ -215,7 +228,7 @@ def infer_measures(schema: T.StructType, exclude=NOT_MEASURES) -> list[tuple[str
 
 
 def measure_columns(spark: SparkSession, tables_dir: str, tables=("revenue_monthly", "usage_daily")) -> DataFrame:
-    """The measure columns of each fact table, read from its schema."""
+    """The measure columns of each fact table as it is stored, new columns included."""
     rows = [(t, n, dtype, pos) for t in tables for n, dtype, pos in
-            infer_measures(read_table(spark, tables_dir, t).schema)]
+            infer_measures(stored_schema(spark, tables_dir, t))]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, position int")

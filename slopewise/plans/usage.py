@@ -153,14 +153,17 @@ def usage_trend_deciles(spark: SparkSession, tables_dir: str, anchor=None, accur
 
 
 def usage_month_lags(spark: SparkSession, tables_dir: str, spec: TrendSpec = MONTHLY, anchor=None) -> DataFrame:
-    """Usage rolled up to calendar months, as monthly lag snapshots."""
+    """Usage rolled up to calendar months, as monthly lag snapshots.
+
+    Each snapshot ends at its anchor's day, so an anchor inside a month sees
+    nothing of what comes later in that month."""
     usage = read_table(spark, tables_dir, "usage_daily")
-    base = dates.month_start(usage_anchor(usage, anchor))
-    anchors = dates.snapshot_anchors(base, spec.num_snapshots)
+    last_days = dates.snapshot_anchors(usage_anchor(usage, anchor), spec.num_snapshots)
+    anchors = [dates.month_start(day) for day in last_days]
     raw = P.restrict_to_range(usage, "day_id", anchors, spec.feature_range, "monthly")
     rows = usage_rows(raw).withColumn("month_start", dates.col_month_start(F.col("day_id")))
     return L.lag_table(rows, list(ENTITY), "month_start", list(USAGE_MEASURES), anchors,
-                       spec.feature_range, "monthly")
+                       spec.feature_range, "monthly", last_days=last_days, day="day_id")
 
 
 def usage_monthly_trend_features(spark: SparkSession, tables_dir: str, anchor=None,

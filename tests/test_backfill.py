@@ -41,7 +41,8 @@ def test_backfill_resumes_to_the_uninterrupted_result(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         backfill.backfill(spark, where, stopped, chunk_months=6)
     monkeypatch.setattr(backfill.sinks, "write_partitions", real_write)
-    finished = set(backfill.finished_anchors(spark, stopped))
+    finished = {a for a in backfill.sinks.partition_values(spark, stopped, "month_id")
+                if backfill.sinks.markers(spark, os.path.join(stopped, f"month_id={a}"), backfill.sinks.COMPLETE)}
     assert len(finished) == 6
     # A partition folder without a marker, as a commit cut off while copying
     # files would leave; its made-up content must be replaced, not kept.

@@ -4,6 +4,7 @@ entities."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import time
@@ -24,11 +25,12 @@ def test_batch_writes_each_valid_run_and_resumes(spark):
     got = spark.read.parquet(os.path.join(out, "run_id=1468")).withColumn("month_id", F.col("month_id").cast("string"))
     want = revenue.revenue_trend_snapshots(spark, where)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
-    before = os.path.getmtime(os.path.join(out, "run_id=1468", "_COMPLETE"))
+    marker, = glob.glob(os.path.join(out, "run_id=1468", "_COMPLETE*"))
+    before = os.path.getmtime(marker)
     time.sleep(1)
     again = {r.run_id: r.rows for r in runs.feature_runs_batch(spark, where, out).collect()}
     assert again == {k: v.rows for k, v in summary.items()}
-    assert os.path.getmtime(os.path.join(out, "run_id=1468", "_COMPLETE")) == before
+    assert os.path.getmtime(marker) == before
 
 
 def test_deciles_are_within_one_percent_in_rank(spark):
