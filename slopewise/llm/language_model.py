@@ -136,7 +136,7 @@ def count_words(docs: DataFrame, settings: ModelSettings, buckets: int) -> DataF
                 hashes, _, ending = token_stream(texts, settings.endings)
                 found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                 parts.append([found, counts, ending[first]])
-                if len(parts) == 16:
+                if len(parts) == 64:
                     parts[:] = [merged()]
         if parts:
             words, counts, ending = merged()

@@ -2,7 +2,7 @@
 UTF-8 bytes of an Arrow column.
 
 Spark hands a Python task Arrow batches; these helpers cut a batch into
-slices of a few megabytes of text and find every word in a slice with array
+slices of half a megabyte of text and find every word in a slice with array
 operations, so no Python code runs per word and memory stays bounded by the
 slice (or by the longest single text, if that is longer)."""
 
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
