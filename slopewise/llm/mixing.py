@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopewise.llm.components import saved
 from slopewise.llm.corpus import read_documents
 
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -56,11 +57,11 @@ def mix_sources(
     Returns doc_id, source, size, source_size, target and taken. Documents
     without words take part with size 0. Order within a source depends on
     doc_id and seed alone, so reruns agree. A source's order is summed in
-    blocks of hash values first, so no task ever sees a whole source."""
+    blocks of hash values first, so no task ever sees a whole source. Texts are
+    read once: their sizes are kept in the checkpoint folder."""
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sized = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("place"), F.pmod(F.shiftrightunsigned(order, 40), F.lit(ORDER_BLOCKS)).alias("block")
-    )
+    block = F.pmod(F.shiftrightunsigned(order, 40), F.lit(ORDER_BLOCKS))
+    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("place"), block.alias("block")))
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     before = F.sum("block_size").over(Window.partitionBy("source").orderBy("block")) - F.col("block_size")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, max_epochs)
