@@ -83,6 +83,9 @@ def fit_language_model(counts: dict[str, np.ndarray]) -> LanguageModel:
     languages of either side; bits that separate them poorly count less."""
     languages = sorted(counts)
     code = codewords(len(languages))
+    if not languages:
+        nothing = np.zeros(0)
+        return LanguageModel([], code, np.zeros((1 << BUCKET_BITS, 0), np.float32), nothing, nothing, nothing)
     rates = np.array([(counts[x] + 0.5) / (counts[x] + 0.5).sum() for x in languages])
     weights = np.zeros((1 << BUCKET_BITS, code.shape[1]))
     for bit in range(code.shape[1]):

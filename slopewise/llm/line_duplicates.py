@@ -40,11 +40,13 @@ KINDS = {
 @dataclass(frozen=True)
 class LineSettings:
     """Lines under `least_bytes` are never removed. `block` bounds how many
-    lines with one segment meet in a task; larger groups meet block by block."""
+    lines with one segment meet in a task; larger groups meet block by block.
+    `bucket_bytes` is about how much text a task holds at once."""
 
     edits: int = 2
     least_bytes: int = 24
     block: int = 8192
+    bucket_bytes: int = 4 << 20
 
 
 def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -321,7 +323,7 @@ def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None)
 
     A null text has no lines."""
     settings = settings or LineSettings()
-    buckets = bucket_count(docs, 16 << 20)
+    buckets = bucket_count(docs, settings.bucket_bytes)
     parts = with_buckets(docs.select("doc_id", "text"), buckets)
 
     def count(found: pa.Table, removed: pa.Table) -> pa.Table:
@@ -349,7 +351,7 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None
     stays null. Documents without a doc_id stay whole; rows that share one
     count as one document."""
     settings = settings or LineSettings()
-    buckets = bucket_count(docs, 16 << 20)
+    buckets = bucket_count(docs, settings.bucket_bytes)
     parts = with_buckets(docs, buckets)
 
     def cut(found: pa.Table, removed: pa.Table) -> pa.Table:

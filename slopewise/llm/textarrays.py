@@ -129,6 +129,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         low = bounds[row]
         yield Texts(data[low : bounds[stop]], bounds[row:stop] - low, bounds[row + 1 : stop + 1] - low, row)
         row = stop
+    pa.default_memory_pool().release_unused()
 
 
 def sums_by_text(texts: Texts, owner: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
