@@ -41,8 +41,9 @@ def latest_row(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (compared left to right).
 
-    Built as a grouped ``max_by`` so that it aggregates map-side before the
-    shuffle and needs no sort.
+    Built as a grouped ``max_by``, which sorts on both sides of the shuffle:
+    a key with any number of copies sends one row per map task, where a window
+    would gather them all in one task.
     """
     others = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order)).alias("_w")

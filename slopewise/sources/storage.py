@@ -15,7 +15,7 @@ import tempfile
 
 # Bumped when the layout of stored tables or stream checkpoints changes, so a
 # new version never resumes from state it cannot read.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 from pyspark.sql import SparkSession
 

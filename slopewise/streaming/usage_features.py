@@ -18,11 +18,12 @@ from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.dedup import nan_to_null
 from slopewise.operators.trend import trend_features
+from slopewise.plans.curate import read_clean_usage
 from slopewise.plans.prepare import ENTITY, USAGE_MEASURES
 from slopewise.sources import sinks
 from slopewise.sources.storage import job_folder
 from slopewise.spec import TrendSpec
-from slopewise.streaming.feeds import read_clean_usage, usage_clean_stream
+from slopewise.streaming.feeds import usage_clean_stream
 
 WEEK = TrendSpec("daily", 7, 3, 2, 0, 1)
 
