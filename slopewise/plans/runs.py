@@ -10,6 +10,7 @@ run.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slopewise.functions import dates
+from slopewise.functions.names import col
 from slopewise.operators import lags as L
 from slopewise.operators import periods as P
 from slopewise.operators.trend import trend_features
@@ -32,7 +34,7 @@ from slopewise.plans.prepare import (
 )
 from slopewise.sources import sinks
 from slopewise.sources.storage import job_folder
-from slopewise.sources.tables import FEATURE_SOURCES, read_table, stored_schema
+from slopewise.sources.tables import FEATURE_SOURCES, read_stored, read_table
 from slopewise.spec import TrendSpec
 
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -230,5 +232,42 @@ def infer_measures(schema: T.StructType, exclude=NOT_MEASURES) -> list[tuple[str
 def measure_columns(spark: SparkSession, tables_dir: str, tables=("revenue_monthly", "usage_daily")) -> DataFrame:
     """The measure columns of each fact table as it is stored, new columns included."""
     rows = [(t, n, dtype, pos) for t in tables for n, dtype, pos in
-            infer_measures(stored_schema(spark, tables_dir, t))]
+            infer_measures(read_stored(spark, tables_dir, t).schema)]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, position int")
+
+
+# ---- any table ------------------------------------------------------------------
+
+
+def trend_features_of(rows: DataFrame, date_column: str, keys: Sequence[str], spec: TrendSpec = TrendSpec(),
+                      anchor=None, measures: Sequence[str] | None = None) -> DataFrame:
+    """Trend features of any dated rows: ``keys``, ``month_id`` and the features.
+
+    Every row counts, so clean the rows first where copies or corrections may
+    occur. The measures default to the numeric columns (:func:`infer_measures`)
+    that are neither keys nor the date, the anchor to the latest date. Instants
+    are dated in UTC, and rows after an anchor's day never count for it."""
+    if measures is None:
+        measures = [name for name, _, _ in infer_measures(rows.schema, (*NOT_MEASURES, *keys, date_column))]
+    if not measures:
+        raise ValueError("no numeric column to compute features of")
+    day = _date_of(rows, date_column)
+    base = dates.as_date(anchor) if anchor else P.latest_date(rows.select(day.alias("d")), "d")
+    anchors = dates.snapshot_anchors(base, spec.num_snapshots)
+    if isinstance(rows.schema[date_column].dataType, T.TimestampType):
+        spans = P.lookback_intervals(anchors, spec.feature_range, spec.mode)
+        near = restrict_instants(rows, date_column, spans)
+    else:
+        near = P.restrict_to_range(rows, date_column, anchors, spec.feature_range, spec.mode)
+    dated = near.select(*[col(c) for c in (*keys, *measures)], day.alias("_day")).withColumn(
+        "_period", P.period_column("_day", spec.mode))
+    lags = L.lag_table(dated, list(keys), "_period", list(measures), anchors, spec.feature_range, spec.mode,
+                       last_days=anchors if spec.mode == "monthly" else None, day="_day")
+    return trend_features(lags, keys, measures, spec)
+
+
+def table_trend_features(spark: SparkSession, tables_dir: str, table: str, date_column: str, keys: Sequence[str],
+                         anchor=None, spec: TrendSpec = TrendSpec(),
+                         measures: Sequence[str] | None = None) -> DataFrame:
+    """:func:`trend_features_of` the stored table called ``table``."""
+    return trend_features_of(read_stored(spark, tables_dir, table), date_column, keys, spec, anchor, measures)

@@ -112,12 +112,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stored_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
-    """The schema that table ``name`` has where it is stored, whatever is declared here."""
+def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any table of ``tables_dir`` with the columns it has where it is stored, whatever is declared here."""
     if tables_dir.startswith(CATALOG):
         database = tables_dir[len(CATALOG):]
-        return spark.table(f"{database}.{name}" if database else name).schema
-    return spark.read.parquet(table_path(tables_dir, name)).schema
+        return spark.table(f"{database}.{name}" if database else name)
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None):
