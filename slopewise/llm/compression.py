@@ -76,7 +76,8 @@ def word_statistics(texts: Texts) -> dict[str, np.ndarray]:
     triples, at = shingle_hashes(mix(hashes.runs(starts, ends)), owner, 3)
     order = np.argsort(mix(triples + mix(owner[at])), kind="stable")
     keys = mix(triples + mix(owner[at]))[order]
-    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[1:] == keys[:-1]
     repeated = at[order[same[1:] | same[:-1]]]
     words = np.zeros(len(starts), bool)
     for step in range(3):
