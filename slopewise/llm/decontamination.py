@@ -26,6 +26,8 @@ _U64 = np.uint64
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 _SIEVE_BITS = 22
+#: Shingles of the windows fingerprinted at a time, which bounds memory for items of any length.
+WINDOW_SHINGLES = 1 << 17
 
 
 def fingerprints(shingles: np.ndarray) -> np.ndarray:
@@ -100,7 +102,14 @@ class BenchmarkIndex:
         return window[near], item[near]
 
 
-def leaks_in_text(index: BenchmarkIndex, hashes: np.ndarray, least: float, step: int = 2048) -> dict[int, tuple[float, int]]:
+def windows_around(places: np.ndarray, width: int, last: int) -> np.ndarray:
+    """Starts, up to `last`, of the windows that hold any of `places`, or lie nearest to it."""
+    opened = np.bincount(np.clip(places - width + 1, 0, last), minlength=last + 2)
+    closed = np.bincount(np.clip(places, 0, last) + 1, minlength=last + 2)
+    return np.flatnonzero(np.cumsum(opened - closed) > 0)
+
+
+def leaks_in_text(index: BenchmarkIndex, hashes: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
     """Best similarity and first word of the best window, for each item found in one text."""
     best: dict[int, tuple[float, int]] = {}
     at, lengths = index.hits(hashes)
@@ -109,8 +118,8 @@ def leaks_in_text(index: BenchmarkIndex, hashes: np.ndarray, least: float, step:
         if len(hashes) < width:
             starts, width = np.zeros(1, np.int64), len(hashes)
         else:
-            around = at[lengths == length][:, None] - np.arange(width)[None]
-            starts = np.unique(np.clip(around, 0, len(hashes) - width))
+            starts = windows_around(at[lengths == length], width, len(hashes) - width)
+        step = max(1, WINDOW_SHINGLES // width)
         for low in range(0, len(starts), step):
             part = starts[low : low + step]
             windows = hashes[part[:, None] + np.arange(width)[None]]
