@@ -73,7 +73,7 @@ def mix_sources(
         .select("b.source", "block", "before", "source_size", "target", whole.alias("whole"))
         .withColumn("rest", F.round("target").cast("bigint") - F.col("whole") * F.col("source_size"))
     )
-    inside = F.sum("size").over(Window.partitionBy("d.source", "d.block").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("size").over(Window.partitionBy("d.source", "d.block").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1))
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before") - F.coalesce(inside, F.lit(0))))
     return (
         sized.alias("d")
@@ -86,7 +86,8 @@ def mixed_corpus(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     """The mix itself: the columns of `docs` and `repetition`, a row for every time a document is taken.
 
     A document that is taken in part keeps its first words, joined by single
-    spaces. Documents that the mix does not need are left out."""
+    spaces. Documents that the mix does not need are left out. Rows that repeat a
+    doc_id are each taken as often as the one that is taken most."""
     plan = mix_sources(docs, weights, max_epochs, seed).groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
     plan = plan.where("taken > 0").select(F.col("doc_id").alias("id"), F.struct("size", "taken").alias("plan"))
     times = F.explode(F.sequence(F.lit(1), F.ceil(F.col("plan.taken") / F.col("plan.size")).cast("int")))
