@@ -61,6 +61,7 @@ def main(argv=None) -> None:
     options.add_argument("--date-column")
     options.add_argument("--keys", type=lambda text: text.split(","), help="comma-separated columns")
     options.add_argument("--measures", type=lambda text: text.split(","), help="comma-separated columns")
+    options.add_argument("--exclude", type=lambda text: text.split(","), help="numeric columns that are no measures")
     args = {k: v for k, v in vars(parser.parse_args(argv)).items() if v is not None}
     name, tables, out = (args.pop(k) for k in ("job", "tables", "out"))
     try:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from slopewise.plans import backfill, combined, curate, revenue, runs, topup, usage
+from slopewise.plans import backfill, combined, correlation, curate, forecast, revenue, runs, sales, topup, usage, versions
 from slopewise.streaming import feeds, usage_asof, usage_features
 
-_MODULES = (revenue, usage, topup, runs, curate, backfill, combined, feeds, usage_features, usage_asof)
+_MODULES = (revenue, usage, topup, runs, curate, backfill, combined, feeds, usage_features, usage_asof,
+            versions, correlation, forecast, sales)
 
 
 def find(name: str):

@@ -97,9 +97,8 @@ def latest_dates(spark: SparkSession, tables_dir: str, pairs) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def resolve_anchors(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
-    """Valid requests with one row per snapshot: ``run_id``, ``snapshot``,
-    ``anchor`` and the exclusive ``lookback_start``."""
+def requested_snapshots(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
+    """Valid requests, all columns, with one row per snapshot: ``snapshot`` and its ``anchor``."""
     valid = validate_runs(runs).where("valid")
     pairs = [(r["source_table"], r["date_column"]) for r in
              valid.where(F.col("scoring_day").isNull()).select("source_table", "date_column").distinct().collect()]
@@ -108,11 +107,16 @@ def resolve_anchors(spark: SparkSession, tables_dir: str, runs: DataFrame) -> Da
     with_base = valid.join(latest, ["source_table", "date_column"], "left").withColumn("_base", base)
     snaps = with_base.where(F.col("_base").isNotNull()).withColumn(
         "snapshot", F.explode(F.sequence(F.lit(0), F.col("num_snapshots") - 1)))
-    anchor = F.add_months(F.col("_base"), -F.col("snapshot"))
-    start = F.when(F.col("mode") == "daily", F.date_sub(anchor, F.col("feature_range"))).otherwise(
-        F.add_months(anchor, -F.col("feature_range")))
-    return snaps.select("run_id", F.col("snapshot").cast("int"), anchor.alias("anchor"),
-                        start.alias("lookback_start"))
+    return snaps.withColumn("anchor", F.add_months(F.col("_base"), -F.col("snapshot")))
+
+
+def resolve_anchors(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
+    """Valid requests with one row per snapshot: ``run_id``, ``snapshot``,
+    ``anchor`` and the exclusive ``lookback_start``."""
+    start = F.when(F.col("mode") == "daily", F.date_sub("anchor", F.col("feature_range"))).otherwise(
+        F.add_months("anchor", -F.col("feature_range")))
+    return requested_snapshots(spark, tables_dir, runs).select(
+        "run_id", F.col("snapshot").cast("int"), "anchor", start.alias("lookback_start"))
 
 
 def feature_run_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +124,42 @@ def feature_run_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_anchors(spark, tables_dir, read_table(spark, tables_dir, "feature_runs"))
 
 
+def rows_per_day(spark: SparkSession, tables_dir: str, pairs) -> DataFrame:
+    """(source_table, date_column, day, rows) for every pair of a table and its date column."""
+    frames = [spark.createDataFrame([], "source_table string, date_column string, day date, rows bigint")]
+    for table, column in pairs:
+        df = read_table(spark, tables_dir, table)
+        if column in df.columns:
+            days = df.groupBy(_date_of(df, column).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+            frames.append(days.select(F.lit(table).alias("source_table"), F.lit(column).alias("date_column"), "day", "rows"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def feature_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested run and snapshot, how many source rows its lookback holds
+    and which of its days or months have none.
+
+    Each source is counted once per day, whatever the number of runs over it;
+    rows after an anchor do not count for it."""
+    runs = read_table(spark, tables_dir, "feature_runs")
+    pairs = sorted((r["source_table"], r["date_column"]) for r in
+                   validate_runs(runs).where("valid").select("source_table", "date_column").distinct().collect())
+    daily, back = F.col("mode") == "daily", F.col("feature_range") - 1
+    first = F.when(daily, F.date_sub("anchor", back)).otherwise(F.trunc(F.add_months("anchor", -back), "MM"))
+    snapshots = requested_snapshots(spark, tables_dir, runs).select(
+        "run_id", F.col("snapshot").cast("int"), "anchor", "source_table", "date_column", "mode", first.alias("first"))
+    days = snapshots.withColumn("day", F.explode(F.sequence("first", "anchor")))
+    counted = days.join(rows_per_day(spark, tables_dir, pairs), ["source_table", "date_column", "day"], "left")
+    periods = counted.groupBy("run_id", "snapshot", "anchor",
+                              F.when(daily, F.col("day")).otherwise(F.trunc("day", "MM")).alias("period")).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    present = F.col("rows") > 0
+    missing = F.array_sort(F.collect_list(F.when(~present, F.col("period"))))
+    return periods.groupBy("run_id", "snapshot", "anchor").agg(
+        F.sum("rows").alias("source_rows"), F.count(F.when(present, 1)).cast("int").alias("periods_present"),
+        missing.alias("missing_periods"), F.every(present).alias("complete"))
+
+
 # ---- running requests ----------------------------------------------------------
 
 
@@ -240,15 +280,15 @@ def measure_columns(spark: SparkSession, tables_dir: str, tables=("revenue_month
 
 
 def trend_features_of(rows: DataFrame, date_column: str, keys: Sequence[str], spec: TrendSpec = TrendSpec(),
-                      anchor=None, measures: Sequence[str] | None = None) -> DataFrame:
+                      anchor=None, measures: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Trend features of any dated rows: ``keys``, ``month_id`` and the features.
 
     Every row counts, so clean the rows first where copies or corrections may
     occur. The measures default to the numeric columns (:func:`infer_measures`)
-    that are neither keys nor the date, the anchor to the latest date. Instants
+    that are neither keys, the date nor in ``exclude``, the anchor to the latest date. Instants
     are dated in UTC, and rows after an anchor's day never count for it."""
     if measures is None:
-        measures = [name for name, _, _ in infer_measures(rows.schema, (*NOT_MEASURES, *keys, date_column))]
+        measures = [name for name, _, _ in infer_measures(rows.schema, (*NOT_MEASURES, *keys, date_column, *exclude))]
     if not measures:
         raise ValueError("no numeric column to compute features of")
     day = _date_of(rows, date_column)
@@ -268,6 +308,6 @@ def trend_features_of(rows: DataFrame, date_column: str, keys: Sequence[str], sp
 
 def table_trend_features(spark: SparkSession, tables_dir: str, table: str, date_column: str, keys: Sequence[str],
                          anchor=None, spec: TrendSpec = TrendSpec(),
-                         measures: Sequence[str] | None = None) -> DataFrame:
+                         measures: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """:func:`trend_features_of` the stored table called ``table``."""
-    return trend_features_of(read_stored(spark, tables_dir, table), date_column, keys, spec, anchor, measures)
+    return trend_features_of(read_stored(spark, tables_dir, table), date_column, keys, spec, anchor, measures, exclude)

@@ -28,6 +28,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("plan_code", _S),
         T.StructField("region", _S),
     ]),
+    "subscription_versions": T.StructType([
+        T.StructField("crm_subscription_id", _L),
+        T.StructField("valid_from", _D),
+        T.StructField("valid_to", _D),
+        T.StructField("register_status", _S),
+        T.StructField("segment", _S),
+        T.StructField("plan_code", _S),
+    ]),
     "plans": T.StructType([
         T.StructField("plan_code", _S),
         T.StructField("plan_name", _S),
