@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from slopewise.llm.components import saved
@@ -327,19 +328,20 @@ def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None)
     parts = with_buckets(docs.select("doc_id", "text"), buckets)
 
     def count(found: pa.Table, removed: pa.Table) -> pa.Table:
-        texts, (doc, _, kind) = documents(found), _numbers(removed)
-        ids = texts["doc_id"].fill_null(0).to_numpy()
-        named = texts["doc_id"].is_valid().to_numpy()
-        lines = np.concatenate([np.zeros(0, int), *(np.bincount(lines_of(part)[2], minlength=len(part)) for part in text_slices(texts["text"]))])
-        columns = [np.where(texts["text"].is_valid().to_numpy(), lines, 0)]
+        counted, (doc, _, kind) = documents(found), _numbers(removed)
+        ids = counted["doc_id"].fill_null(0).to_numpy()
+        named = counted["doc_id"].is_valid().to_numpy()
+        columns = [counted["n_lines"].to_numpy()]
         for wanted in range(2):
             own = doc[kind == wanted]
             columns.append(np.where(named, np.searchsorted(own, ids, "right") - np.searchsorted(own, ids, "left"), 0))
-        return pa.table([texts["doc_id"], *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "n_lines", "n_repeated", "n_similar"])
+        return pa.table([counted["doc_id"], *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "n_lines", "n_repeated", "n_similar"])
 
     gone = _removals(parts, docs, settings, buckets)
     schema = f"doc_id {id_type(docs)}, n_lines bigint, n_repeated bigint, n_similar bigint"
-    return parts.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInArrow(count, schema)
+    breaks = F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = with_buckets(docs.select("doc_id", F.coalesce(breaks + 1, F.lit(0)).cast("bigint").alias("n_lines")), buckets)
+    return lines.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInArrow(count, schema)
 
 
 def remove_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:
