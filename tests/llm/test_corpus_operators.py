@@ -72,7 +72,7 @@ def test_near_duplicates_equal_all_pairs(docs, texts, cell):
     assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
-def test_repeated_passages_equal_every_window(docs, texts):
+def assert_no_repeated_window(docs, texts):
     got, seen = by_id(repeated_passages.remove_repeated_passages(docs)), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -84,6 +84,20 @@ def test_repeated_passages_equal_every_window(docs, texts):
         assert (got[i].n_removed, got[i].kept_sha256) == (sum(gone), hashlib.sha256(left).hexdigest()), i
 
 
+def test_repeated_passages_equal_every_window(docs, texts):
+    assert_no_repeated_window(docs, texts)
+
+
+def test_every_place_of_a_repeated_passage_goes(spark):
+    """The later document holds each passage several times and is read by another task than the earlier one."""
+    draw = random.Random(11)
+    passages = [sentence(draw, n) for n in (12, 40, 90)]
+    earlier = " ".join(sentence(draw, 8) + p for p in passages)
+    later = " ".join(sentence(draw, 8) + p for p in passages * 3)
+    rows = spark.sparkContext.parallelize([(0, earlier), (1, later)], 2)
+    assert_no_repeated_window(spark.createDataFrame(rows, "doc_id bigint, text string"), [earlier, later])
+
+
 def distance(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
