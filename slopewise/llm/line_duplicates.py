@@ -9,6 +9,7 @@ diagonal."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from slopewise.llm.components import saved
 from slopewise.llm.corpus import id_type, read_documents, with_buckets
 from slopewise.llm.packets import bucket_count, by_bucket, documents, each_group, pack, unpack
-from slopewise.llm.textarrays import Texts, mix, text_slices
+from slopewise.llm.textarrays import PrefixHash, Texts, mix, text_slices
 
 _U64 = np.uint64
 FLUSH = 1 << 17
@@ -31,10 +32,10 @@ LINE, SEGMENT, GONE, CANDIDATE, WANTED, TEXT = range(6)
 KINDS = {
     LINE: ("u8", "i8", "u4"),
     SEGMENT: ("u4", "u1", "u8"),
-    GONE: ("i8", "u4", "u1"),
+    GONE: ("i8", "u4", "u4", "u1"),
     CANDIDATE: ("u8", "u8"),
-    WANTED: ("i8", "u4", "u8"),
-    TEXT: ("i8", "u4", "u8", "u4", "u1"),
+    WANTED: ("i8", "u4", "u4", "u8"),
+    TEXT: ("i8", "u4", "u4", "u8", "u4", "u1"),
 }
 
 
@@ -63,6 +64,16 @@ def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return starts, ends, owner, np.arange(len(starts)) - np.searchsorted(owner, owner)
 
 
+def line_names(hashes: PrefixHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each line."""
+    return mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64))
+
+
+def checks(names: np.ndarray) -> np.ndarray:
+    """The part of each line's hash that goes with its place, to tell apart the lines of rows that share a doc_id."""
+    return names >> _U64(32)
+
+
 def segment_keys(hashes, starts: np.ndarray, lengths: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """(line, key) of the segments each line has and of those it could share with a line not longer than itself."""
     lines, keys = [], []
@@ -169,17 +180,31 @@ def _earlier(order: np.ndarray, same: np.ndarray) -> np.ndarray:
     return again
 
 
+def _places(doc: np.ndarray, number: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """One value for each line of each document."""
+    return mix(mix(doc.astype(_U64)) + (number.astype(_U64) << _U64(32) | check.astype(_U64)))
+
+
+def _settled(name: np.ndarray, doc: np.ndarray, number: np.ndarray, buckets: int) -> list[tuple[int, int, bytes]]:
+    """Packets with the first place of each line, and with all later places, which go.
+
+    Rows that share a doc_id can hold a line in the same place. That is one
+    place, not a repeat."""
+    order = np.lexsort((number, doc, name))
+    new = ~_earlier(order, name)
+    first = order[new]
+    lead = first[np.cumsum(new) - 1]
+    gone = order[(doc[order] != doc[lead]) | (number[order] != number[lead])]
+    rows = _sent(GONE, doc[gone] % buckets, doc[gone], number[gone], checks(name[gone]), np.zeros(len(gone)))
+    return rows + _sent(LINE, name[first] % _U64(buckets), name[first], doc[first], number[first])
+
+
 def _file_lines(docs: DataFrame, settings: LineSettings, buckets: int) -> DataFrame:
     """Lines and segments of all texts; a line seen before in the same task is settled on the spot."""
     modulus = _U64(buckets)
 
     def flush(parts: list[list[np.ndarray]], keyed: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        name, doc, number = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((number, doc, name))
-        again = _earlier(order, name)
-        gone, first = order[again], order[~again]
-        rows = _sent(GONE, doc[gone] % buckets, doc[gone], number[gone], np.zeros(len(gone)))
-        rows += _sent(LINE, name[first] % modulus, name[first], doc[first], number[first])
+        rows = _settled(*(np.concatenate(x) for x in zip(*parts, strict=True)), buckets)
         key, line = (np.concatenate(x) for x in zip(*keyed, strict=True))
         order = np.lexsort((line, key))
         order = order[~_earlier(order, mix(key) + line)]
@@ -198,7 +223,7 @@ def _file_lines(docs: DataFrame, settings: LineSettings, buckets: int) -> DataFr
                 if not len(starts):
                     continue
                 hashes = texts.hashes()
-                name = mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64))
+                name = line_names(hashes, starts, ends)
                 parts.append([name, ids[texts.first + owner].astype(np.int64), number])
                 _, first = np.unique(name, return_index=True)
                 line, key = segment_keys(hashes, starts[first], (ends - starts)[first], settings.edits)
@@ -220,12 +245,7 @@ def _meet(filed: DataFrame, settings: LineSettings, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in each_group(batches, "bucket"):
             rows = [(b, GONE, d) for b, k, d in zip(*(table[c].to_pylist() for c in ("bucket", "kind", "data")), strict=True) if k == GONE]
-            name, doc, number = _read(table, LINE)
-            order = np.lexsort((number, doc, name))
-            again = _earlier(order, name)
-            gone, first = order[again], order[~again]
-            rows += _sent(GONE, doc[gone] % buckets, doc[gone], number[gone], np.zeros(len(gone)))
-            rows += _sent(LINE, name[first] % modulus, name[first], doc[first], number[first])
+            rows += _settled(*_read(table, LINE), buckets)
             low, high, line = _read(table, SEGMENT)
             key = low.astype(_U64) | high.astype(_U64) << _U64(32)
             order = np.lexsort((line, key))
@@ -256,7 +276,7 @@ def _wanted(met: DataFrame, buckets: int) -> DataFrame:
             line, cell = _read(table, CANDIDATE)
             order = np.argsort(name)
             at = order[np.searchsorted(name[order], line)] if len(line) else np.zeros(0, np.int64)
-            yield from _packets(_sent(WANTED, doc[at] % buckets, doc[at], number[at], cell))
+            yield from _packets(_sent(WANTED, doc[at] % buckets, doc[at], number[at], checks(name[at]), cell))
 
     return met.where(f"kind in ({LINE}, {CANDIDATE})").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SCHEMA)
 
@@ -266,9 +286,9 @@ def _fetch(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
 
     def read(found: pa.Table, asked: pa.Table) -> pa.Table:
         texts = documents(found)
-        doc, number, cell = _read(asked, WANTED)
+        doc, number, check, cell = _read(asked, WANTED)
         order = np.lexsort((number, doc))
-        doc, number, cell = doc[order], number[order], cell[order]
+        doc, number, check, cell = doc[order], number[order], check[order], cell[order]
         rows: list[tuple[int, int, bytes]] = []
         ids = texts["doc_id"].to_numpy() if len(doc) else np.zeros(0, np.int64)
         for part in text_slices(texts["text"]) if len(doc) else ():
@@ -280,10 +300,12 @@ def _fetch(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
             line = places[text] + number[ask]
             good = line < places[text + 1]
             ask, line = ask[good], line[good]
+            good = checks(line_names(part.hashes(), starts[line], ends[line])) == check[ask]
+            ask, line = ask[good], line[good]
             size = ends[line] - starts[line]
             for bucket, i in by_bucket((cell[ask] % _U64(buckets)).astype(np.int64)):
                 data = np.concatenate([part.data[s:e] for s, e in zip(starts[line[i]], ends[line[i]], strict=True)])
-                rows.append((bucket, TEXT, pack([doc[ask[i]], number[ask[i]], cell[ask[i]], size[i], data], KINDS[TEXT])))
+                rows.append((bucket, TEXT, pack([doc[ask[i]], number[ask[i]], check[ask[i]], cell[ask[i]], size[i], data], KINDS[TEXT])))
         return pa.Table.from_batches(_packets(rows), pa.schema([("bucket", pa.int64()), ("kind", pa.int32()), ("data", pa.binary())]))
 
     return docs.groupBy("bucket").cogroup(wanted.groupBy("bucket")).applyInArrow(read, SCHEMA)
@@ -294,12 +316,13 @@ def _compare(fetched: DataFrame, settings: LineSettings, buckets: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in each_group(batches, "bucket"):
-            doc, number, cell, size, data = _read(table, TEXT)
+            doc, number, check, cell, size, data = _read(table, TEXT)
             lines = np.split(data, np.cumsum(size.astype(np.int64))[:-1])
-            order = np.lexsort((number, doc, cell))
+            order = np.lexsort((check, number, doc, cell))
+            order = order[~_earlier(order, _places(doc, number, check) + cell)]
             _, later = near_pairs([lines[i] for i in order], cell[order], settings.edits)
             gone = np.unique(order[later])
-            yield from _packets(_sent(GONE, doc[gone] % buckets, doc[gone], number[gone], np.ones(len(gone))))
+            yield from _packets(_sent(GONE, doc[gone] % buckets, doc[gone], number[gone], check[gone], np.ones(len(gone))))
 
     return fetched.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SCHEMA)
 
@@ -311,12 +334,21 @@ def _removals(parts: DataFrame, docs: DataFrame, settings: LineSettings, buckets
     return met.where(f"kind = {GONE}").unionAll(similar).select("bucket", "kind", "data")
 
 
-def _numbers(removed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc_id, line number, kind) of the lines to remove, each once; a repeat counts before a similar line."""
-    doc, number, kind = _read(removed, GONE)
-    order = np.lexsort((kind, number, doc))
-    order = order[~_earlier(order, mix(doc.astype(_U64)) + number)]
-    return doc[order], number[order], kind[order]
+def _numbers(removed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(doc_id, line number, check, kind) of the lines to remove, each once; a repeat counts before a similar line."""
+    doc, number, check, kind = _read(removed, GONE)
+    order = np.lexsort((kind, check, number, doc))
+    order = order[~_earlier(order, _places(doc, number, check))]
+    return doc[order], number[order], check[order], kind[order]
+
+
+def _own_lines(text: str, number: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """Which of the places given hold the line that is meant, in a text that shares its doc_id."""
+    (texts,) = text_slices(pa.array([text]))
+    starts, ends, _, _ = lines_of(texts)
+    inside = number < len(starts)
+    at = np.where(inside, number, 0)
+    return inside & (checks(line_names(texts.hashes(), starts, ends))[at] == check)
 
 
 def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:
@@ -328,7 +360,7 @@ def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None)
     parts = with_buckets(docs.select("doc_id", "text"), buckets)
 
     def count(found: pa.Table, removed: pa.Table) -> pa.Table:
-        counted, (doc, _, kind) = documents(found), _numbers(removed)
+        counted, (doc, _, _, kind) = documents(found), _numbers(removed)
         ids = counted["doc_id"].fill_null(0).to_numpy()
         named = counted["doc_id"].is_valid().to_numpy()
         columns = [counted["n_lines"].to_numpy()]
@@ -351,18 +383,21 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None
     lines are judged on the input. All other columns stay as they are. A
     document that loses all its lines keeps an empty text, and a null text
     stays null. Documents without a doc_id stay whole; rows that share one
-    count as one document."""
+    count as one document, and a line in the same place of several such rows
+    stays in each."""
     settings = settings or LineSettings()
     buckets = bucket_count(docs, settings.bucket_bytes)
     parts = with_buckets(docs, buckets)
 
     def cut(found: pa.Table, removed: pa.Table) -> pa.Table:
-        texts, (doc, number, _) = documents(found), _numbers(removed)
-        left = texts["text"].to_pylist()
-        for i, name in enumerate(texts["doc_id"].to_pylist()):
+        texts, (doc, number, check, _) = documents(found), _numbers(removed)
+        left, ids = texts["text"].to_pylist(), texts["doc_id"].to_pylist()
+        rows = Counter(ids)
+        for i, name in enumerate(ids):
             low, high = np.searchsorted(doc, [name, name + 1]) if name is not None else (0, 0)
             if high > low and left[i] is not None:
-                drop = set(number[low:high].tolist())
+                own = slice(None) if rows[name] == 1 else _own_lines(left[i], number[low:high], check[low:high])
+                drop = set(number[low:high][own].tolist())
                 left[i] = "\n".join(line for at, line in enumerate(left[i].split("\n")) if at not in drop)
         place = texts.column_names.index("text")
         texts = texts.set_column(place, "text", pa.array(left, texts.schema.field(place).type))

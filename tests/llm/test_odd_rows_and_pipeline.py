@@ -43,6 +43,17 @@ def test_odd_rows_do_not_stop_an_operator(odd, name):
     assert {3} <= {r.doc_id for r in rows}
 
 
+def test_rows_that_share_an_id_keep_their_lines(spark):
+    """Made-up rows: one twice, and two texts under one id whose lines meet at other places."""
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(9)) for word in ("alpha", "bravo", "cedar", "delta"))
+    near = a[:-1] + "x"
+    texts = [(1, f"{a}\n{b}"), (1, f"{a}\n{b}"), (2, f"{c}\n{a}"), (2, f"{near}\n{d}"), (3, f"{d}\nnew")]
+    want = sorted([(1, f"{a}\n{b}"), (1, f"{a}\n{b}"), (2, c), (2, d), (3, "new")])
+    for parts in (1, 5):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, parts), "doc_id bigint, text string")
+        assert sorted(map(tuple, line_duplicates.remove_duplicate_lines(docs).collect())) == want
+
+
 def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     source = tables_dir("sf0.001")
     docs, benchmark = read_documents(spark, source), spark.read.parquet(f"{source}/benchmark.parquet")
