@@ -12,13 +12,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout of stored tables or stream checkpoints changes, so a
 # new version never resumes from state it cannot read.
 LAYOUT_VERSION = "v2"
 
-from pyspark.sql import SparkSession
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session, setting one up in
@@ -39,6 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """The same rows, read back from a new table in the checkpoint folder.
+
+    That cuts the lineage: a lost executor costs no earlier work. Unlike
+    ``checkpoint()``, it runs the plan once, and Spark knows the table's size."""
+    path = f"{checkpoint_root(frame.sparkSession)}/saved-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` over the tables at ``source``.
 
