@@ -132,3 +132,28 @@ def plan_change_revenue_impact(spark: SparkSession, tables_dir: str) -> DataFram
         ((summed(-1) - summed(-3)).cast("double") / (2 * changes)).alias("velocity_before"),
         ((summed(3) - summed(1)).cast("double") / (2 * changes)).alias("velocity_after"),
     )
+
+
+def subscription_survival_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of subscriptions still alive after each month, by the plan they started on.
+
+    A subscription that has not ended counts as at risk up to the table's last
+    version and never as ended, so young plans are not made to look safe."""
+    versions = read_table(spark, tables_dir, "subscription_versions")
+    latest = versions.select(F.max("valid_from")).scalar()
+    ended = F.min(F.when(F.upper(F.trim("register_status")) == "TERMINATED", F.col("valid_from")))
+    lives = versions.groupBy("crm_subscription_id").agg(
+        F.min(F.struct("valid_from", "plan_code")).alias("start"), ended.alias("ended"))
+    month = dates.col_month_index
+    tenures = lives.select(
+        "start.plan_code", (month(F.coalesce("ended", latest)) - month(F.col("start.valid_from"))).alias("month"),
+        F.lit(1).alias("lives"), F.col("ended").isNotNull().cast("int").alias("ended"))
+    # From here on a few rows per plan and month.
+    counts = tenures.groupBy("plan_code", "month").agg(F.sum("lives").alias("lives"), F.sum("ended").alias("ended"))
+    every = counts.groupBy("plan_code").agg(F.max("month").alias("longest")).select(
+        "plan_code", F.explode(F.sequence(F.lit(0), "longest")).alias("month"), F.lit(0).alias("lives"), F.lit(0).alias("ended"))
+    filled = counts.unionByName(every).groupBy("plan_code", "month").agg(F.sum("lives").alias("lives"), F.sum("ended").alias("ended"))
+    by_month = Window.partitionBy("plan_code").orderBy("month")
+    left = filled.withColumn("at_risk", F.sum("lives").over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return left.select("plan_code", F.col("month").cast("int"), "at_risk", "ended", survival.alias("survival"))
