@@ -104,6 +104,10 @@ def _lag_sum_sql(m: str, k: int, dtype: T.DataType | None) -> str:
     return f"sum(CASE WHEN lag = {k} THEN {quoted(m)} END) AS {quoted(lag_name(m, k))}"
 
 
+def first_row_name(lag: int) -> str:
+    return f"first~{lag}"
+
+
 def lag_aggregates(
     measures: Sequence[str], feature_range: int, how: str = "sum", presence: bool = False,
     types: dict[str, T.DataType] | None = None, order_by: Column | None = None,
@@ -111,23 +115,25 @@ def lag_aggregates(
     """One conditional aggregate per measure and lag, oldest lag first.
 
     ``sum`` gives NULL where the entity has no row at that lag or only NULL
-    values, so absence stays visible until a zero fill. ``first`` takes the
-    value of the row that is first by ``order_by`` at that lag, even when
-    that value is NULL; ``max`` and ``min`` are also available. With
+    values, so absence stays visible until a zero fill. ``first`` picks, once
+    per lag, the row that is first by ``order_by``: one struct of all measures,
+    NULL values included. ``max`` and ``min`` are also available. With
     ``presence``, ``lags_present`` counts the lags with any row and
     ``newest_present`` tells whether lag 0 has one.
     """
     out = []
     for k in range(feature_range - 1, -1, -1):
         at_k = F.col("lag") == k
+        if how == "first":
+            if order_by is None:
+                raise ValueError("an ordered first needs order_by")
+            # The lag test sits on the ordering key, so rows of other lags never win.
+            row = F.struct(*[col(m) for m in measures])
+            out.append(F.min_by(row, F.when(at_k, order_by)).alias(first_row_name(k)))
+            continue
         for m in measures:
             if how == "sum":
                 agg = F.expr(_lag_sum_sql(m, k, (types or {}).get(m)))
-            elif how == "first":
-                if order_by is None:
-                    raise ValueError("an ordered first needs order_by")
-                # The lag test sits on the ordering key, so rows of other lags never win.
-                agg = F.min_by(col(m), F.when(at_k, order_by))
             elif how == "max":
                 agg = F.max(F.when(at_k, col(m)))
             elif how == "min":
@@ -194,6 +200,8 @@ def lags_from_fanned(
         grouped = fanned.groupBy(*[col(k) for k in keys], "snapshot").agg(
             *lag_aggregates(measures, feature_range, how, presence, types, order_by)
         )
+    if how == "first":
+        grouped = grouped.select("*", *[col(first_row_name(k))[m].alias(lag_name(m, k)) for k in range(feature_range) for m in measures])
     cols = [quoted(k) for k in keys]
     if tag:
         tags = ", ".join(f"'{a.isoformat()}'" for a in anchors)

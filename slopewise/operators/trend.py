@@ -35,6 +35,7 @@ VELOCITY_SUMS = ("xy", "x", "x2", "y", "y2")
 ACCEL_SUMS = ("xy", "x", "x2", "y", "y2")
 
 _MAX_EXACT_SCALE = 6
+BIGGEST_EXACT = 2**63 - 1
 
 
 def _exact_scale(dtype: T.DataType) -> int | None:
@@ -47,6 +48,14 @@ def _exact_scale(dtype: T.DataType) -> int | None:
     raise ValueError(f"trend features need numeric measures, got {dtype.simpleString()}")
 
 
+def _digits(dtype: T.DataType) -> int:
+    """Decimal digits to allow for in one lag value, in whole units.
+
+    A lag is a sum, which Spark gives ten digits more than its measure. Three
+    of them, a thousand full-size values in one lag, count here."""
+    return dtype.precision - 7 if isinstance(dtype, T.DecimalType) else 13
+
+
 def _add(terms: list[str]) -> str:
     return "(" + " + ".join(terms) + ")"
 
@@ -66,18 +75,23 @@ class TrendColumns:
         self.K = spec.num_windows
         self.W = spec.window_size
         self.R = spec.feature_range
+        # The numerators of both intercepts hold the largest factors of a value. Where
+        # those could take whole units beyond a bigint, they are computed in decimal.
+        W, K = self.W, self.K
+        factor = max(2 * W * c(W) + self.R * W**3, W**2 * (2 * K * c(K) + K**3 * (K + 1) // 2) // 2)
+        self.whole = {m: "DECIMAL(38,0)" if factor * 10 ** _digits(types[m]) > BIGGEST_EXACT else "BIGINT" for m in self.measures}
 
     # ---- values ---------------------------------------------------------
 
     def y(self, m: str, k: int) -> str:
-        """Zero-filled lag value: whole units (bigint) for exact measures,
-        else double."""
+        """Zero-filled lag value: whole units (bigint, or decimal where sums
+        could outgrow that) for exact measures, else double."""
         raw = quoted(lag_name(m, k))
         s = self.scale[m]
         if s is None:
             return f"coalesce(nanvl(CAST({raw} AS DOUBLE), 0D), 0D)"
         units = raw if s == 0 else f"{raw} * {10**s}"
-        return f"coalesce(CAST({units} AS BIGINT), 0L)"
+        return f"coalesce(CAST({units} AS {self.whole[m]}), 0L)"
 
     def as_double(self, m: str, num: str, den: int) -> str:
         """``num / den`` in double, with a single rounding for exact measures."""

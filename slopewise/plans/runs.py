@@ -197,22 +197,27 @@ def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring
                 source_state: str = "") -> tuple[int, str, str]:
     """Write one valid request's features unless a finished write of the same
     request over the same anchor and source rows exists. ``scoring_day``
-    overrides the request's own (for a resolved latest date)."""
+    overrides the request's own (for a resolved latest date).
+
+    Every state of the request has a folder of its own, so features of another
+    anchor or load never mix with it, and a load that is taken back finds the
+    features from before it."""
     spec = TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
                      request["start_period"], request["num_snapshots"])
-    path = os.path.join(out, f"run_id={request['run_id']}")
+    run = os.path.join(out, f"run_id={request['run_id']}")
     made_from = repr((request, str(scoring_day or request["scoring_day"]), source_state))
-    if not sinks.is_complete(spark, path, made_from):
+    path = os.path.join(run, f"made={sinks.state_name(made_from)}")
+    if not sinks.is_complete(spark, run, made_from):
         feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
                              list(request["key_columns"]), spec, scoring_day or request["scoring_day"])
         sinks.write_partitions(feats, path, ["month_id"])
-        sinks.mark_complete(spark, path, made_from)
+        sinks.mark_complete(spark, run, made_from)
     return request["run_id"], request["source_table"], path
 
 
 def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        parallel: int = 4) -> DataFrame:
-    """Run every valid request and write its feature table under
+    """Run every valid request and write its feature table in a folder under
     ``<output>/run_id=<id>/``, partitioned by ``month_id``.
 
     Requests are independent Spark jobs, so up to ``parallel`` of them are
@@ -236,8 +241,7 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     states = {}
     for source in {r["source_table"] for r in requests}:
-        table = read_table(spark, tables_dir, source)
-        states[source] = repr(table.agg(*sinks.content_state(table)).first())
+        states[source] = sinks.source_state(read_table(spark, tables_dir, source))
 
     def one(r):
         day = r["scoring_day"] or latest.get((r["source_table"], r["date_column"]))
