@@ -9,8 +9,9 @@ compute on their parts of the corpus and Spark averages.
 
 Word counts cover all training documents. Frequent words are few by
 definition (no more than `frequent` words can each make up 1/`frequent` of the
-corpus), so every task knows their counts. For all other words, tasks send the
-words to where their counts are and get back one sum per document."""
+corpus), so every task knows their counts. All other words are listed once per
+document and joined with their counts; none of them is common enough to be a
+hot key."""
 
 from __future__ import annotations
 
@@ -24,15 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm.components import saved
-from slopewise.llm.corpus import read_documents
+from slopewise.llm.corpus import id_type, read_documents
 from slopewise.llm.language import held_out
 from slopewise.llm.packets import bucket_count, by_bucket, each_group, pack, unpack
 from slopewise.llm.textarrays import Texts, mix, text_slices
 
 _U64 = np.uint64
 END = _U64(0x656E64)
-#: Packets: word counts; words whose counts are asked for; sums per document.
-COUNTS, ASKED, SUMS = ("u8", "i8", "u1"), ("u8", "u4", "i8"), ("i8", "i8", "u1", "i8", "i8", "f8", "f8")
+#: Packed word counts: hash, count, ending.
+COUNTS = ("u8", "i8", "u1")
 
 
 @dataclass(frozen=True)
@@ -159,9 +160,21 @@ def count_words(docs: DataFrame, settings: ModelSettings, buckets: int) -> DataF
     return saved(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, "bucket bigint, data binary, tokens bigint, endings array<bigint>"))
 
 
-def frequent_words(counts: DataFrame, tokens: int, settings: ModelSettings) -> list[np.ndarray]:
-    """[hash, count, ending] of words that make up at least 1/`frequent` of all tokens."""
-    least = max(1, -(-tokens // settings.frequent))
+def rare_words(counts: DataFrame, least: int) -> DataFrame:
+    """(word, count) of all words that occur less than `least` times."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                words, count, _ = unpack(data, COUNTS)
+                use = count < least
+                yield pa.RecordBatch.from_arrays([pa.array(words[use].view(np.int64)), pa.array(count[use])], ["word", "count"])
+
+    return counts.select("data").mapInArrow(pick, "word bigint, count bigint")
+
+
+def frequent_words(counts: DataFrame, least: int) -> list[np.ndarray]:
+    """[hash, count, ending] of words that occur at least `least` times."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +196,7 @@ def train(docs: DataFrame, known: KnownWords, settings: ModelSettings) -> np.nda
     context = docs.sparkSession.sparkContext
     rows = 1 << settings.feature_bits
     weights = np.zeros((rows, settings.classes), np.float32)
-    block = rows // 16
+    block = rows // 128
     part = F.pmod(F.xxhash64("doc_id", F.lit("training part")), F.lit(settings.rounds))
     for turn in range(settings.rounds):
         shared = context.broadcast((weights, known))
@@ -230,16 +243,17 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, settings: ModelSettings
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (single words
     with add-one smoothing) and score (the model above). Every text ends with
     one end token; a null text has nothing else. Without training documents
-    both models give every token the same probability."""
+    both models give every token the same probability. Rows that repeat a
+    doc_id are scored each by its own text."""
     settings = settings or ModelSettings()
-    buckets = bucket_count(docs)
-    counts = count_words(learn_from, settings, buckets)
+    counts = count_words(learn_from, settings, bucket_count(learn_from))
     tokens, by_ending, distinct = 0, np.zeros((2, settings.endings), np.int64), 0
     for row in counts.select("tokens", "endings").toLocalIterator():
         tokens += row.tokens
         by_ending += np.array(row.endings).reshape(2, -1)
     distinct = int(by_ending[1].sum())
-    frequent = frequent_words(counts, tokens, settings)
+    least = max(1, -(-tokens // settings.frequent))
+    frequent = frequent_words(counts, least)
     known = KnownWords(frequent[0], frequent[1], settings.single)
     for i in np.flatnonzero(known.classes >= 0):
         ending = frequent[2][np.flatnonzero(frequent[0] == known.words[i])[0]]
@@ -253,9 +267,6 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, settings: ModelSettings
         weights, known, share = shared.value
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids = batch.column(0)
-            missing = ids.is_null().to_numpy(zero_copy_only=False)
-            ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for texts in text_slices(batch.column(1)):
                 hashes, text, ending = token_stream(texts, settings.endings)
                 count, single = known.find(hashes)
@@ -270,54 +281,30 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, settings: ModelSettings
                 total = [np.bincount(text, w, len(texts)) for w in (None, count > 0, found, np.log10(np.maximum(chance, 1e-30)) + inside)]
                 rows = number + np.arange(len(texts))
                 number += len(texts)
-                sent = [(int(b), 1, pack([rows[i], ids[texts.rows][i], missing[texts.rows][i], *(t[i] for t in total)], SUMS)) for b, i in by_bucket(rows % buckets)]
                 rare = np.flatnonzero(count == 0)
-                for bucket, i in by_bucket((hashes[rare] % _U64(buckets)).astype(np.int64)):
-                    sent.append((bucket, 0, pack([hashes[rare[i]], text[rare[i]], rows], ASKED)))
-                columns = list(zip(*sent, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)], ["bucket", "kind", "data"])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in each_group(batches, "bucket"):
-            kinds, data = table["kind"].to_pylist(), table["data"].to_pylist()
-            sent = [(table["bucket"][0].as_py(), d) for k, d in zip(kinds, data, strict=True) if k == 1]
-            words, count = next((unpack(d, COUNTS)[:2] for k, d in zip(kinds, data, strict=True) if k == 2), (np.zeros(0, _U64), np.zeros(0, np.int64)))
-            for packet in (d for k, d in zip(kinds, data, strict=True) if k == 0):
-                asked, text, rows = unpack(packet, ASKED)
-                at = np.minimum(np.searchsorted(words, asked), max(len(words) - 1, 0))
-                times = np.where(words[at] == asked, count[at], 0) if len(words) else np.zeros(len(asked))
-                gain = np.bincount(text, np.log10(times + 1.0), len(rows))
-                hits = np.bincount(text, times > 0, len(rows))
-                use = np.flatnonzero(hits)
-                zero = np.zeros(len(use))
-                for bucket, i in by_bucket(rows[use] % buckets):
-                    j = use[i]
-                    sent.append((bucket, pack([rows[j], zero[i], zero[i], zero[i], hits[j], gain[j], gain[j]], SUMS)))
-            for low in range(0, len(sent), 64):
-                a, b = zip(*sent[low : low + 64], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.binary())], ["bucket", "data"])
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in each_group(batches, "bucket"):
-            fields = [np.concatenate(x) for x in zip(*(unpack(d, SUMS) for d in table["data"].to_pylist()), strict=True)]
-            _, at = np.unique(fields[0], return_inverse=True)
-            ids, missing, n_tokens, n_known = (_whole(at, f) for f in fields[1:5])
-            found, model = (np.bincount(at, f) for f in fields[5:])
-            columns = [pa.array(ids, mask=missing > 0), pa.array(n_tokens), pa.array(n_known), pa.array(found - n_tokens * flat), pa.array(model)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    asked = docs.select("doc_id", "text").mapInArrow(score, "bucket bigint, kind int, data binary")
-    joined = asked.unionAll(counts.select("bucket", F.lit(2).alias("kind"), "data"))
-    sums = joined.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(look_up, "bucket bigint, data binary")
-    scores = sums.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(finish, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scores.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
-
-
-def _whole(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Exact sums of whole numbers by group."""
-    sums = np.zeros(int(at.max(initial=-1)) + 1, np.int64)
-    np.add.at(sums, at, values.astype(np.int64))
-    return sums
+                rare = rare[np.lexsort((hashes[rare], text[rare]))]
+                word, owner = hashes[rare], text[rare]
+                first = np.flatnonzero(np.concatenate([np.ones(min(1, len(rare)), bool), (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])]))
+                edges = pa.array(np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32))
+                lists = [word[first].view(np.int64), np.diff(np.append(first, len(rare)))]
+                columns = [pa.array(rows), batch.column(0).slice(texts.first, len(texts)), *(pa.array(t.astype(np.int64)) for t in total[:2]), *map(pa.array, total[2:])]
+                yield pa.RecordBatch.from_arrays([*columns, *(pa.ListArray.from_arrays(edges, pa.array(x)) for x in lists)], names)
+
+    names = ["row", "doc_id", "n_tokens", "n_frequent", "base", "model", "word", "times"]
+    kinds = ["bigint", id_type(docs), "bigint", "bigint", "double", "double", "array<bigint>", "array<bigint>"]
+    scored = saved(docs.select("doc_id", "text").mapInArrow(score, ", ".join(map(" ".join, zip(names, kinds, strict=True)))))
+    asked = scored.select("row", F.inline(F.arrays_zip("word", "times")))
+    gains = asked.join(rare_words(counts, least), "word").groupBy("row").agg(
+        F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("gain"))
+    gain = F.coalesce("gain", F.lit(0.0))
+    return scored.drop("word", "times").join(gains, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") + gain - F.col("n_tokens") * F.lit(float(flat))).alias("base_score"),
+        (F.col("model") + gain).alias("score"),
+    )
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
