@@ -2,10 +2,10 @@
 
 Addresses, card and phone numbers have shapes of their own. Other identifiers
 (tokens, keys, account numbers) are known by what stands before them, such as
-`token = "`. Starting from identifiers that are certain by their shape, Spark
-scores the lexical contexts in which they occur by how many of a context's
-different instances are trusted, then trusts what good contexts hold, and so
-on for a few rounds. Contexts that end up with a high score reveal
+`token = "` or `passport number`. The words before identifiers that are certain
+by their shape are the first patterns. Spark scores each pattern by how many of
+its different instances are trusted, then trusts what good patterns hold, and so
+on for a few rounds. Patterns that end up with a high score reveal
 identifiers whose shape says nothing."""
 
 from __future__ import annotations
@@ -25,12 +25,17 @@ from slopewise.llm.textarrays import Texts
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-#: A label, then at least one mark that introduces a value, then the value.
-LABELLED = re.compile(r"([A-Za-z][A-Za-z_]{1,29})(\s{0,2}[:=#]\s{0,2}[\"'`]?)([A-Za-z0-9_+/.=@-]{6,200})")
+#: A whole run of the characters of identifiers that holds a digit. It never steps back, so long runs take no longer.
+VALUE = re.compile(r"(?<![A-Za-z0-9_+/.@-])[A-Za-z_+/.@-]*+[0-9][A-Za-z0-9_+/.@-]*+={0,2}")
+EDGE = "_+/.@-"
+SHORTEST = 6
+#: What stands before a value: a label with a mark such as `:` or `="`, or one or two plain words.
+BEFORE = re.compile(r"(?:(?<![A-Za-z])([A-Za-z]{1,30})\s{1,2})?(?<![A-Za-z_])([A-Za-z][A-Za-z_]{1,29})(\s{0,2}[:=#]?\s{0,2}[\"'`(]?)$")
+REACH = 70
 #: Values that are identifiers by shape alone: long hexadecimal strings with letters and digits.
 CERTAIN = re.compile(r"(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}")
 
@@ -56,7 +61,7 @@ def luhn(digits: str) -> bool:
 
 
 def ips(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    return [m.span() for m in IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
 
 
 def cards(text: str) -> list[tuple[int, int]]:
@@ -67,17 +72,27 @@ def phones(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in PHONE.finditer(text) if 10 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
 
 
-def labelled_values(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Values behind a label, each with its context; `seed` marks those that are certain."""
-    found = []
-    for m in LABELLED.finditer(text):
-        start, end = m.span(3)
-        inside = any(a < end and start < b for a, _, b in known)
-        if inside or any(map(str.isdigit, m[3])):
-            seed = inside or CERTAIN.fullmatch(m[3]) is not None
-            instance = hashlib.blake2b(m[3].lower().encode(), digest_size=8).digest()
-            context = m[1].lower() + re.sub(r"\s+", " ", m[2])
-            found.append({"start": start, "end": end, "context": context, "instance": int.from_bytes(instance, "little", signed=True), "seed": seed, "new": not inside})
+def values_in_context(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
+    """Possible identifiers with the pattern before each; `seed` marks those that are certain, `new` those not in `known`."""
+    found, at = [], 0
+    places = [(a, b, False) for a, _, b in known]
+    for m in VALUE.finditer(text):
+        start, end = m.end() - len(m[0].lstrip(EDGE)), m.start() + len(m[0].rstrip(EDGE))
+        while at < len(known) and known[at][2] <= start:
+            at += 1
+        if end - start >= SHORTEST and (at == len(known) or known[at][0] >= end):
+            places.append((start, end, True))
+    for start, end, new in places:
+        before = BEFORE.search(text[max(0, start - REACH) : start])
+        value = text[start:end]
+        certain = not new or CERTAIN.fullmatch(value) is not None
+        if before or (new and certain):
+            first, label, mark = before.groups() if before else (None, "", "")
+            # A mark tells enough by itself; plain words count together with the word before them.
+            words = label if mark.strip() or not first else f"{first} {label}"
+            instance = hashlib.blake2b(value.lower().encode(), digest_size=8).digest()
+            context = words.lower() + re.sub(r"\s+", " ", mark)
+            found.append({"start": start, "end": end, "context": context, "instance": int.from_bytes(instance, "little", signed=True), "seed": certain, "new": new})
     return found
 
 
@@ -86,7 +101,7 @@ _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64
 
 
 def fixed_patterns(docs: DataFrame) -> DataFrame:
-    """Per document: spans of fixed patterns, and labelled values for the learned ones."""
+    """Per document: spans of fixed patterns, and possible identifiers in their contexts for the learned ones."""
 
     def compute(texts: Texts) -> list:
         telling = (texts.data == ord("@")) | ((texts.data >= 48) & (texts.data <= 57))
@@ -103,7 +118,7 @@ def fixed_patterns(docs: DataFrame) -> DataFrame:
             text = data.decode("utf-8", "replace")
             found = sorted((a, kind, b) for kind, search in enumerate((emails, ips, cards, phones)) for a, b in search(text))
             spans.append([{"start": a, "kind": kind, "end": b} for a, kind, b in found])
-            values.append(labelled_values(text, found))
+            values.append(values_in_context(text, found))
             keys.append(int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True) if values[-1] else 0)
         joined = [",".join(f"{KINDS[s['kind']]}:{s['start']}:{s['end']}" for s in own) for own in spans]
         counts = [np.array([sum(s["kind"] == kind for s in own) for own in spans], dtype=np.int64) for kind in range(4)]
@@ -138,9 +153,10 @@ def context_scores(values: DataFrame, rounds: int, least_support: int) -> DataFr
 def personal_data(docs: DataFrame, rounds: int = 3, least_support: int = 3, least_score: float = 0.5) -> DataFrame:
     """Spans of personal data in every document, in code points, end exclusive.
 
-    Fixed patterns always stay. Labelled values join them as `secret` where
-    they are certain by shape or their context scores at least `least_score`.
-    A null or empty text has no spans."""
+    Fixed patterns always stay. Possible identifiers join them as `secret` where
+    they are certain by shape or the words before them score at least
+    `least_score`. A null or empty text has no spans. Rows that repeat a
+    doc_id come out once each, with the spans of their own text."""
     found = saved(fixed_patterns(docs))
     values = found.select("doc_id", "text_key", F.explode("labelled").alias("v")).select("doc_id", "text_key", "v.*")
     scores = context_scores(values, rounds, least_support).where(F.col("score") >= least_score)
