@@ -36,8 +36,8 @@ class SearchSettings:
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """The `degree` nearest others of each vector, by inner product."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        scores = vectors[start : start + 256] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, degree - 1, axis=1)[:, :degree])
     return np.concatenate(found)
