@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from slopewise.llm.components import saved
 from slopewise.llm.corpus import id_type, read_documents, with_buckets
 from slopewise.llm.packets import bucket_count, by_bucket, documents, each_group, pack, unpack
-from slopewise.llm.textarrays import PrefixHash, Texts, mix, text_slices
+from slopewise.llm.textarrays import PrefixHash, Texts, mix, prime_hashes, text_slices
 
 _U64 = np.uint64
 FLUSH = 1 << 17
@@ -64,9 +64,9 @@ def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return starts, ends, owner, np.arange(len(starts)) - np.searchsorted(owner, owner)
 
 
-def line_names(hashes: PrefixHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each line."""
-    return mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64))
+def line_names(texts: Texts, hashes: PrefixHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each line, from two polynomials, one of them modulo a prime."""
+    return mix(mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64)) + prime_hashes(texts.data, starts, ends))
 
 
 def checks(names: np.ndarray) -> np.ndarray:
@@ -223,7 +223,7 @@ def _file_lines(docs: DataFrame, settings: LineSettings, buckets: int) -> DataFr
                 if not len(starts):
                     continue
                 hashes = texts.hashes()
-                name = line_names(hashes, starts, ends)
+                name = line_names(texts, hashes, starts, ends)
                 parts.append([name, ids[texts.first + owner].astype(np.int64), number])
                 _, first = np.unique(name, return_index=True)
                 line, key = segment_keys(hashes, starts[first], (ends - starts)[first], settings.edits)
@@ -300,7 +300,7 @@ def _fetch(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
             line = places[text] + number[ask]
             good = line < places[text + 1]
             ask, line = ask[good], line[good]
-            good = checks(line_names(part.hashes(), starts[line], ends[line])) == check[ask]
+            good = checks(line_names(part, part.hashes(), starts[line], ends[line])) == check[ask]
             ask, line = ask[good], line[good]
             size = ends[line] - starts[line]
             for bucket, i in by_bucket((cell[ask] % _U64(buckets)).astype(np.int64)):
@@ -348,7 +348,7 @@ def _own_lines(text: str, number: np.ndarray, check: np.ndarray) -> np.ndarray:
     starts, ends, _, _ = lines_of(texts)
     inside = number < len(starts)
     at = np.where(inside, number, 0)
-    return inside & (checks(line_names(texts.hashes(), starts, ends))[at] == check)
+    return inside & (checks(line_names(texts, texts.hashes(), starts, ends))[at] == check)
 
 
 def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:

@@ -72,6 +72,32 @@ class PrefixHash:
         return (self._sums[ends] - self._sums[starts]) * self._backward[starts]
 
 
+PRIME = (1 << 31) - 1
+
+
+@lru_cache(maxsize=4)
+def _prime_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base modulo `PRIME`, and of its inverse."""
+    found = []
+    for base in (1_103_515_245, pow(1_103_515_245, -1, PRIME)):
+        powers = np.ones(1, _U64)
+        while len(powers) < length:
+            powers = np.concatenate([powers, powers * _U64(pow(base, len(powers), PRIME)) % _U64(PRIME)])
+        found.append(powers)
+    return found[0], found[1]
+
+
+def prime_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """31-bit polynomial hashes of runs of bytes, modulo a prime.
+
+    `PrefixHash` works modulo a power of two, where some patterned texts collide
+    whatever the base. They do not here, so the two together tell them apart."""
+    forward, backward = _prime_powers(max(SLICE_BYTES, 1 << int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, _U64)
+    np.cumsum((data + _U64(1)) * forward[: len(data)] % _U64(PRIME), out=sums[1:])
+    return (sums[ends] - sums[starts]) % _U64(PRIME) * backward[starts] % _U64(PRIME)
+
+
 @dataclass(frozen=True)
 class Texts:
     """Some consecutive texts of a batch: `data` holds their bytes, text i

@@ -79,3 +79,11 @@ def test_pipeline_of_an_empty_table_is_empty(spark):
     for table in ("documents", "benchmark"):
         spark.read.parquet(os.path.join(tables_dir("sf0.001"), f"{table}.parquet")).where("false").write.parquet(f"{folder}/{table}.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_patterned_lines_that_differ_both_stay(spark):
+    """Two lines whose polynomial hashes modulo a power of two are equal for every base."""
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    lines = ["".join("ab"[b ^ turned] for b in bits) for turned in (0, 1)]
+    docs = spark.createDataFrame([(1, lines[0]), (2, lines[1]), (3, lines[0])], "doc_id bigint, text string")
+    assert sorted(map(tuple, line_duplicates.remove_duplicate_lines(docs).collect())) == [(1, lines[0]), (2, lines[1]), (3, "")]
