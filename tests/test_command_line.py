@@ -63,3 +63,10 @@ def test_features_of_a_table_the_library_does_not_know(spark, stamp):
     slopes = {c: v for c, v in got[0].asDict().items() if "velo_m" in c}
     assert sorted(slopes.values()) == pytest.approx([0.0, 10.0]) and len(slopes) == 2
     assert any("pieces" in c for c in slopes) and any("weight" in c for c in slopes)
+
+
+def test_every_history_job_has_a_name_on_the_command_line():
+    from slopewise import jobs
+    for name in ("revenue_change_points", "usage_smoothed_trends", "revenue_feature_refresh", "topup_usage_asof_features",
+                 "trend_setting_backtest", "churn_model_scores", "subscription_survival_by_plan"):
+        assert jobs.find(name).__name__ == name
