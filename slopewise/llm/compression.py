@@ -25,9 +25,9 @@ class CompressionBands:
     """Ratios allowed from each length on: (least bytes, lowest, highest).
 
     Texts shorter than the first length pass: a frame header and a few words
-    say nothing. `chunk_bytes` is the length of fixed chunks, judged by the
-    band for their length; a document fails if more than `bad_chunks` of its
-    whole chunks do."""
+    say nothing. Longer texts than `chunk_bytes` are also judged in chunks of
+    that length, the last of which ends with the text, so every byte counts. A
+    document fails if more than `bad_chunks` of its chunks do."""
 
     bands: tuple[tuple[int, float, float], ...] = (
         (256, 0.30, 0.88),
@@ -36,7 +36,7 @@ class CompressionBands:
         (16384, 0.20, 0.60),
     )
     chunk_bytes: int = 4096
-    bad_chunks: float = 0.25
+    bad_chunks: float = 0.1
     level: int = 3
 
     def fits(self, lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def word_statistics(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def compression_verdicts(texts: Texts, bands: CompressionBands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: its ratio, the share of whole chunks outside their band, and whether it passes."""
+    """Per text: its ratio, the share of chunks outside their band, and whether it passes."""
     compressor = zstandard.ZstdCompressor(level=bands.level, write_content_size=False)
     data = memoryview(np.ascontiguousarray(texts.data))
     sizes = texts.ends - texts.starts
@@ -103,8 +103,9 @@ def compression_verdicts(texts: Texts, bands: CompressionBands) -> tuple[np.ndar
         if end == start:
             continue
         ratios[i] = len(compressor.compress(data[start:end])) / (end - start)
-        if end - start >= 2 * step:
-            chunks = np.array([len(compressor.compress(data[at : at + step])) / step for at in range(start, end - step + 1, step)])
+        if end - start > step:
+            places = [*range(start, end - step, step), end - step]
+            chunks = np.array([len(compressor.compress(data[at : at + step])) / step for at in places])
             shares[i] = 1 - bands.fits(np.full(len(chunks), step), chunks).mean()
     return ratios, shares, bands.fits(sizes, ratios) & (shares <= bands.bad_chunks)
 
@@ -114,7 +115,8 @@ def compression_quality(docs: DataFrame, bands: CompressionBands | None = None,
 
     `base_failed`: fewer than `least_words` words, or over half of the words
     lie in repeated word triples. `kept`: not failed, and inside the
-    compression bands. A null text counts as empty: no words, so it fails."""
+    compression bands. A null text counts as empty: no words, so it fails.
+    Every row is judged by its own text, so repeated rows give repeated results."""
     bands = bands or CompressionBands()
 
     def compute(texts: Texts) -> list:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -51,6 +52,19 @@ def test_word_statistics_and_compression(docs, texts):
         repeated = {at + k for at, t in enumerate(triples) if triples.count(t) > 1 for k in range(3)}
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert not (got[i].kept and got[i].base_failed)
+        lines = [line for line in (text or "").split("\n") if WORDS.search(line)]
+        assert (got[i].n_symbols, got[i].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
+
+
+def test_a_bad_stretch_fails_wherever_it_stands(spark):
+    draw = random.Random(5)
+    vocabulary = sentence(draw, 700).split()
+    # Prose and encoded bytes, both made up for the test.
+    prose = [" ".join(draw.choices(vocabulary, k=k)) for k in (600, 900, 1500, 3000)]
+    encoded = base64.b64encode(draw.randbytes(3072)).decode()
+    texts = prose + [p + " " + encoded for p in prose] + [encoded + " " + p for p in prose] + [p + " again" * 900 for p in prose]
+    got = by_id(compression.compression_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [i for i in got if got[i].kept] == list(range(len(prose)))
 
 
 def shingles(text: str | None, n: int) -> set:
@@ -167,6 +181,18 @@ def test_benchmark_leaks(spark, docs, texts):
     assert [(r.doc_id, r.item_id, r.similarity, r.first_word) for r in found] == [(8, 0, 1.0, 5)]
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    texts = ["one Two three two three", "three two one", "two", None, "", "two three two three four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "two THREE"), (2, "two"), (3, "two three two three"), (4, " "), (5, "Two three two three four")], "item_id int, text string")
+    want = {(d, i, found[0]) for d, t in enumerate(texts) for i, item in items.collect() if item.split()
+            for words, own in [((t or "").lower().split(), item.lower().split())]
+            if (found := [at for at in range(len(words)) if words[at : at + len(own)] == own])}
+    leaks = decontamination.benchmark_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in leaks} == want and len(leaks) == len(want)
+    assert {r.item_id for r in decontamination.benchmark_leaks(docs, items, least_words=4).collect()} == {3, 5}
+
+
 def test_language_model_prefers_what_it_has_seen(spark, docs, texts):
     got = by_id(language_model.score_texts(docs, docs.where("doc_id < 12")))
     seen = {w.lower() for t in texts[:12] for w in WORDS.findall(t)}
