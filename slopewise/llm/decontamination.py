@@ -7,7 +7,8 @@ must have a block within 4, so looking up every block finds all of them. The
 exact similarity of the shingle counts then decides.
 
 A window that shares no shingle with an item has similarity 0, so only
-windows around a shared shingle are fingerprinted at all."""
+windows around a shared shingle are fingerprinted at all. An item with fewer
+words than a shingle is one shingle of its own length."""
 
 from __future__ import annotations
 
@@ -46,9 +47,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class BenchmarkIndex:
-    """Shingles and fingerprints of a bounded number of items, grouped by item length."""
+    """Shingles and fingerprints of a bounded number of items, grouped by item length.
 
-    def __init__(self, ids: list, texts: list[str], shingle: int):
+    It holds the items of `shingle` words or more, or, if `whole`, of exactly so many."""
+
+    def __init__(self, ids: list, texts: list[str], shingle: int, whole: bool = False):
         self.shingle = shingle
         self.items: list[tuple[object, int, np.ndarray]] = []
         for slice_ in text_slices(pa.array(texts, pa.string())):
@@ -56,7 +59,7 @@ class BenchmarkIndex:
             words, owner = mix(slice_.hashes(lower=True).runs(starts, ends)), slice_.text_of(starts)
             for i in range(len(slice_)):
                 own = words[owner == i]
-                if len(own) >= shingle:
+                if len(own) == shingle or len(own) > shingle and not whole:
                     self.items.append((ids[slice_.first + i], len(own), shingle_hashes(own, np.zeros(len(own), int), shingle)[0]))
         pairs = [(hash_, length) for _, length, hashes in self.items for hash_ in np.unique(hashes).tolist()]
         pairs = np.unique(np.array(pairs, dtype=_U64).reshape(-1, 2), axis=0)
@@ -119,6 +122,8 @@ def leaks_in_text(index: BenchmarkIndex, hashes: np.ndarray, least: float) -> di
             starts, width = np.zeros(1, np.int64), len(hashes)
         else:
             starts = windows_around(at[lengths == length], width, len(hashes) - width)
+        if width == 1:
+            starts = np.sort(starts[np.unique(hashes[starts], return_index=True)[1]])
         step = max(1, WINDOW_SHINGLES // width)
         for low in range(0, len(starts), step):
             part = starts[low : low + step]
@@ -130,12 +135,15 @@ def leaks_in_text(index: BenchmarkIndex, hashes: np.ndarray, least: float) -> di
     return best
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, block: int = 2000) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, block: int = 2000, least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, similarity, first_word): benchmark items found in documents.
 
     Items are taken in blocks of fixed size, each held against the whole
-    corpus. Items shorter than a shingle and items or documents without text
-    match nothing. Items with equal text are each reported."""
+    corpus. An item of fewer words than a shingle is found where its words
+    stand in a row; `least_words`, at most
+    `shingle`, leaves out shorter items. Items or documents
+    without words match nothing. Items with equal text are each reported, and
+    so are repeated documents; of equally similar windows, the first counts."""
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type(docs)}, item_id {item_type}, similarity double, first_word bigint"
     arrow_id, arrow_item = (pa.int64() if t == "bigint" else pa.int32() if t == "int" else pa.string() for t in (id_type(docs), item_type))
@@ -146,18 +154,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, lea
         shared = context.broadcast(([i for i, _ in items], [t for _, t in items]))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(*shared.value, shingle)
+            sizes = range(min(least_words, shingle), shingle + 1)
+            indexes = [index for size in sizes if (index := BenchmarkIndex(*shared.value, size, whole=size < shingle)).items]
             for batch in batches:
                 rows = []
                 for texts in text_slices(batch.column(1)):
                     starts, ends = texts.words()
                     owner = texts.text_of(starts)
-                    hashes, first = shingle_hashes(mix(texts.hashes(lower=True).runs(starts, ends)), owner, shingle)
-                    owners = owner[first]
-                    for text in np.unique(owners[index.hits(hashes)[0]]).tolist():
-                        low, high = np.searchsorted(owners, [text, text + 1])
-                        doc = batch.column(0)[texts.first + text].as_py()
-                        rows += [(doc, index.items[i][0], alike, word) for i, (alike, word) in sorted(leaks_in_text(index, hashes[low:high], least).items())]
+                    words = mix(texts.hashes(lower=True).runs(starts, ends))
+                    for index in indexes:
+                        hashes, first = shingle_hashes(words, owner, index.shingle)
+                        owners = owner[first]
+                        for text in np.unique(owners[index.hits(hashes)[0]]).tolist():
+                            low, high = np.searchsorted(owners, [text, text + 1])
+                            doc = batch.column(0)[texts.first + text].as_py()
+                            rows += [(doc, index.items[i][0], alike, word) for i, (alike, word) in sorted(leaks_in_text(index, hashes[low:high], least).items())]
                 columns = list(zip(*rows, strict=True)) or [[], [], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (arrow_id, arrow_item, pa.float64(), pa.int64()), strict=True)], ["doc_id", "item_id", "similarity", "first_word"])
 
