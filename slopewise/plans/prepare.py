@@ -48,9 +48,14 @@ def usage_rows(usage: DataFrame) -> DataFrame:
     return latest_row(nan_to_null(rows, ["data_mb", "voice_min"]), ["crm_subscription_id", "day_id"], "ingest_ts")
 
 
+def with_event_day(topups: DataFrame) -> DataFrame:
+    """Recharges with their UTC ``event_day``."""
+    return topups.withColumn("event_day", dates.col_utc_date(F.col("event_ts")))
+
+
 def ok_topups(topups: DataFrame) -> DataFrame:
     """Successful recharges with their UTC ``event_day``; status must be exactly ``ok``."""
-    return topups.where(F.col("status") == "ok").withColumn("event_day", dates.col_utc_date(F.col("event_ts")))
+    return with_event_day(topups.where(F.col("status") == "ok"))
 
 
 def topup_rows(topups: DataFrame) -> DataFrame:

@@ -53,7 +53,11 @@ def topup_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_topup_totals(topups: DataFrame) -> DataFrame:
     """Per subscription and UTC day: summed amount and number of distinct
     successful events."""
-    events = ok_topups(topups).dropDuplicates(["event_id"])
+    return totals_of_events(ok_topups(topups).dropDuplicates(["event_id"]))
+
+
+def totals_of_events(events: DataFrame) -> DataFrame:
+    """Summed amount and number of ``events`` per subscription and ``event_day``."""
     return events.groupBy("crm_subscription_id", "event_day").agg(
         F.sum("amount").alias("topup_amount"), F.count(F.lit(1)).alias("topup_count"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout of stored tables or stream checkpoints changes, so a
 # new version never resumes from state it cannot read.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
