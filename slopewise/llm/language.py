@@ -111,7 +111,9 @@ def ngram_counts(docs: DataFrame) -> dict[str, np.ndarray]:
                     continue
                 buckets = ngram_buckets(texts.data)
                 labels, which = np.unique(languages[texts.rows], return_inverse=True)
-                owner = np.repeat(which, texts.ends - texts.starts)[:-2]
+                text = np.repeat(np.arange(len(texts)), texts.ends - texts.starts)
+                inside = text[:-2] == text[2:]
+                buckets, owner = buckets[inside], which[text[:-2][inside]]
                 for i, label in enumerate(labels):
                     found = np.bincount(buckets[owner == i], minlength=1 << BUCKET_BITS)
                     totals[label] = totals.get(label, 0) + found

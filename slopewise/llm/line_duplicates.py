@@ -30,7 +30,7 @@ SCHEMA = "bucket bigint, kind int, data binary"
 #: Kinds of packets: lines by their hash, segments, line numbers to remove, lines to read again.
 LINE, SEGMENT, GONE, CANDIDATE, WANTED, TEXT = range(6)
 KINDS = {
-    LINE: ("u8", "i8", "u4"),
+    LINE: ("u8", "u4", "i8", "u4"),
     SEGMENT: ("u4", "u1", "u8"),
     GONE: ("i8", "u4", "u4", "u1"),
     CANDIDATE: ("u8", "u8"),
@@ -64,9 +64,14 @@ def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return starts, ends, owner, np.arange(len(starts)) - np.searchsorted(owner, owner)
 
 
-def line_names(texts: Texts, hashes: PrefixHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each line, from two polynomials, one of them modulo a prime."""
-    return mix(mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64)) + prime_hashes(texts.data, starts, ends))
+def line_names(texts: Texts, hashes: PrefixHash, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(name, proof) of each line, from two polynomials, one of them modulo a prime.
+
+    The name mixes both into 64 bits. With the proof, the second polynomial
+    alone, the first can be told from it, so together they hold 95 bits: only
+    lines equal in both are taken as repeats."""
+    proofs = prime_hashes(texts.data, starts, ends)
+    return mix(mix(hashes.runs(starts, ends) + (ends - starts).astype(_U64)) + proofs), proofs
 
 
 def checks(names: np.ndarray) -> np.ndarray:
@@ -185,18 +190,18 @@ def _places(doc: np.ndarray, number: np.ndarray, check: np.ndarray) -> np.ndarra
     return mix(mix(doc.astype(_U64)) + (number.astype(_U64) << _U64(32) | check.astype(_U64)))
 
 
-def _settled(name: np.ndarray, doc: np.ndarray, number: np.ndarray, buckets: int) -> list[tuple[int, int, bytes]]:
+def _settled(name: np.ndarray, proof: np.ndarray, doc: np.ndarray, number: np.ndarray, buckets: int) -> list[tuple[int, int, bytes]]:
     """Packets with the first place of each line, and with all later places, which go.
 
     Rows that share a doc_id can hold a line in the same place. That is one
     place, not a repeat."""
-    order = np.lexsort((number, doc, name))
-    new = ~_earlier(order, name)
+    order = np.lexsort((number, doc, proof, name))
+    new = ~(_earlier(order, name) & _earlier(order, proof))
     first = order[new]
     lead = first[np.cumsum(new) - 1]
     gone = order[(doc[order] != doc[lead]) | (number[order] != number[lead])]
     rows = _sent(GONE, doc[gone] % buckets, doc[gone], number[gone], checks(name[gone]), np.zeros(len(gone)))
-    return rows + _sent(LINE, name[first] % _U64(buckets), name[first], doc[first], number[first])
+    return rows + _sent(LINE, name[first] % _U64(buckets), name[first], proof[first], doc[first], number[first])
 
 
 def _file_lines(docs: DataFrame, settings: LineSettings, buckets: int) -> DataFrame:
@@ -223,8 +228,8 @@ def _file_lines(docs: DataFrame, settings: LineSettings, buckets: int) -> DataFr
                 if not len(starts):
                     continue
                 hashes = texts.hashes()
-                name = line_names(texts, hashes, starts, ends)
-                parts.append([name, ids[texts.first + owner].astype(np.int64), number])
+                name, proof = line_names(texts, hashes, starts, ends)
+                parts.append([name, proof, ids[texts.first + owner].astype(np.int64), number])
                 _, first = np.unique(name, return_index=True)
                 line, key = segment_keys(hashes, starts[first], (ends - starts)[first], settings.edits)
                 keyed.append([key, name[first][line]])
@@ -272,7 +277,7 @@ def _wanted(met: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in each_group(batches, "bucket"):
-            name, doc, number = _read(table, LINE)
+            name, _, doc, number = _read(table, LINE)
             line, cell = _read(table, CANDIDATE)
             order = np.argsort(name)
             at = order[np.searchsorted(name[order], line)] if len(line) else np.zeros(0, np.int64)
@@ -300,7 +305,7 @@ def _fetch(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
             line = places[text] + number[ask]
             good = line < places[text + 1]
             ask, line = ask[good], line[good]
-            good = checks(line_names(part, part.hashes(), starts[line], ends[line])) == check[ask]
+            good = checks(line_names(part, part.hashes(), starts[line], ends[line])[0]) == check[ask]
             ask, line = ask[good], line[good]
             size = ends[line] - starts[line]
             for bucket, i in by_bucket((cell[ask] % _U64(buckets)).astype(np.int64)):
@@ -348,7 +353,7 @@ def _own_lines(text: str, number: np.ndarray, check: np.ndarray) -> np.ndarray:
     starts, ends, _, _ = lines_of(texts)
     inside = number < len(starts)
     at = np.where(inside, number, 0)
-    return inside & (checks(line_names(texts, texts.hashes(), starts, ends))[at] == check)
+    return inside & (checks(line_names(texts, texts.hashes(), starts, ends)[0])[at] == check)
 
 
 def count_duplicate_lines(docs: DataFrame, settings: LineSettings | None = None) -> DataFrame:

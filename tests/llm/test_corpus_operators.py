@@ -7,11 +7,14 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from slopewise.llm import compression, decontamination, language, language_model, line_duplicates, mixing, near_duplicates, personal_data, repeated_passages, token_counts
+from slopewise.llm.packets import unpack
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, bucket string, size int, found int"
@@ -135,6 +138,13 @@ def test_duplicate_lines_equal_all_pairs(docs, texts):
     assert cleaned[0].bucket == "clash"
 
 
+def test_lines_of_one_name_but_another_proof_are_no_repeats():
+    name, proof = np.array([7, 7, 7], np.uint64), np.array([1, 2, 1], np.uint64)
+    packets = line_duplicates._settled(name, proof, np.array([4, 5, 6]), np.zeros(3, np.int64), 1)
+    gone = [unpack(data, line_duplicates.KINDS[kind])[0].tolist() for _, kind, data in packets if kind == line_duplicates.GONE]
+    assert gone == [[6]]
+
+
 def test_personal_data_and_learned_contexts(spark):
     """All identifiers here are made up for the test."""
     certain = [f'x token = "{hashlib.sha1(str(i).encode()).hexdigest()}" y' for i in range(5)]
@@ -155,6 +165,12 @@ def test_language_is_learned_from_text(spark):
     assert {r.lang_pred for r in language.predict_language(docs, empty).collect()} == {"und"}
 
 
+def test_language_counts_do_not_depend_on_the_partitions(docs):
+    """N-grams never span two texts, whichever texts a task reads together."""
+    once, often = (language.ngram_counts(docs.repartition(n, "doc_id")) for n in (1, 9))
+    assert once.keys() == often.keys() and all((once[x] == often[x]).all() for x in once)
+
+
 def test_spliced_token_counts_equal_the_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, counter = Tokenizer.from_file(path), token_counts.TokenCounter(path, chunk=50, overlap=4)
@@ -162,6 +178,21 @@ def test_spliced_token_counts_equal_the_library(texts):
         assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
 
 
+def test_source_targets_equal_pouring_in_small_steps(spark):
+    """Words are poured by weight into sources that still have room, a little at a time."""
+    sizes = {"a": 10, "b": 400, "c": 90, "d": 0, "\U0001f600": 700, "\uffee": 30, None: 2}
+    order = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None]
+    weight = {s: (5.0, 2.0, 1.0)[i % 3] for i, s in enumerate(order)}
+    level, total = dict.fromkeys(order, 0.0), sum(sizes.values())
+    while (left := total - sum(level.values())) > 1e-6:
+        room = [s for s in order if level[s] < 3 * sizes[s]]
+        for s in room:
+            level[s] = min(3 * sizes[s], level[s] + left / 50 * weight[s] / sum(weight[x] for x in room))
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+    got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    assert got == pytest.approx(level, abs=0.01)
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix_sources(docs).collect()
     total = sum(len(WORDS.findall(t or "")) for t in texts)
@@ -181,6 +212,32 @@ def test_benchmark_leaks(spark, docs, texts):
     assert [(r.doc_id, r.item_id, r.similarity, r.first_word) for r in found] == [(8, 0, 1.0, 5)]
 
 
+def test_benchmark_leaks_equal_every_window(spark, docs, texts):
+    """Items are passages with a word changed, dropped or added; all windows of an item's length are compared."""
+    draw, items = random.Random(8), []
+    for i, text in enumerate(t for t in texts[:12] for _ in range(3)):
+        words = text.split()
+        low, size = draw.randrange(len(words) - 45), draw.randrange(25, 45)
+        own = words[low : low + size]
+        own[draw.randrange(size) :][: i % 3] = ["changed"] * draw.randrange(2)
+        items.append((i, " ".join(own)))
+
+    def grams(words: list[str]) -> Counter:
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    want = {}
+    for doc, text in enumerate(texts):
+        words = [w.lower() for w in WORDS.findall(text or "")]
+        for item, passage in items:
+            own = passage.lower().split()
+            windows = [grams(words[i : i + len(own)]) for i in range(max(1, len(words) - len(own) + 1))]
+            best = max((w & grams(own)).total() / (w | grams(own)).total() for w in windows)
+            if best >= 0.8:
+                want[doc, item] = best
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert len(want) > 20 and {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(want)
+
+
 def test_short_benchmark_items_are_found_whole(spark):
     texts = ["one Two three two three", "three two one", "two", None, "", "two three two three four"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
@@ -205,6 +262,9 @@ def test_language_model_prefers_what_it_has_seen(spark, docs, texts):
 @pytest.mark.parametrize("run", [
     compression.compression_quality, near_duplicates.near_duplicates, repeated_passages.remove_repeated_passages, line_duplicates.remove_duplicate_lines,
     personal_data.personal_data, mixing.mix_sources, mixing.mixed_corpus, lambda d: language_model.score_texts(d, d),
+    lambda d: token_counts.count_tokens(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
+    lambda d: language.predict_language(d, language.fit_language_model(language.ngram_counts(d))),
+    lambda d: decontamination.benchmark_leaks(d, d.selectExpr("doc_id item_id", "text")),
 ])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.where("false")).count() == 0

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 import corpus_pipeline
-from slopewise.llm import compression, decontamination, language, language_model, line_duplicates, mixing, near_duplicates, personal_data, repeated_passages
+from slopewise.llm import compression, decontamination, language, language_model, line_duplicates, mixing, near_duplicates, personal_data, repeated_passages, token_counts
 from slopewise.llm.components import saved
 from slopewise.llm.corpus import read_documents
 from tests.conftest import tables_dir
@@ -23,6 +23,7 @@ OPERATORS = {
     "source mix": mixing.mix_sources,
     "mixed corpus": mixing.mixed_corpus,
     "benchmark leaks": lambda d: decontamination.benchmark_leaks(d, d.selectExpr("doc_id item_id", "text")),
+    "token counts": lambda d: token_counts.count_tokens(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
     "language model": lambda d: language_model.score_texts(d, d),
 }
 
