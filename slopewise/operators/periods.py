@@ -72,6 +72,11 @@ def lookback_intervals(anchors: Sequence[dt.date], periods: int, mode: str) -> l
         else:
             first = dates.month_start(dates.add_months(a, -(periods - 1)))
             spans.append((first, dates.add_months(dates.month_start(a), 1) - dt.timedelta(days=1)))
+    return merged_intervals(spans)
+
+
+def merged_intervals(spans) -> list[tuple[dt.date, dt.date]]:
+    """Inclusive day ranges in order, those that overlap or touch as one."""
     merged: list[tuple[dt.date, dt.date]] = []
     for lo, hi in sorted(spans):
         if merged and lo <= merged[-1][1] + dt.timedelta(days=1):
@@ -89,8 +94,13 @@ def restrict_to_range(df: DataFrame, column: str, anchors, periods: int, mode: s
     them; the filter is the union of the lookbacks (one range per group of
     overlapping ones), so those gaps are never read.
     """
+    return within_intervals(df, column, lookback_intervals(anchors, periods, mode))
+
+
+def within_intervals(df: DataFrame, column: str, spans: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Keep rows whose date lies in one of the inclusive day ranges ``spans``."""
     d = F.to_date(F.col(column))
-    ranges = [(d >= F.lit(lo)) & (d <= F.lit(hi)) for lo, hi in lookback_intervals(anchors, periods, mode)]
+    ranges = [(d >= F.lit(lo)) & (d <= F.lit(hi)) for lo, hi in spans]
     cond = ranges[0]
     for r in ranges[1:]:
         cond = cond | r

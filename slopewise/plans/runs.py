@@ -33,7 +33,7 @@ from slopewise.plans.prepare import (
     usage_rows,
 )
 from slopewise.sources import sinks
-from slopewise.sources.storage import job_folder
+from slopewise.sources.storage import job_folder, saved
 from slopewise.sources.tables import FEATURE_SOURCES, read_stored, read_table
 from slopewise.spec import TrendSpec
 
@@ -163,27 +163,43 @@ def feature_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- running requests ----------------------------------------------------------
 
 
+SOURCE_MEASURES = {"revenue_monthly": REVENUE_MEASURES, "usage_daily": USAGE_MEASURES, "topup_events": TOPUP_MEASURES}
+
+# Date columns and modes whose lookbacks never part the versions of one fact.
+# Rows are then the same whether a lookback is cut before or after the clean-up,
+# so one clean table serves all such requests.
+SHARED_CLEANUPS = {
+    ("revenue_monthly", "month_id", "monthly"),
+    ("usage_daily", "day_id", "monthly"),
+    ("usage_daily", "day_id", "daily"),
+    ("topup_events", "event_ts", "monthly"),
+    ("topup_events", "event_ts", "daily"),
+}
+
+
+def clean_rows(df: DataFrame, source: str, date_column: str, spans) -> DataFrame:
+    """Counted rows of ``source`` in the inclusive day ranges ``spans``, with their day as ``_day``."""
+    if source == "topup_events":
+        return topup_rows(restrict_instants(df, date_column, spans)).withColumn("_day", F.col("event_day"))
+    near = P.within_intervals(df, date_column, spans)
+    rows = revenue_rows(near) if source == "revenue_monthly" else usage_rows(near)
+    return rows.withColumn("_day", F.to_date(F.col(date_column)))
+
+
 def run_features(spark: SparkSession, tables_dir: str, source: str, date_column: str, keys, spec: TrendSpec,
-                 scoring_day=None) -> DataFrame:
+                 scoring_day=None, clean: DataFrame | None = None) -> DataFrame:
     """Trend features of one request: keys, ``month_id`` and the features of
-    the source's measures, with the source's own clean-up."""
+    the source's measures, with the source's own clean-up.
+
+    ``clean`` holds rows of :func:`clean_rows` that cover the request's
+    lookbacks, if they exist already."""
     df = read_table(spark, tables_dir, source)
-    if source == "topup_events":
-        base = dates.as_date(scoring_day) if scoring_day else P.latest_date(
-            df.select(_date_of(df, date_column).alias("d")), "d")
-        anchors = dates.snapshot_anchors(base, spec.num_snapshots)
-        spans = P.lookback_intervals(anchors, spec.feature_range, spec.mode)
-        rows = topup_rows(restrict_instants(df, date_column, spans)).withColumn("_day", F.col("event_day"))
-        measures = TOPUP_MEASURES
-    else:
-        base = dates.as_date(scoring_day) if scoring_day else P.latest_date(df, date_column)
-        anchors = dates.snapshot_anchors(base, spec.num_snapshots)
-        raw = P.restrict_to_range(df, date_column, anchors, spec.feature_range, spec.mode)
-        if source == "revenue_monthly":
-            rows, measures = revenue_rows(raw), REVENUE_MEASURES
-        else:
-            rows, measures = usage_rows(raw), USAGE_MEASURES
-        rows = rows.withColumn("_day", F.to_date(F.col(date_column)))
+    base = dates.as_date(scoring_day) if scoring_day else P.latest_date(
+        df.select(_date_of(df, date_column).alias("d")), "d")
+    anchors = dates.snapshot_anchors(base, spec.num_snapshots)
+    spans = P.lookback_intervals(anchors, spec.feature_range, spec.mode)
+    rows = clean_rows(df, source, date_column, spans) if clean is None else P.within_intervals(clean, "_day", spans)
+    measures = SOURCE_MEASURES[source]
     period = P.period_column("_day", spec.mode)
     rows = rows.withColumn("_period", period)
     # Revenue comes as whole months; daily facts end at each anchor's day.
@@ -193,34 +209,62 @@ def run_features(spark: SparkSession, tables_dir: str, source: str, date_column:
     return trend_features(lags, keys, measures, spec)
 
 
+def request_spec(request) -> TrendSpec:
+    return TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
+                     request["start_period"], request["num_snapshots"])
+
+
+def request_folder(request, out: str, scoring_day, source_state: str) -> tuple[str, str]:
+    """The folder of a request, and what its features are made from: the request, its anchor and its source's state."""
+    return os.path.join(out, f"run_id={request['run_id']}"), repr((request, str(scoring_day or request["scoring_day"]), source_state))
+
+
 def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring_day=None,
-                source_state: str = "") -> tuple[int, str, str]:
+                source_state: str = "", clean: DataFrame | None = None) -> tuple[int, str, str]:
     """Write one valid request's features unless a finished write of the same
     request over the same anchor and source rows exists. ``scoring_day``
-    overrides the request's own (for a resolved latest date).
+    overrides the request's own (for a resolved latest date); for ``clean`` see
+    :func:`run_features`.
 
     Every state of the request has a folder of its own, so features of another
     anchor or load never mix with it, and a load that is taken back finds the
     features from before it."""
-    spec = TrendSpec(request["mode"], request["feature_range"], request["window_size"], request["stride_size"],
-                     request["start_period"], request["num_snapshots"])
-    run = os.path.join(out, f"run_id={request['run_id']}")
-    made_from = repr((request, str(scoring_day or request["scoring_day"]), source_state))
+    run, made_from = request_folder(request, out, scoring_day, source_state)
     path = os.path.join(run, f"made={sinks.state_name(made_from)}")
     if not sinks.is_complete(spark, run, made_from):
         feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
-                             list(request["key_columns"]), spec, scoring_day or request["scoring_day"])
+                             list(request["key_columns"]), request_spec(request), scoring_day or request["scoring_day"], clean)
         sinks.write_partitions(feats, path, ["month_id"])
         sinks.mark_complete(spark, run, made_from)
     return request["run_id"], request["source_table"], path
 
 
+def shared_sources(spark: SparkSession, tables_dir: str, requests) -> dict[tuple[str, str], DataFrame]:
+    """Clean tables that several requests can read, by (source, date column).
+
+    ``requests`` are (request, scoring day) pairs. Each table covers the
+    lookbacks of all its requests and is sorted by day, so that a request skips
+    what it does not need."""
+    wanted: dict[tuple[str, str], list] = {}
+    for request, day in requests:
+        if day and (request["source_table"], request["date_column"], request["mode"]) in SHARED_CLEANUPS:
+            anchors = dates.snapshot_anchors(dates.as_date(day), request["num_snapshots"])
+            spans = P.lookback_intervals(anchors, request["feature_range"], request["mode"])
+            wanted.setdefault((request["source_table"], request["date_column"]), []).append(spans)
+    return {
+        (source, column): saved(clean_rows(read_table(spark, tables_dir, source), source, column,
+                                           P.merged_intervals(sum(spans, []))).sortWithinPartitions("_day"))
+        for (source, column), spans in wanted.items() if len(spans) > 1
+    }
+
+
 def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        parallel: int = 4) -> DataFrame:
     """Run every valid request and write its feature table in a folder under
     ``<output>/run_id=<id>/``, partitioned by ``month_id``.
 
-    Requests are independent Spark jobs, so up to ``parallel`` of them are
+    Each source is cleaned once for all requests over it. Requests are then
+    independent Spark jobs, so up to ``parallel`` of them are
     submitted at once and share the cluster. A finished write leaves a
     marker that names the request, its anchor and the state of its source;
     runs for which nothing changed are skipped when the batch is started
@@ -243,12 +287,18 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     for source in {r["source_table"] for r in requests}:
         states[source] = sinks.source_state(read_table(spark, tables_dir, source))
 
-    def one(r):
-        day = r["scoring_day"] or latest.get((r["source_table"], r["date_column"]))
-        return run_request(spark, tables_dir, r, out, day, states[r["source_table"]])
+    days = [r["scoring_day"] or latest.get((r["source_table"], r["date_column"])) for r in requests]
+    open_requests = [(r, day) for r, day in zip(requests, days, strict=True)
+                     if not sinks.is_complete(spark, *request_folder(r, out, day, states[r["source_table"]]))]
+    shared = shared_sources(spark, tables_dir, open_requests)
+
+    def one(r, day):
+        shares = (r["source_table"], r["date_column"], r["mode"]) in SHARED_CLEANUPS
+        clean = shared.get((r["source_table"], r["date_column"])) if shares else None
+        return run_request(spark, tables_dir, r, out, day, states[r["source_table"]], clean)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        done = list(pool.map(one, requests))
+        done = list(pool.map(one, requests, days))
     frames = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(run_id).cast("long").alias("run_id"), F.lit(src).alias("source_table"),

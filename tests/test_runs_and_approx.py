@@ -12,6 +12,7 @@ import time
 from pyspark.sql import functions as F
 
 from slopewise.plans import revenue, runs
+from slopewise.sources.tables import read_table
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 
 
@@ -82,3 +83,14 @@ def test_measure_columns_lists_numeric_non_key_columns(spark):
         ("revenue_monthly", "rev_data", "decimal(12,2)", 7), ("revenue_monthly", "rev_vas", "decimal(12,2)", 8),
         ("revenue_monthly", "rev_roaming", "decimal(12,2)", 9), ("usage_daily", "data_mb", "double", 5),
         ("usage_daily", "voice_min", "double", 6), ("usage_daily", "sms_cnt", "int", 7)]
+
+
+def test_requests_over_a_shared_clean_table_equal_lone_ones(spark):
+    """Every request of the batch, one source after another, against its features computed alone."""
+    where = tables_dir("sf0.001")
+    requests = {r.run_id: r for r in read_table(spark, where, "feature_runs").collect()}
+    for row in runs.feature_runs_batch(spark, where, tempfile.mkdtemp(prefix="slopewise-runs-")).collect():
+        r = requests[row.run_id]
+        want = runs.run_features(spark, where, r.source_table, r.date_column, list(r.key_columns), runs.request_spec(r), r.scoring_day)
+        got = spark.read.parquet(row.output_path).withColumn("month_id", F.col("month_id").cast("string"))
+        assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
