@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slopewise.functions import dates
 from slopewise.functions.names import col, quoted
 from slopewise.operators import periods as P
 
@@ -95,6 +96,14 @@ def value_sum(c: Column, dtype: T.DataType | None = None) -> Column:
     return F.sum(c)
 
 
+def parts_sum(m: str, dtype: T.DataType) -> Column:
+    """:func:`value_sum` of a measure whose rows went through :func:`split_floating`."""
+    if is_floating(dtype):
+        fixed, rest = part_names(m)
+        return F.coalesce(F.sum(col(fixed)).cast("double"), F.lit(0.0)) + F.sum(col(rest))
+    return F.sum(col(m))
+
+
 def _lag_sum_sql(m: str, k: int, dtype: T.DataType | None) -> str:
     """Text of ``value_sum`` over the rows at lag ``k`` (one parse on the JVM
     instead of a chain of Python calls per cell)."""
@@ -169,7 +178,13 @@ def lag_table(
     lags. For monthly lags over daily facts, ``last_days`` ends each snapshot at
     its own day: facts whose ``day`` is later stay out. ``rows`` hold one row per fact at any grain finer than the entity
     (for instance one per subscription and period); they are summed per lag.
+
+    Sums that would be wide over all snapshots come from one series per entity
+    (:func:`_lags_from_series`), so a fact is never copied before a shuffle.
     """
+    if how == "sum" and _buffer_fields(measures, feature_range, {m: rows.schema[m].dataType for m in measures}, presence) * len(anchors) > WIDE_SNAPSHOTS:
+        narrowed = P.restrict_to_range(rows, date_column or period, anchors, feature_range, mode)
+        return _lags_from_series(narrowed, keys, period, measures, anchors, feature_range, mode, tag, presence, last_days, day)
     if how == "sum":
         rows = split_floating(rows, measures)
     fanned = fan_out(rows, period, anchors, feature_range, mode, date_column)
@@ -219,6 +234,72 @@ def lags_from_fanned(
 WIDE_LAGS = 90
 
 
+# Above this many buffer fields per entity over all snapshots, lags come from one series per entity.
+WIDE_SNAPSHOTS = 300
+
+
+def _lags_from_series(rows, keys, period, measures, anchors, feature_range, mode, tag, presence, last_days, day) -> DataFrame:
+    """Lag snapshots cut from one series of period values per entity.
+
+    Facts are summed per entity and period, then the few values of an entity
+    are gathered into one array, newest period first, of which every snapshot
+    is a slice. Only narrow rows are shuffled, and no task holds the wide rows
+    of all its entities at once.
+
+    With ``last_days``, a snapshot's own period also has sums of only the facts
+    up to that day."""
+    newest = max(anchors)
+    if mode == "monthly":
+        def index(d):
+            return dates.month_index(newest) - dates.month_index(d)
+        place = F.lit(dates.month_index(newest)) - dates.col_month_index(F.col(period))
+    else:
+        def index(d):
+            return (newest - d).days
+        place = F.datediff(F.lit(newest), F.to_date(F.col(period)))
+    starts = [index(a) for a in anchors]
+    length = max(starts) + feature_range
+    names = [f"v{i}" for i in range(len(measures))]
+    types = [rows.schema[m].dataType for m in measures]
+    sums = [value_sum(col(m), t).alias(v) for m, t, v in zip(measures, types, names, strict=True)]
+    placed = rows.withColumn("_place", place.cast("int"))
+    if last_days is not None:
+        ends = F.create_map(*[F.lit(x) for pair in zip(starts, last_days, strict=True) for x in pair])
+        early = col(day or period) <= F.element_at(ends, F.col("_place"))
+        sums += [value_sum(F.when(early, col(m)), t).alias(f"{v}_early") for m, t, v in zip(measures, types, names, strict=True)]
+        sums.append(F.coalesce(F.max(early), F.lit(False)).alias("early"))
+    who = [f"_key{i}" for i in range(len(keys))]
+    values = placed.groupBy(*[col(k).alias(w) for k, w in zip(keys, who, strict=True)], "_place").agg(*sums)
+    cells = F.struct("_place", *[c for c in values.columns if c not in (*who, "_place")])
+    found = values.repartition(*who).groupBy(*who).agg(F.array_sort(F.collect_list(cells)).alias("_found"))
+    # Periods without a fact are NULL, so that a value's place is its index.
+    gap = "array_repeat(CAST(NULL AS {t}), {n})"
+    kind = found.schema["_found"].dataType.elementType.simpleString()
+    before = gap.format(t=kind, n="x._place - IF(i = 0, -1, _found[i - 1]._place) - 1")
+    after = gap.format(t=kind, n=f"{length - 1} - element_at(_found, -1)._place")
+    series = found.selectExpr(*who, f"concat(flatten(transform(_found, (x, i) -> concat({before}, array(x)))), {after}) AS _series")
+    slices = ", ".join(f"named_struct('snapshot', {i}, '_lags', slice(_series, {s + 1}, {feature_range}))" for i, s in enumerate(starts))
+    present = "x IS NOT NULL" if last_days is None else "x IS NOT NULL AND (i > 0 OR x.early)"
+    cut = series.selectExpr(*who, f"inline(array({slices}))").where(F.expr(f"exists(transform(_lags, (x, i) -> {present}), x -> x)"))
+    out = [f"{w} AS {quoted(k)}" for w, k in zip(who, keys, strict=True)]
+    if tag:
+        tags = ", ".join(f"'{a.isoformat()}'" for a in anchors)
+        out.append(f"element_at(array({tags}), snapshot + 1) AS {quoted(tag)}")
+    for k in range(feature_range - 1, -1, -1):
+        early = "_early" if last_days is not None and k == 0 else ""
+        out += [f"_lags[{k}].{v}{early} AS {quoted(lag_name(m, k))}" for m, v in zip(measures, names, strict=True)]
+    if presence:
+        newest_there = "_lags[0] IS NOT NULL" if last_days is None else "coalesce(_lags[0].early, false)"
+        out += [f"size(filter(_lags, (x, i) -> {present})) AS lags_present", f"{newest_there} AS newest_present"]
+    return cut.selectExpr(*out)
+
+
+def spread_lags(cells: DataFrame, keys: Sequence[str], measures: Sequence[str], feature_range: int) -> DataFrame:
+    """Keys and ``<measure>_tm<k>`` from ``cells``, which hold one row per keys and ``lag``."""
+    wide = [f"max(CASE WHEN lag = {k} THEN {quoted(m)} END) AS {quoted(lag_name(m, k))}" for k in range(feature_range - 1, -1, -1) for m in measures]
+    return cells.groupBy(*[col(k) for k in keys]).agg(*map(F.expr, wide))
+
+
 def _buffer_fields(measures, feature_range, types, presence) -> int:
     """Buffer fields of the conditional lag sums: 2 per decimal sum (value and
     emptiness), 3 per floating sum (both parts), 1 otherwise."""
@@ -232,11 +313,7 @@ def _buffer_fields(measures, feature_range, types, presence) -> int:
 def _pivot_lags(fanned, keys, measures, feature_range, presence, types):
     """Lags through Spark's pivot: first one sum per (entity, snapshot, lag),
     then one row per (entity, snapshot) with a slot per lag."""
-    aggs = []
-    for m in measures:
-        fixed, rest = part_names(m)
-        exact = F.coalesce(F.sum(col(fixed)).cast("double"), F.lit(0.0)) + F.sum(col(rest)) if is_floating(types[m]) else F.sum(col(m))
-        aggs.append(exact.alias(m))
+    aggs = [parts_sum(m, types[m]).alias(m) for m in measures]
     if presence:
         aggs.append(F.count(F.lit(1)).alias("_rows"))
     wide = fanned.groupBy(*[col(k) for k in keys], "snapshot").pivot("lag", list(range(feature_range))).agg(*aggs)
