@@ -35,3 +35,11 @@ def test_series_lags_equal_summed_lags(spark, monkeypatch, mode, span, count, en
     assert found[0][0] == found[1][0]
     assert len(found[0][1]) > count
     assert_same_rows(found[0][1], found[1][1], rel=0)
+
+
+@pytest.mark.parametrize("measures, months, count", [(MEASURES, 7, 12), (("money",), 8, 22)])
+def test_facts_are_not_copied_before_a_shuffle(spark, measures, months, count):
+    anchors = dates.snapshot_anchors(dt.date(2024, 6, 1), count)
+    lags = L.lag_table(facts(spark), ["my key"], "m", measures, anchors, months, "monthly")
+    lines = lags._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert max(i for i, line in enumerate(lines) if "Generate" in line) < min(i for i, line in enumerate(lines) if "Exchange" in line)
