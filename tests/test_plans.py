@@ -73,3 +73,11 @@ def test_point_in_time_build_shuffles_each_version_before_fanning_out(spark):
     assert generate < window
     assert "GreaterThan(day_id,2024-03-25)" in text and "LessThanOrEqual(day_id,2024-06-30)" in text
     assert "Python" not in text
+
+
+def test_point_in_time_build_copies_versions_after_the_last_shuffle(spark):
+    """Neither the copies for each anchor nor the wide lags are ever shuffled."""
+    rows = read_table(spark, tables_dir("sf0.001"), "usage_daily")
+    lines = plan_text(usage_asof.asof_trends(rows, dt.date(2024, 4, 1), dt.date(2024, 6, 30))).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Generate" in line and "anchor_day" in line for line in lines[:shuffle])
