@@ -54,7 +54,8 @@ def rank_correlation(table: DataFrame, features: list[str], decimals: int = 6,
     count = rows.count()
     # Ranks are taken from their middle, so a constant feature is exactly zero.
     by_feature = F.array_sort(F.collect_list(F.struct("feature", (F.col("rank") - F.lit((count + 1) / 2)).alias("rank"))))
-    vectors = ranked.groupBy("row").agg(array_to_vector(by_feature["rank"]).alias("ranks"))
+    # Single ranks are shuffled, not the lists that a task could begin of almost every row.
+    vectors = ranked.repartition("row").groupBy("row").agg(array_to_vector(by_feature["rank"]).alias("ranks"))
     found = Correlation.corr(vectors, "ranks").head()[0].toArray() if count > 1 else np.full((len(names),) * 2, np.nan)
     wanted = pairs if pairs is not None else combinations(names, 2)
     place = {name: i for i, name in enumerate(names)}
