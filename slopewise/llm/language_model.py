@@ -100,7 +100,9 @@ class KnownWords:
 
 
 def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    odds = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]]
+    one, two, three = (weights.take(column, axis=0) for column in features.T)
+    odds = np.add(one, two, out=one)
+    odds += three
     odds -= odds.max(axis=1, keepdims=True)
     np.exp(odds, out=odds)
     odds /= odds.sum(axis=1, keepdims=True)
@@ -111,11 +113,21 @@ def gradient_step(weights: np.ndarray, features: np.ndarray, classes: np.ndarray
     """One update from a batch of tokens; a feature moves by the mean error where it occurs."""
     error = class_probabilities(weights, features)
     error[np.arange(len(classes)), classes] -= 1
-    for column in features.T:
+    # Features are few, so that short integers hold them, which numpy sorts by digits.
+    for column in features.T.astype(np.min_scalar_type(len(weights) - 1)):
         order = np.argsort(column, kind="stable")
-        used, first = np.unique(column[order], return_index=True)
-        count = np.diff(np.append(first, len(column)))
-        weights[used] -= np.float32(rate) * np.add.reduceat(error[order], first, axis=0) / (count[:, None] + np.float32(4))
+        column = column.take(order)
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(column)), bool), column[1:] != column[:-1]]))
+        used, count = column.take(first), np.diff(np.append(first, len(column)))
+        # Most features occur once in a batch: only the others have anything to add up.
+        total = error.take(order.take(first), axis=0)
+        many = np.flatnonzero(count > 1)
+        if len(many):
+            inside = np.repeat(count > 1, count)
+            starts = np.cumsum(count[many]) - count[many]
+            total[many] = np.add.reduceat(error.take(order[inside], axis=0), starts, axis=0)
+        total *= np.float32(rate)
+        weights[used] = weights.take(used, axis=0) - total / (count[:, None] + np.float32(4))
 
 
 def count_words(docs: DataFrame, settings: ModelSettings, buckets: int) -> DataFrame:
