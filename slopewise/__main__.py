@@ -72,7 +72,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"slopewise-{name}").getOrCreate()
     result = job(spark, tables, **arguments)
     if "month_id" in result.columns:
-        write_partitions(result, out, ["month_id"])
+        write_partitions(result, out, ["month_id"], gather=True)
     else:
         result.write.mode("overwrite").parquet(out)
 

@@ -72,6 +72,6 @@ def churn_model_scores(spark: SparkSession, tables_dir: str, anchor=None, folder
         scored.append(score(active).withColumn("churned", outcome).select(*SCORES))
     scores = scored[0].unionByName(scored[1])
     folder = folder or job_folder(spark, "churn_scores", tables_dir)
-    sinks.write_partitions(scores, folder, ["month_id"])
+    sinks.write_partitions(scores, folder, ["month_id"], gather=True)
     months = [day.isoformat() for day in (dates.add_months(latest, -CHURN_MONTHS), latest)]
     return sinks.read_partitioned(spark, folder, scores.schema, SCORES).where(F.col("month_id").isin(months))

@@ -78,8 +78,8 @@ class FeatureState:
         return sinks.is_complete(self.spark, self.folder, repr(self.spec))
 
     def store(self, sums: DataFrame, features: DataFrame) -> None:
-        sinks.write_partitions(sums, f"{self.folder}/sums", [MONTH])
-        sinks.write_partitions(features, f"{self.folder}/features", ["month_id"])
+        sinks.write_partitions(sums, f"{self.folder}/sums", [MONTH], gather=True)
+        sinks.write_partitions(features, f"{self.folder}/features", ["month_id"], gather=True)
         sinks.mark_complete(self.spark, self.folder, repr(self.spec))
 
     def _read(self, part: str, like: DataFrame) -> DataFrame:

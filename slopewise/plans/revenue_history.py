@@ -77,7 +77,7 @@ def store_month_summaries(revenue: DataFrame, folder: str, accuracy: int = 1000)
 
     With ``accuracy`` 1000 a rank is off by about 0.3 % of the values."""
     sketch = F.kll_sketch_agg_double(F.col(TOTAL).cast("double"), accuracy)
-    sinks.write_partitions(month_totals(revenue).groupBy("month_start").agg(F.count("*").alias("n_values"), sketch.alias("sketch")), folder, ["month_start"])
+    sinks.write_partitions(month_totals(revenue).groupBy("month_start").agg(F.count("*").alias("n_values"), sketch.alias("sketch")), folder, ["month_start"], gather=True)
 
 
 def quantiles_from_summaries(summaries: DataFrame, percents=PERCENTS) -> DataFrame:

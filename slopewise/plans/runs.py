@@ -10,6 +10,7 @@ run.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -186,24 +187,32 @@ def clean_rows(df: DataFrame, source: str, date_column: str, spans) -> DataFrame
     return rows.withColumn("_day", F.to_date(F.col(date_column)))
 
 
+def ends_at_anchor(source: str, mode: str) -> bool:
+    """Whether the newest month of a snapshot ends at the anchor's day. Revenue comes as whole months."""
+    return mode == "monthly" and source != "revenue_monthly"
+
+
 def run_features(spark: SparkSession, tables_dir: str, source: str, date_column: str, keys, spec: TrendSpec,
-                 scoring_day=None, clean: DataFrame | None = None) -> DataFrame:
+                 scoring_day=None, clean: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
     """Trend features of one request: keys, ``month_id`` and the features of
     the source's measures, with the source's own clean-up.
 
     ``clean`` holds rows of :func:`clean_rows` that cover the request's
-    lookbacks, if they exist already."""
+    lookbacks, ``series`` the series of its entities over these rows, if they
+    exist already."""
     df = read_table(spark, tables_dir, source)
     base = dates.as_date(scoring_day) if scoring_day else P.latest_date(
         df.select(_date_of(df, date_column).alias("d")), "d")
     anchors = dates.snapshot_anchors(base, spec.num_snapshots)
+    measures = SOURCE_MEASURES[source]
+    if series is not None:
+        lags = L.lags_from_series(series, keys, measures, anchors, spec.feature_range, spec.mode)
+        return trend_features(lags, keys, measures, spec)
     spans = P.lookback_intervals(anchors, spec.feature_range, spec.mode)
     rows = clean_rows(df, source, date_column, spans) if clean is None else P.within_intervals(clean, "_day", spans)
-    measures = SOURCE_MEASURES[source]
     period = P.period_column("_day", spec.mode)
     rows = rows.withColumn("_period", period)
-    # Revenue comes as whole months; daily facts end at each anchor's day.
-    last_days = anchors if spec.mode == "monthly" and source != "revenue_monthly" else None
+    last_days = anchors if ends_at_anchor(source, spec.mode) else None
     lags = L.lag_table(rows, list(keys), "_period", list(measures), anchors, spec.feature_range, spec.mode,
                        last_days=last_days, day="_day")
     return trend_features(lags, keys, measures, spec)
@@ -220,11 +229,12 @@ def request_folder(request, out: str, scoring_day, source_state: str) -> tuple[s
 
 
 def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring_day=None,
-                source_state: str = "", clean: DataFrame | None = None) -> tuple[int, str, str]:
+                source_state: str = "", clean: DataFrame | None = None,
+                series: DataFrame | None = None) -> tuple[int, str, str]:
     """Write one valid request's features unless a finished write of the same
     request over the same anchor and source rows exists. ``scoring_day``
-    overrides the request's own (for a resolved latest date); for ``clean`` see
-    :func:`run_features`.
+    overrides the request's own (for a resolved latest date); for ``clean`` and
+    ``series`` see :func:`run_features`.
 
     Every state of the request has a folder of its own, so features of another
     anchor or load never mix with it, and a load that is taken back finds the
@@ -233,29 +243,45 @@ def run_request(spark: SparkSession, tables_dir: str, request, out: str, scoring
     path = os.path.join(run, f"made={sinks.state_name(made_from)}")
     if not sinks.is_complete(spark, run, made_from):
         feats = run_features(spark, tables_dir, request["source_table"], request["date_column"],
-                             list(request["key_columns"]), request_spec(request), scoring_day or request["scoring_day"], clean)
+                             list(request["key_columns"]), request_spec(request), scoring_day or request["scoring_day"], clean, series)
         sinks.write_partitions(feats, path, ["month_id"])
         sinks.mark_complete(spark, run, made_from)
     return request["run_id"], request["source_table"], path
 
 
-def shared_sources(spark: SparkSession, tables_dir: str, requests) -> dict[tuple[str, str], DataFrame]:
-    """Clean tables that several requests can read, by (source, date column).
+def series_name(request) -> tuple:
+    """What requests have in common that can read the same series."""
+    return request["source_table"], request["date_column"], request["mode"], tuple(request["key_columns"])
+
+
+def shared_sources(spark: SparkSession, tables_dir: str, requests) -> tuple[dict[tuple[str, str], DataFrame], dict[tuple, DataFrame]]:
+    """Tables that several requests can read: clean rows by (source, date
+    column), and series of entities by :func:`series_name`.
 
     ``requests`` are (request, scoring day) pairs. Each table covers the
-    lookbacks of all its requests and is sorted by day, so that a request skips
-    what it does not need."""
+    lookbacks of all its requests. A request over a series moves no row: it
+    cuts its snapshots where the entity lies. Clean rows are only stored where
+    more than one series or request reads them, sorted by day, so that a request
+    skips what it does not need."""
     wanted: dict[tuple[str, str], list] = {}
     for request, day in requests:
         if day and (request["source_table"], request["date_column"], request["mode"]) in SHARED_CLEANUPS:
             anchors = dates.snapshot_anchors(dates.as_date(day), request["num_snapshots"])
             spans = P.lookback_intervals(anchors, request["feature_range"], request["mode"])
-            wanted.setdefault((request["source_table"], request["date_column"]), []).append(spans)
-    return {
-        (source, column): saved(clean_rows(read_table(spark, tables_dir, source), source, column,
-                                           P.merged_intervals(sum(spans, []))).sortWithinPartitions("_day"))
-        for (source, column), spans in wanted.items() if len(spans) > 1
-    }
+            wanted.setdefault((request["source_table"], request["date_column"]), []).append((series_name(request), spans))
+    clean, series = {}, {}
+    for (source, column), asked in wanted.items():
+        if len(asked) < 2:
+            continue
+        rows = clean_rows(read_table(spark, tables_dir, source), source, column, P.merged_intervals(sum((s for _, s in asked), [])))
+        times = Counter(name for name, _ in asked if not ends_at_anchor(source, name[2]))
+        several = [name for name, n in times.items() if n > 1]
+        if len(several) + sum(name not in several for name, _ in asked) > 1:
+            rows = clean[source, column] = saved(rows.sortWithinPartitions("_day"))
+        for name in several:
+            dated = rows.withColumn("_period", P.period_column("_day", name[2]))
+            series[name] = saved(L.lag_series(dated, name[3], "_period", SOURCE_MEASURES[source], name[2]))
+    return clean, series
 
 
 def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -263,7 +289,8 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Run every valid request and write its feature table in a folder under
     ``<output>/run_id=<id>/``, partitioned by ``month_id``.
 
-    Each source is cleaned once for all requests over it. Requests are then
+    Each source is cleaned once for all requests over it, and gathered once per
+    entity for all that only differ in their days and windows. Requests are then
     independent Spark jobs, so up to ``parallel`` of them are
     submitted at once and share the cluster. A finished write leaves a
     marker that names the request, its anchor and the state of its source;
@@ -290,12 +317,12 @@ def feature_runs_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     days = [r["scoring_day"] or latest.get((r["source_table"], r["date_column"])) for r in requests]
     open_requests = [(r, day) for r, day in zip(requests, days, strict=True)
                      if not sinks.is_complete(spark, *request_folder(r, out, day, states[r["source_table"]]))]
-    shared = shared_sources(spark, tables_dir, open_requests)
+    shared, series = shared_sources(spark, tables_dir, open_requests)
 
     def one(r, day):
         shares = (r["source_table"], r["date_column"], r["mode"]) in SHARED_CLEANUPS
         clean = shared.get((r["source_table"], r["date_column"])) if shares else None
-        return run_request(spark, tables_dir, r, out, day, states[r["source_table"]], clean)
+        return run_request(spark, tables_dir, r, out, day, states[r["source_table"]], clean, series.get(series_name(r)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         done = list(pool.map(one, requests, days))

@@ -4,15 +4,19 @@ entities."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
 import time
+from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from slopewise.functions import dates
 from slopewise.plans import revenue, runs
-from slopewise.sources.tables import read_table
+from slopewise.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 
 
@@ -94,3 +98,23 @@ def test_requests_over_a_shared_clean_table_equal_lone_ones(spark):
         want = runs.run_features(spark, where, r.source_table, r.date_column, list(r.key_columns), runs.request_spec(r), r.scoring_day)
         got = spark.read.parquet(row.output_path).withColumn("month_id", F.col("month_id").cast("string"))
         assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_requests_over_shared_series_move_no_rows(spark, monkeypatch, tmp_path):
+    """Both requests cut and write their features where the entities of the shared series lie."""
+    month = dt.date(2024, 6, 1)
+    revenue_rows = [("A", None, 1, dates.add_months(month, -k), *[Decimal(k * i) for i in range(5)], month, None) for k in range(9)]
+    asked = [(i, "revenue_monthly", "month_id", ["analytic_id", "register_date"], "monthly", 7, 3, i, 0, 2, None, None) for i in (1, 2)]
+    for name, rows in (("revenue_monthly", revenue_rows), ("feature_runs", asked)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    written, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        if "run_id=" in path:
+            written.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    summary = runs.feature_runs_batch(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {r.run_id: r.rows for r in summary} == {1: 2, 2: 2}
+    assert len(written) == 2 and not any("Exchange" in plan or "Rebalance" in plan for plan in written)
