@@ -1,10 +1,11 @@
 """Backfill of monthly revenue trend features over the table's history.
 
 One snapshot per month, from the earliest month plus ``R-1`` months (the
-first anchor with a full lookback) to the latest month. Anchors are computed
-in chunks of consecutive months; each chunk is one scan and one aggregation
-in which every fact row is copied to the (at most ``R``) anchors that see it,
-and is written as one partition per anchor. Once a chunk's write has
+first anchor with a full lookback) to the latest month. The months that open
+anchors look back on are cleaned and gathered once, as one stored series per
+entity. Anchors are then computed in chunks of consecutive months, cut from
+the series without another shuffle
+and written as one partition per anchor. Once a chunk's write has
 committed, each of its anchors gets a completion marker. A stopped backfill
 resumes by skipping marked anchors only: a partition folder without a marker
 may be a half-copied commit (object stores move partitions file by file) and
@@ -21,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
+from slopewise.operators import lags as L
+from slopewise.operators import periods as P
+from slopewise.operators.trend import trend_features
+from slopewise.plans.prepare import ENTITY, REVENUE_MEASURES, revenue_rows
 from slopewise.plans.revenue import DEFAULT, revenue_trend_snapshots
 from slopewise.sources import sinks
-from slopewise.sources.storage import job_folder
+from slopewise.sources.storage import job_folder, saved
 from slopewise.sources.tables import read_table
 from slopewise.spec import TrendSpec
 
@@ -64,8 +69,13 @@ def backfill(spark: SparkSession, tables_dir: str, output: str, spec: TrendSpec
               revenue.where("month_id is not null").groupBy(month.alias("month")).agg(*sinks.content_state(revenue)).collect()}
     seen = {a: repr((spec, [months.get(dates.add_months(a, -k)) for k in range(spec.feature_range)])) for a in wanted}
     todo = [a for a in wanted if not sinks.is_complete(spark, _anchor_folder(output, a.isoformat()), seen[a])]
+    if not todo:
+        return todo
+    rows = revenue_rows(P.restrict_to_range(revenue, "month_id", todo, spec.feature_range, "monthly"))
+    series = saved(L.lag_series(rows, ENTITY, "month_start", REVENUE_MEASURES, "monthly"))
     for run in consecutive_runs(todo, chunk_months):
-        feats = revenue_trend_snapshots(spark, tables_dir, anchor=run[0], spec=spec.with_snapshots(len(run)))
+        lags = L.lags_from_series(series, ENTITY, REVENUE_MEASURES, run, spec.feature_range, "monthly")
+        feats = trend_features(lags, ENTITY, REVENUE_MEASURES, spec.with_snapshots(len(run)))
         sinks.write_partitions(feats, output, ["month_id"])
         for a in run:
             sinks.mark_complete(spark, _anchor_folder(output, a.isoformat()), seen[a])

@@ -6,11 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from slopewise.functions import dates
 from slopewise.plans import backfill
 from slopewise.plans.revenue import revenue_trend_snapshots
+from slopewise.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 
 
@@ -63,3 +67,20 @@ def test_backfill_anchor_matches_a_single_snapshot_run(spark):
     one = revenue_trend_snapshots(spark, where, anchor=dt.date(2023, 3, 1),
                                   spec=backfill.DEFAULT.with_snapshots(1))
     assert_same_rows(spark_rows(table.where("month_id = '2023-03-01'")), spark_rows(one))
+
+
+def test_chunks_move_no_rows(spark, monkeypatch, tmp_path):
+    """Months are gathered once for all chunks, which then write features where the entities lie."""
+    month = dt.date(2024, 6, 1)
+    rows = [("A", None, 1, dates.add_months(month, -k), *[Decimal(k * i) for i in range(5)], month, None) for k in range(10)]
+    spark.createDataFrame(rows, SCHEMAS["revenue_monthly"]).write.parquet(str(tmp_path / "revenue_monthly.parquet"))
+    written, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        if path == str(tmp_path / "out"):
+            written.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    assert backfill.revenue_trend_backfill(spark, str(tmp_path), str(tmp_path / "out"), chunk_months=2).count() == 4
+    assert len(written) == 2 and not any("Exchange" in plan or "Rebalance" in plan for plan in written)
