@@ -100,34 +100,49 @@ class KnownWords:
 
 
 def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    one, two, three = (weights.take(column, axis=0) for column in features.T)
-    odds = np.add(one, two, out=one)
-    odds += three
-    odds -= odds.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
+    odds = np.empty((len(features), weights.shape[1]), weights.dtype)
+    # Short slices stay in the processor's cache from the first step to the last.
+    for low in range(0, len(features), 1 << 11):
+        part = odds[low : low + (1 << 11)]
+        one, two, three = features[low : low + (1 << 11)].T
+        np.take(weights, one, axis=0, out=part, mode="clip")
+        part += weights.take(two, axis=0)
+        part += weights.take(three, axis=0)
+        part -= part.max(axis=1, keepdims=True)
+        np.exp(part, out=part)
+        part /= part.sum(axis=1, keepdims=True)
     return odds
 
 
+def sums_by_feature(rows: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(feature, count, sum of its `rows`) of every feature in `column`."""
+    order = np.argsort(column, kind="stable")
+    column = column.take(order)
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(column)), bool), column[1:] != column[:-1]]))
+    count = np.diff(np.append(first, len(column)))
+    # The most frequent come first: those that occur once more are then always a front part.
+    by_count = np.argsort(-count, kind="stable")
+    first, count = first.take(by_count), count.take(by_count)
+    total = rows.take(order.take(first), axis=0)
+    turn, left = 1, int(np.count_nonzero(count > 1))
+    while left > 64:
+        total[:left] += rows.take(order.take(first[:left] + turn), axis=0)
+        turn += 1
+        left = int(np.count_nonzero(count[:left] > turn))
+    for i in range(left):
+        total[i] += rows.take(order[first[i] + turn : first[i] + count[i]], axis=0).sum(axis=0)
+    return column.take(first), count, total
+
+
 def gradient_step(weights: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One update from a batch of tokens; a feature moves by the mean error where it occurs."""
     error = class_probabilities(weights, features)
     error[np.arange(len(classes)), classes] -= 1
     # Features are few, so that short integers hold them, which numpy sorts by digits.
     for column in features.T.astype(np.min_scalar_type(len(weights) - 1)):
-        order = np.argsort(column, kind="stable")
-        column = column.take(order)
-        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(column)), bool), column[1:] != column[:-1]]))
-        used, count = column.take(first), np.diff(np.append(first, len(column)))
-        # Most features occur once in a batch: only the others have anything to add up.
-        total = error.take(order.take(first), axis=0)
-        many = np.flatnonzero(count > 1)
-        if len(many):
-            inside = np.repeat(count > 1, count)
-            starts = np.cumsum(count[many]) - count[many]
-            total[many] = np.add.reduceat(error.take(order[inside], axis=0), starts, axis=0)
-        total *= np.float32(rate)
-        weights[used] = weights.take(used, axis=0) - total / (count[:, None] + np.float32(4))
+        used, count, total = sums_by_feature(error, column)
+        total *= (rate / (count + 4.0)).astype(np.float32)[:, None]
+        weights[used] = weights.take(used, axis=0) - total
 
 
 def count_words(docs: DataFrame, settings: ModelSettings, buckets: int) -> DataFrame:

@@ -6,10 +6,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from slopewise.llm.corpus import read_documents
-from slopewise.llm.language_model import ModelSettings, score_texts
+from slopewise.llm.language_model import ModelSettings, score_texts, sums_by_feature
 from tests.conftest import tables_dir
 
 
@@ -39,3 +40,15 @@ def test_context_helps_on_held_out_texts(spark):
     docs = read_documents(spark, tables_dir("sf0.01"))
     scores = score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 > 0")).selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
     assert scores[0] > scores[1]
+
+
+@pytest.mark.parametrize("kinds", [1, 3, 500, 8192])
+def test_rows_are_summed_by_feature(kinds):
+    chance = np.random.default_rng(kinds)
+    rows, column = chance.normal(size=(4000, 5)).astype(np.float32), (chance.integers(0, kinds, 4000) // chance.integers(1, 9, 4000)).astype(np.uint16)
+    used, count, total = sums_by_feature(rows, column)
+    assert sorted(used) == sorted(set(column)) and count.sum() == len(column)
+    for feature, n, row in zip(used, count, total, strict=True):
+        same = rows[column == feature].astype(float)
+        assert n == len(same) and row == pytest.approx(same.sum(axis=0), abs=1e-3)
+    assert [len(x) for x in sums_by_feature(rows[:0], column[:0])] == [0, 0, 0]
